@@ -35,3 +35,32 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "global_rank
     out = local.join(F.broadcast(offsets), "_gr_pid")
     return out.withColumn(name, (F.col("_gr_off") + F.col("_gr_local")).cast("long")).drop(
         "_gr_pid", "_gr_local", "_gr_off")
+
+
+def global_prefix_sums(df: DataFrame, order: Sequence[Column], cols: Sequence[str],
+                       partitions: int | None = None, inclusive: bool = True) -> DataFrame:
+    """Running sums of ``cols`` over the whole table in ``order`` (a total order).
+
+    Same layout as :func:`global_rank`: range partitions pinned by a checkpoint,
+    running sums inside each partition and a one-row-per-partition table of
+    partition totals for the offsets.  ``inclusive=False`` sums strictly
+    earlier rows.  Adds ``<col>_before`` (or ``<col>_upto``) columns.
+    """
+    spark = df.sparkSession
+    from binwise.session import checkpoint_root
+
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = (df.repartitionByRange(n, *order).withColumn("_gp_pid", F.spark_partition_id())
+             .checkpoint(eager=True))
+    w = Window.partitionBy("_gp_pid").orderBy(*order)
+    frame = w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    suffix = "upto" if inclusive else "before"
+    local = parts.withColumns({f"_gp_l_{c}": F.coalesce(F.sum(c).over(frame), F.lit(0)) for c in cols})
+    totals = parts.groupBy("_gp_pid").agg(*[F.sum(c).alias(f"_gp_t_{c}") for c in cols])
+    wp = Window.orderBy("_gp_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_gp_pid", *[F.coalesce(F.sum(f"_gp_t_{c}").over(wp), F.lit(0)).alias(f"_gp_o_{c}")
+                                         for c in cols])
+    out = local.join(F.broadcast(offsets), "_gp_pid")
+    out = out.withColumns({f"{c}_{suffix}": F.col(f"_gp_o_{c}") + F.col(f"_gp_l_{c}") for c in cols})
+    return out.drop("_gp_pid", *[f"_gp_l_{c}" for c in cols], *[f"_gp_o_{c}" for c in cols])
