@@ -24,9 +24,18 @@ def clip(c, lo, hi) -> Column:
     return out
 
 
+#: Decimal used to strip binary noise before rounding (9 places stay exact).
+_ROUND_DECIMAL = "decimal(38,9)"
+
+
 def round_half_up(c, places: int) -> Column:
-    """Half-up rounding on the decimal value (``F.round`` rounds HALF_UP)."""
-    return F.round(col_(c), places)
+    """Half-up rounding of the decimal value a double stands for.
+
+    A double such as 12.924999999999999 stands for 12.925; rounding its binary
+    value directly would give 12.92.  Casting to a 9-place decimal first
+    removes that noise, then the decimal is rounded half up (away from zero).
+    """
+    return F.round(col_(c).cast(_ROUND_DECIMAL), places).cast("double")
 
 
 def safe_div(num, den) -> Column:
