@@ -28,10 +28,16 @@ SESSION_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "binwise", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's settings."""
+                  app_name: str = "binwise", extra: dict | None = None,
+                  driver_memory: str = "16g") -> SparkSession:
+    """Create (or reuse) a session with the library's settings.
+
+    In local mode the driver JVM runs every task, so its heap is the only
+    memory setting that matters (the forests need several GB).
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(SESSION_CONF)
+    conf["spark.driver.memory"] = driver_memory
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
