@@ -7,8 +7,11 @@ compared in UTC.
 
 from __future__ import annotations
 
-#: Run first on the DuckDB connection: half-up rounding of the decimal a double stands for.
-ROUND_MACRO_SQL = "CREATE OR REPLACE MACRO round_half_up(x, p) AS round(x::DECIMAL(38,9), p)::DOUBLE"
+
+def _r(expr: str, places: int) -> str:
+    """Half-up rounding of the decimal a double stands for (9 places first)."""
+    return f"CAST(round(CAST({expr} AS DECIMAL(38,9)), {places}) AS DOUBLE)"
+
 
 _READINGS = """
 r AS (SELECT DISTINCT * FROM telemetry),
@@ -24,8 +27,8 @@ w AS (SELECT reading_id, bin_id, timestamp, cur,
       FROM s WINDOW b AS (PARTITION BY bin_id ORDER BY timestamp, reading_id))
 SELECT reading_id, bin_id, timestamp,
 """ + ",\n".join(
-    f"  round_half_up(CASE WHEN pos > {k} THEN l{k} WHEN pos > 1 THEN first_cur ELSE greatest(0, cur - {d}) END, 2)"
-    f" AS previous_fill_{k}h_pct" for k, d in _LAG_DROPS) + "\nFROM w"
+    "  " + _r(f"CASE WHEN pos > {k} THEN l{k} WHEN pos > 1 THEN first_cur ELSE greatest(0, cur - {d}) END", 2)
+    + f" AS previous_fill_{k}h_pct" for k, d in _LAG_DROPS) + "\nFROM w"
 
 FORWARD_LABELS_SQL = "WITH " + _READINGS + """,
 w AS (SELECT reading_id, cur, row_number() OVER b AS pos, count(*) OVER (PARTITION BY bin_id) AS n,
@@ -42,14 +45,14 @@ SELECT reading_id,
   CASE WHEN pos + 6 > n THEN NULL WHEN cur + f6 >= 100 THEN 1 ELSE 0 END AS target_overflow_6h
 FROM w"""
 
-ROLLING_FEATURES_SQL = "WITH " + _READINGS + """
-SELECT reading_id,
-  round_half_up(avg(cur) OVER (b ROWS BETWEEN 5 PRECEDING AND CURRENT ROW), 2) AS avg_fill_6h_pct,
-  round_half_up(avg(cur) OVER (b ROWS BETWEEN 23 PRECEDING AND CURRENT ROW), 2) AS avg_fill_24h_pct,
-  round_half_up(avg(cur) OVER (b ROWS BETWEEN 167 PRECEDING AND CURRENT ROW), 2) AS avg_fill_7d_pct,
-  round_half_up(max(cur) OVER (b ROWS BETWEEN 23 PRECEDING AND CURRENT ROW), 2) AS max_fill_24h_pct,
-  round_half_up(avg(cur) OVER (b ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 2) AS historical_avg_fill_pct,
-  round_half_up(max(cur) OVER (b ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 2) AS historical_max_fill_pct
+ROLLING_FEATURES_SQL = "WITH " + _READINGS + "\nSELECT reading_id,\n" + ",\n".join([
+    "  " + _r("avg(cur) OVER (b ROWS BETWEEN 5 PRECEDING AND CURRENT ROW)", 2) + " AS avg_fill_6h_pct",
+    "  " + _r("avg(cur) OVER (b ROWS BETWEEN 23 PRECEDING AND CURRENT ROW)", 2) + " AS avg_fill_24h_pct",
+    "  " + _r("avg(cur) OVER (b ROWS BETWEEN 167 PRECEDING AND CURRENT ROW)", 2) + " AS avg_fill_7d_pct",
+    "  " + _r("max(cur) OVER (b ROWS BETWEEN 23 PRECEDING AND CURRENT ROW)", 2) + " AS max_fill_24h_pct",
+    "  " + _r("avg(cur) OVER (b ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)", 2) + " AS historical_avg_fill_pct",
+    "  " + _r("max(cur) OVER (b ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)", 2) + " AS historical_max_fill_pct",
+]) + """
 FROM s WINDOW b AS (PARTITION BY bin_id ORDER BY timestamp, reading_id)"""
 
 _STANDIN = "WITH " + _READINGS + """,
@@ -64,8 +67,8 @@ t AS (SELECT *, CASE WHEN cur >= 100 OR pred >= 100 OR prob >= 85 THEN 'EMERGENC
 
 PRIORITY_SCORE_SQL = _STANDIN + """
 SELECT reading_id, bin_id, cur AS current_fill_pct, pred AS predicted_fill_6h_pct, prob AS overflow_probability_pct,
-  round_half_up(least(greatest(0.40 * least(greatest(pred, 0), 100) + 0.35 * prob + 0.15 * cur
-        + 10 * least(greatest(pred - cur, 0), 30) / 30 + CASE WHEN pred >= 100 THEN 5 ELSE 0 END, 0), 100), 2)
+  """ + _r("""least(greatest(0.40 * least(greatest(pred, 0), 100) + 0.35 * prob + 0.15 * cur
+        + 10 * least(greatest(pred - cur, 0), 30) / 30 + CASE WHEN pred >= 100 THEN 5 ELSE 0 END, 0), 100)""", 2) + """
     AS priority_score
 FROM t"""
 
@@ -89,8 +92,8 @@ l AS (SELECT bin_id, max_by(sensor_fill_level_pct, rk * -1) AS fill, sum(coalesc
 c AS (SELECT b.depot_id, b.bin_id, least(greatest(l.fill, 0), 100) AS cur, l.s6 FROM bins b JOIN l USING (bin_id)),
 p AS (SELECT *, least(120, cur + s6) AS pred FROM c),
 q AS (SELECT *, 100 * least(greatest((pred - 80) / 30, 0), 1) AS prob FROM p),
-sc AS (SELECT *, round_half_up(least(greatest(0.40 * least(pred, 100) + 0.35 * prob + 0.15 * cur
-         + 10 * least(greatest(pred - cur, 0), 30) / 30 + CASE WHEN pred >= 100 THEN 5 ELSE 0 END, 0), 100), 2)
+sc AS (SELECT *, """ + _r("""least(greatest(0.40 * least(pred, 100) + 0.35 * prob + 0.15 * cur
+         + 10 * least(greatest(pred - cur, 0), 30) / 30 + CASE WHEN pred >= 100 THEN 5 ELSE 0 END, 0), 100)""", 2) + """
          AS priority_score FROM q),
 t AS (SELECT *, CASE WHEN cur >= 100 OR pred >= 100 OR prob >= 85 THEN 'EMERGENCY'
                      WHEN pred >= 90 OR prob >= 62 OR cur >= 90 THEN 'CRITICAL'
@@ -127,7 +130,7 @@ j AS (SELECT r.reading_id, r.bin_id, r.timestamp, max(e.t) AS last_t
       GROUP BY r.reading_id, r.bin_id, r.timestamp)
 SELECT reading_id, bin_id, timestamp,
   CASE WHEN last_t IS NULL THEN 12.0
-       ELSE round_half_up(greatest(0.5, (epoch_us(timestamp) - epoch_us(last_t)) / 3.6e9), 2) END AS hours_since_collection
+       ELSE """ + _r("greatest(0.5, (epoch_us(timestamp) - epoch_us(last_t)) / 3.6e9)", 2) + """ END AS hours_since_collection
 FROM j"""
 
 COLLECTION_COUNT_7D_SQL = """

@@ -9,15 +9,12 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-from binwise.plans.oracles import ROUND_MACRO_SQL
-
 TABLE_NAMES = ["telemetry", "bins", "collections", "driver_events", "trucks", "profiles", "bin_updates", "calendar"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    con.execute(ROUND_MACRO_SQL)
     for t in TABLE_NAMES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
     return con
