@@ -151,9 +151,11 @@ def train_models(spark: SparkSession, folder: str, fill_params: dict | None = No
     train = labelled.filter(F.col("split") == "train")
     prep = ml.preprocessing(train).fit(train)
     x = prep.transform(labelled).select(*IDS, "split", "features", *TARGETS, "sensor_fill_level_pct")
-    x_train = x.filter(F.col("split") == "train")
+    # Forests parallelise over input partitions: spread the training rows over all cores.
+    slots = spark.sparkContext.defaultParallelism * 2
+    x_train = x.filter(F.col("split") == "train").repartition(slots)
     fill = ml.fill_forest(**(fill_params or {})).fit(x_train)
-    over = ml.overflow_forest(**(overflow_params or {})).fit(_weighted(x_train))
+    over = ml.overflow_forest(**(overflow_params or {})).fit(_weighted(x_train).repartition(slots))
     out = run_folder(spark, "models")
     prep.write().save(f"{out}/preprocessing")
     fill.write().save(f"{out}/fill_model")
