@@ -56,7 +56,7 @@ def read_stream(spark: SparkSession, folder: str, name: str, schema, max_files:
         r = r.option("maxFilesPerTrigger", max_files)
     path = f"{folder.rstrip('/')}/{name}.parquet"
     if _is_dir(spark, path):
-        return r.parquet(path)
+        return r.option("recursiveFileLookup", "true").parquet(path)
     return r.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
