@@ -46,12 +46,14 @@ def overflow_probability_pct(pred) -> Column:
     return F.lit(100.0) * clip((col_(pred) - 80.0) / 30.0, 0.0, 1.0)
 
 
-def priority_score(pred, prob, cur, variant: str = "batch") -> Column:
+def priority_score(pred, prob, cur, variant: str = "batch", floor_forecast: bool = True) -> Column:
     """0..100 collection priority, rounded half up to 2 places.
 
     batch: 0.40*clip(pred,0,100) + 0.35*prob + 0.15*cur + 10*clip(pred-cur,0,30)/30,
     plus 5 when pred >= 100.  live: pred is first clipped to 0..100 (so growth is
-    too) and the bonus also applies when cur >= 100.
+    too) and the bonus also applies when cur >= 100.  ``floor_forecast=False``
+    caps the forecast term at 100 without raising negative forecasts to 0, as
+    the per-bin planning rules state it.
     """
     pred, prob, cur = col_(pred), col_(prob), col_(cur)
     if variant == "live":
@@ -61,7 +63,8 @@ def priority_score(pred, prob, cur, variant: str = "batch") -> Column:
         bonus = F.when(pred >= 100, 5.0).otherwise(0.0)
     else:
         raise ValueError(f"unknown variant {variant!r}")
-    raw = (F.lit(0.40) * clip(pred, 0.0, 100.0) + F.lit(0.35) * prob + F.lit(0.15) * cur
+    capped = clip(pred, 0.0 if floor_forecast else None, 100.0)
+    raw = (F.lit(0.40) * capped + F.lit(0.35) * prob + F.lit(0.15) * cur
            + F.lit(10.0) * clip(pred - cur, 0.0, 30.0) / 30.0 + bonus)
     return round_half_up(clip(raw, 0.0, 100.0), 2)
 
@@ -107,8 +110,8 @@ def live_action(tier) -> Column:
 def urgency_score(score, prob, cur, pred) -> Column:
     """0..1 routing urgency: 0.40*score/100 + 0.30*prob/100 + 0.15*cur/100 + 0.15*min(pred,110)/110."""
     return (F.lit(0.40) * col_(score) / 100.0 + F.lit(0.30) * col_(prob) / 100.0
-            + F.lit(0.15) * clip(cur, 0.0, 100.0) / 100.0
-            + F.lit(0.15) * clip(pred, 0.0, 110.0) / 110.0)
+            + F.lit(0.15) * col_(cur) / 100.0
+            + F.lit(0.15) * F.least(col_(pred), F.lit(110.0)) / 110.0)
 
 
 def routing_tier_rank(tier, order: dict | None = None) -> Column:

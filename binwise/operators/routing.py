@@ -87,8 +87,8 @@ def tour_legs(tour: DataFrame, starts: DataFrame) -> DataFrame:
     return legs.unionByName(ret)
 
 
-def corridor_join(targets: DataFrame, legs: DataFrame, cell: float = CELL_DEG) -> DataFrame:
-    """Corridor bins lying along a tour leg; each keeps its earliest matching leg.
+def leg_measures(targets: DataFrame, legs: DataFrame, cell: float = CELL_DEG) -> DataFrame:
+    """Cross-track, along-track and detour km of each corridor bin inside a leg's padded box.
 
     Legs are exploded over the grid cells their padded box covers and bins are
     keyed by their cell, so the equi-join on (plan, cell) only pairs a bin with
@@ -115,9 +115,14 @@ def corridor_join(targets: DataFrame, legs: DataFrame, cell: float = CELL_DEG) -
     d_ab = haversine_km("a_lat", "a_lon", "b_lat", "b_lon")
     d_ac = haversine_km("a_lat", "a_lon", "c_lat", "c_lon")
     d_cb = haversine_km("c_lat", "c_lon", "b_lat", "b_lon")
-    m = pairs.withColumns({"cross_km": xt, "along_km": at, "_dab": d_ab,
-                           "detour_km": F.greatest(F.lit(0.0), d_ac + d_cb - d_ab)})
-    ok = ((F.col("along_km") >= ALONG_BAND[0] * F.col("_dab")) & (F.col("along_km") <= ALONG_BAND[1] * F.col("_dab"))
+    return pairs.withColumns({"cross_km": xt, "along_km": at, "leg_km": d_ab,
+                              "detour_km": F.greatest(F.lit(0.0), d_ac + d_cb - d_ab)})
+
+
+def corridor_join(targets: DataFrame, legs: DataFrame, cell: float = CELL_DEG) -> DataFrame:
+    """Corridor bins lying along a tour leg; each keeps its earliest matching leg."""
+    m = leg_measures(targets, legs, cell)
+    ok = ((F.col("along_km") >= ALONG_BAND[0] * F.col("leg_km")) & (F.col("along_km") <= ALONG_BAND[1] * F.col("leg_km"))
           & (F.col("cross_km") <= CROSS_LIMIT_KM) & (F.col("detour_km") <= CORRIDOR_DETOUR_KM))
     m = m.filter(ok)
     first = m.withColumn("_r", F.row_number().over(Window.partitionBy(*PLAN, "bin_id").orderBy("leg"))) \

@@ -73,18 +73,23 @@ def latest_per_bin(telemetry: DataFrame, as_of=None) -> DataFrame:
     return latest.select("bin_id", *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def recent_snapshot(telemetry: DataFrame, as_of=None, readings: int = FORECAST_READINGS) -> DataFrame:
+SNAPSHOT_COLUMNS = ["reading_id", "timestamp", "sensor_fill_level_pct", "inflow_pct"]
+
+
+def recent_snapshot(telemetry: DataFrame, as_of=None, readings: int = FORECAST_READINGS,
+                    columns=SNAPSHOT_COLUMNS) -> DataFrame:
     """Per bin: its latest reading at ``as_of`` and the inflow summed over its last ``readings``.
 
     ``dense_rank() <= k`` lets Spark cut every bin to its newest k readings in
     each task before the shuffle (a partial window-group limit), and copies of
     one reading share a rank, so they are dropped afterwards on the small rest.
     """
-    t = telemetry if as_of is None else telemetry.filter(F.col("timestamp") <= as_of_literal(as_of))
+    cols = [c for c in (columns or telemetry.columns) if c != "bin_id"]
+    t = telemetry.select("bin_id", *cols)
+    t = t if as_of is None else t.filter(F.col("timestamp") <= as_of_literal(as_of))
     w = Window.partitionBy("bin_id").orderBy(F.desc("timestamp"), F.desc("reading_id"))
     top = (t.withColumn("_rank", F.dense_rank().over(w)).filter(F.col("_rank") <= readings)
            .drop("_rank").dropDuplicates(["reading_id"]))
-    cols = [c for c in telemetry.columns if c != "bin_id"]
     agg = top.groupBy("bin_id").agg(
         F.max_by(F.struct(*cols), F.struct("timestamp", "reading_id")).alias("_r"),
         F.sum(F.coalesce(F.col("inflow_pct"), F.lit(0.0))).alias("recent_inflow"))
@@ -105,7 +110,7 @@ def plan_bins(telemetry: DataFrame, bins: DataFrame, as_of=DEFAULT_AS_OF) -> Dat
     out = out.withColumn("cur", cur).withColumn(
         "pred", F.least(F.lit(FORECAST_CAP), F.col("cur") + F.col("recent_inflow")))
     return (out.withColumn("prob", overflow_probability_pct("pred"))
-            .withColumn("priority_score", priority_score("pred", "prob", "cur"))
+            .withColumn("priority_score", priority_score("pred", "prob", "cur", floor_forecast=False))
             .withColumn("risk_level", risk_tier("cur", "pred", "prob"))
             .withColumn("selection_score", selection_score("priority_score", "prob", "cur", "pred"))
             .withColumn("as_of", as_of_literal(as_of)))

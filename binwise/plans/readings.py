@@ -140,7 +140,7 @@ def estimate_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def urgency_score_readings(spark: SparkSession, folder: str) -> DataFrame:
     s = _scores(spark, folder).withColumns({
-        "priority_score": priority_score("pred", "prob", "cur"),
+        "priority_score": priority_score("pred", "prob", "cur", floor_forecast=False),
         "risk_level": risk_tier("cur", "pred", "prob")})
     return s.select("reading_id", "risk_level",
                     urgency_score("priority_score", "prob", "cur", "pred").alias("urgency_score"),
@@ -157,6 +157,22 @@ def action_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.withColumn("share", F.col("readings") / total)
 
 
+def value_counts(spark: SparkSession, folder: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Count and share of readings by recommended action, overflow class and area type (long format)."""
+    t = Tables(spark, folder)
+    s = _scores(spark, folder).withColumn("risk_level", risk_tier("cur", "pred", "prob"))
+    s = s.join(t.bins.select("bin_id", "area_type"), "bin_id", "left")
+    flag = ((F.col("prob") / 100.0).cast("decimal(20,12)") >= F.lit(threshold).cast("decimal(20,12)"))
+    dims = F.array(
+        F.struct(F.lit("recommended_action").alias("dimension"),
+                 batch_action("risk_level", hours_to_full("cur", "pred")).alias("value")),
+        F.struct(F.lit("overflow_class").alias("dimension"), flag.cast("int").cast("string").alias("value")),
+        F.struct(F.lit("area_type").alias("dimension"), F.col("area_type").alias("value")))
+    long = s.select(F.explode(dims).alias("d")).select("d.dimension", "d.value")
+    counts = long.groupBy("dimension", "value").agg(F.count(F.lit(1)).alias("readings"))
+    return counts.withColumn("share", F.col("readings") / F.sum("readings").over(Window.partitionBy("dimension")))
+
+
 def overflow_share(spark: SparkSession, folder: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     s = _scores(spark, folder)
     flag = ((F.col("prob") / 100.0).cast("decimal(20,12)") >= F.lit(threshold).cast("decimal(20,12)"))

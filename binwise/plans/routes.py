@@ -201,6 +201,27 @@ def route_geometry(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Dat
     return ro.route_geometry(fp.routes, fp.candidates).drop("as_of")
 
 
+def assignment_table(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each capped candidate with its scores, estimated load and assigned truck (null if none)."""
+    fp = _fleet(spark, folder, as_of)
+    a = fp.assignments.select(*ro.PLAN, "bin_id", "truck_id")
+    c = fp.candidates.join(a, [*ro.PLAN, "bin_id"], "left")
+    return c.select("depot_id", "bin_id", "collection_zone", "sensor_fill_level_pct",
+                    F.least(F.col("pred"), F.lit(100.0)).alias("displayed_predicted_fill_6h_pct"),
+                    F.col("pred").alias("raw_predicted_fill_6h_pct"),
+                    F.greatest(F.col("pred") - 100.0, F.lit(0.0)).alias("predicted_overflow_pct"),
+                    F.col("prob").alias("overflow_probability"), "priority_score", "risk_level", "urgency_score",
+                    "estimated_waste_kg", "truck_id")
+
+
+def leg_measures(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Bearing-based cross-track, along-track and detour km of corridor bins near each live-route leg."""
+    lp = _live(spark, folder, as_of)
+    legs = ro.tour_legs(lp.tour, lp.starts)
+    return ro.leg_measures(lp.targets, legs).select("depot_id", "leg", "bin_id", "leg_km", "along_km",
+                                                    "cross_km", "detour_km")
+
+
 def plan_fleet_routes(spark: SparkSession, folder: str, as_ofs=(DEFAULT_AS_OF,),
                       output: str | None = None) -> DataFrame:
     """Plan every depot at every planning time in one job and write all plan tables.

@@ -69,25 +69,32 @@ def constraint_violations(telemetry: DataFrame, collections: DataFrame, profiles
     return out
 
 
-def upsert_bins(bins: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge edits by bin id: each editable column takes the last non-null edit value.
+def upsert_by_key(base: DataFrame, updates: DataFrame, key: str, order: list[str],
+                  editable: list[str]) -> DataFrame:
+    """Merge ``updates`` into ``base`` by ``key``; only supplied (non-null) values change.
 
-    Edits apply in (updated_at, update_id) order; a null never clears a value;
-    unknown ids become new bins whose other columns are null.
+    For every key and editable column the last non-null value in ``order``
+    wins (one grouped ``max_by`` per column, combined map-side); keys only in
+    ``updates`` become new rows with the other columns null.
     """
-    order = F.struct("updated_at", "update_id")
-    last = updates.groupBy("bin_id").agg(*[
-        F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(f"_u_{c}") for c in EDITABLE])
-    j = bins.join(last, "bin_id", "full_outer")
+    rank = F.struct(*order)
+    last = updates.groupBy(key).agg(*[
+        F.max_by(F.col(c), F.when(F.col(c).isNotNull(), rank)).alias(f"_u_{c}") for c in editable])
+    j = base.join(last, key, "full_outer")
     cols = []
-    for c in bins.columns:
-        if c in EDITABLE:
-            cols.append(F.coalesce(F.col(f"_u_{c}"), F.col(c)).cast(bins.schema[c].dataType).alias(c))
+    for c in base.columns:
+        if c in editable:
+            cols.append(F.coalesce(F.col(f"_u_{c}"), F.col(c)).cast(base.schema[c].dataType).alias(c))
         else:
             cols.append(F.col(c))
     return j.select(*cols)
 
 
+def upsert_bins(bins: DataFrame, updates: DataFrame) -> DataFrame:
+    """Merge register edits by bin id in (updated_at, update_id) order; nulls never clear values."""
+    return upsert_by_key(bins, updates, "bin_id", ["updated_at", "update_id"], EDITABLE)
+
+
 def update_bin_fills(bins: DataFrame, updates: DataFrame) -> DataFrame:
     """Apply each known bin's last fill edit (clamped to 0..100) and its optional pickup time."""
     e = updates.filter(F.col("current_fill_level_pct").isNotNull())

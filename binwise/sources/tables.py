@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from binwise.sources.schemas import TABLES
 
+#: CSV layout of exported and scanned tables: a header row and microsecond timestamps.
+CSV_OPTIONS = {"header": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+               "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.<fmt>`` with its declared schema."""
@@ -13,7 +17,7 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
     reader = spark.read.schema(schema)
     path = f"{folder.rstrip('/')}/{name}.{fmt}"
     if fmt == "csv":
-        return reader.option("header", True).csv(path)
+        return reader.options(**CSV_OPTIONS).csv(path)
     return reader.format(fmt).load(path)
 
 
