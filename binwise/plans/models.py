@@ -7,6 +7,8 @@ later job would.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import time
 from dataclasses import dataclass
 
@@ -24,7 +26,7 @@ from binwise.operators.features import split_column
 from binwise.operators.standin import DEFAULT_AS_OF, as_of_literal
 from binwise.operators.training import (CATEGORICAL_FEATURES, IDS, NUMERIC_FEATURES, TARGETS,
                                         training_table)
-from binwise.session import run_folder
+from binwise.session import checkpoint_root, run_folder
 from binwise.sources.tables import Tables
 
 FILL_LABEL = "target_fill_level_6h_pct"
@@ -138,13 +140,52 @@ def _weighted(train: DataFrame) -> DataFrame:
     return ml.with_balanced_weights(train, OVERFLOW_LABEL)
 
 
+def _fs(spark, path):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _fingerprint(spark, folder: str, fill_params, overflow_params) -> str:
+    """Identify a training run by its input files (path, size, modification time) and settings."""
+    parts = [folder, json.dumps(fill_params or {}, sort_keys=True), json.dumps(overflow_params or {}, sort_keys=True)]
+    for name in ("telemetry", "bins", "collections", "calendar"):
+        path, fs = _fs(spark, f"{folder.rstrip('/')}/{name}.parquet")
+        st = fs.getContentSummary(path)
+        parts.append(f"{name}:{st.getLength()}:{st.getFileCount()}:{fs.getFileStatus(path).getModificationTime()}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
+def _finished_run(spark, base: str) -> str | None:
+    path, fs = _fs(spark, f"{base}/run-*/complete/_SUCCESS")
+    found = fs.globStatus(path)
+    if not found:
+        return None
+    return sorted(str(s.getPath().getParent().getParent()) for s in found)[0]
+
+
+def _reuse(spark, model_dir: str) -> TrainedModels:
+    return TrainedModels(model_dir, ml.load_threshold(spark, f"{model_dir}/threshold"),
+                         spark.read.parquet(f"{model_dir}/fill_metrics"),
+                         spark.read.parquet(f"{model_dir}/overflow_metrics"), 0.0)
+
+
 def train_models(spark: SparkSession, folder: str, fill_params: dict | None = None,
                  overflow_params: dict | None = None) -> TrainedModels:
     """Fit preprocessing and both forests on the training split, pick the threshold on
-    validation, save everything and report quality on every split."""
+    validation, save everything and report quality on every split.
+
+    A finished run for the same input files and settings (below the checkpoint
+    root) is reused, so later jobs load the saved models instead of refitting.
+    """
     k = (_key(spark, folder), tuple(sorted((fill_params or {}).items())), tuple(sorted((overflow_params or {}).items())))
     if k in _MODELS:
         return _MODELS[k]
+    base = f"{checkpoint_root(spark)}/models/{_fingerprint(spark, folder, fill_params, overflow_params)}"
+    done = _finished_run(spark, base)
+    if done:
+        _MODELS[k] = _reuse(spark, done)
+        return _MODELS[k]
     started = time.time()
     tt = _table(spark, folder)
     labelled = ml.cast_numeric(tt.filter(F.col(FILL_LABEL).isNotNull()))
@@ -156,7 +197,7 @@ def train_models(spark: SparkSession, folder: str, fill_params: dict | None = No
     x_train = x.filter(F.col("split") == "train").repartition(slots)
     fill = ml.fill_forest(**(fill_params or {})).fit(x_train)
     over = ml.overflow_forest(**(overflow_params or {})).fit(_weighted(x_train).repartition(slots))
-    out = run_folder(spark, "models")
+    out = f"{base}/run-{int(time.time() * 1000)}"
     prep.write().save(f"{out}/preprocessing")
     fill.write().save(f"{out}/fill_model")
     over.write().save(f"{out}/overflow_model")
@@ -182,7 +223,12 @@ def train_models(spark: SparkSession, folder: str, fill_params: dict | None = No
         *IDS, "sensor_fill_level_pct", F.col(FILL_LABEL), F.col(OVERFLOW_LABEL), F.col("p").alias("overflow_probability"),
         (ev.flag_at("p", threshold)).cast("int").alias("predicted_overflow")).write.mode("errorifexists") \
         .parquet(f"{out}/test_predictions")
-    res = TrainedModels(out, threshold, fill_metrics.checkpoint(eager=True), overflow_metrics, time.time() - started)
+    fill_metrics.write.mode("errorifexists").parquet(f"{out}/fill_metrics")
+    overflow_metrics.write.mode("errorifexists").parquet(f"{out}/overflow_metrics")
+    spark.createDataFrame([(folder, time.time() - started)], "folder string, seconds double") \
+        .write.mode("errorifexists").json(f"{out}/complete")
+    res = _reuse(spark, out)
+    res.seconds = time.time() - started
     _MODELS[k] = res
     return res
 

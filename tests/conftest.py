@@ -19,7 +19,7 @@ def sf001(data_root):
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="binwise-test-")
-    s = build_session(master="local[4]", shuffle_partitions=8,
+    s = build_session(master="local[4]", shuffle_partitions=8, driver_memory="8g",
                       extra={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
                              "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
     s.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
