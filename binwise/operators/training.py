@@ -9,7 +9,6 @@ calendar and observance are plain joins and expressions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from binwise.functions.numeric import round_half_up
 from binwise.operators import features as feat

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from binwise.functions.numeric import round_half_up
 from binwise.operators import routing as ro
 from binwise.operators import selection
-from binwise.operators.standin import DEFAULT_AS_OF, as_of_literal, live_plan_bins, plan_bins
+from binwise.operators.standin import DEFAULT_AS_OF, live_plan_bins, plan_bins
 from binwise.session import checkpoint_root, run_folder
 from binwise.sources.tables import Tables
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from binwise.functions.numeric import clip
 from binwise.operators import operations as op
 from binwise.sources import ingest
-from binwise.sources.schemas import COLLECTIONS, DRIVER_EVENTS, TELEMETRY
+from binwise.sources.schemas import DRIVER_EVENTS, TELEMETRY
 
 #: How long after its arrival a copy of a reading can still show up.
 REPEAT_WINDOW = "1 day"
@@ -166,6 +166,6 @@ def streamed_lifecycle(spark: SparkSession, out: str) -> DataFrame:
     return last.select("bin_id", *[F.col(f"_s.{c}").alias(c) for c in cols])
 
 
-__all__ = ["COLLECTIONS", "DRIVER_EVENTS", "TELEMETRY", "read_stream", "run_to_end", "start_ingest_telemetry",
+__all__ = ["read_stream", "run_to_end", "start_ingest_telemetry",
            "ingested_readings", "start_bin_state", "streamed_bin_state", "start_lifecycle",
            "streamed_lifecycle", "fold_bin_events", "bin_events", "bin_state_from"]
