@@ -16,6 +16,7 @@ from binwise.functions.geo import haversine_km, track_distances
 from binwise.functions.numeric import round_half_up
 from binwise.functions.scoring import routing_tier_rank, urgency_score
 from binwise.operators import greedy
+from binwise.session import ship_package
 
 PLAN = ["as_of", "depot_id"]
 #: Live-route corridor rules: box padding (degrees), along-track band, cross-track and detour limits (km).
@@ -68,6 +69,7 @@ def nearest_neighbor_tour(targets: DataFrame, starts: DataFrame) -> DataFrame:
     """Order each plan's primary bins greedily from the depot start."""
     prim = (targets.filter(F.col("target_type") == "primary")
             .select(*PLAN, "bin_id", "latitude", "longitude").join(starts, "depot_id"))
+    ship_package(targets.sparkSession)
     return prim.groupBy(*PLAN).applyInPandas(greedy.nearest_neighbor_tour, TOUR_SCHEMA)
 
 
@@ -241,6 +243,7 @@ def fleet_assignment(candidates: DataFrame, trucks: DataFrame) -> DataFrame:
     def run(left, right):
         return greedy.fleet_assignment(left, right)
 
+    ship_package(candidates.sparkSession)
     return b.groupBy(*PLAN).cogroup(tr.groupBy(*PLAN)).applyInPandas(run, ASSIGN_SCHEMA)
 
 
@@ -251,6 +254,7 @@ def emergency_routes(assignments: DataFrame, candidates: DataFrame, trucks: Data
                                  "priority_score", "urgency_score"), [*PLAN, "bin_id"])
          .join(trucks.select("truck_id", F.col("depot_latitude").alias("start_lat"),
                              F.col("depot_longitude").alias("start_lon")), "truck_id"))
+    ship_package(assignments.sparkSession)
     return a.groupBy(*PLAN, "truck_id").applyInPandas(greedy.emergency_route, ROUTE_SCHEMA)
 
 
