@@ -192,8 +192,9 @@ def train_models(spark: SparkSession, folder: str, fill_params: dict | None = No
     train = labelled.filter(F.col("split") == "train")
     prep = ml.preprocessing(train).fit(train)
     x = prep.transform(labelled).select(*IDS, "split", "features", *TARGETS, "sensor_fill_level_pct")
-    # Forests parallelise over input partitions: spread the training rows over all cores.
-    slots = spark.sparkContext.defaultParallelism * 2
+    # Forests parallelise over input partitions, but every partition sends one statistics
+    # block per tree node it touches: one partition per core keeps that traffic lowest.
+    slots = spark.sparkContext.defaultParallelism
     x_train = x.filter(F.col("split") == "train").repartition(slots)
     fill = ml.fill_forest(**(fill_params or {})).fit(x_train)
     over = ml.overflow_forest(**(overflow_params or {})).fit(_weighted(x_train).repartition(slots))
