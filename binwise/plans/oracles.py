@@ -219,3 +219,184 @@ FROM (SELECT t.depot_id, t.truck_id, b.bin_id,
           * pow(sin(radians(b.longitude - t.depot_longitude) / 2), 2) AS a
       FROM trucks t JOIN bins b ON b.depot_id = t.depot_id) x
 JOIN trucks t USING (truck_id) JOIN bins b USING (bin_id)"""
+
+_T = "t"  # the tiered stand-in readings of _STANDIN
+
+CALENDAR_FEATURES_SQL = """
+WITH r AS (SELECT DISTINCT reading_id, timestamp FROM telemetry),
+c AS (SELECT reading_id, hour(timestamp AT TIME ZONE 'UTC') AS hour,
+        (isodow(timestamp AT TIME ZONE 'UTC') - 1) AS day_of_week, day(timestamp AT TIME ZONE 'UTC') AS day_of_month,
+        month(timestamp AT TIME ZONE 'UTC') AS month, weekofyear(timestamp AT TIME ZONE 'UTC') AS week_of_year FROM r)
+SELECT reading_id, hour, day_of_week, day_of_month, month, week_of_year,
+  CASE WHEN day_of_week >= 5 THEN 1 ELSE 0 END AS is_weekend,
+  CASE WHEN hour < 6 OR hour >= 20 THEN 1 ELSE 0 END AS is_night,
+  """ + _r("sin(2 * pi() * hour / 24)", 4) + """ AS hour_sin, """ + _r("cos(2 * pi() * hour / 24)", 4) + """ AS hour_cos,
+  """ + _r("sin(2 * pi() * day_of_week / 7)", 4) + """ AS dow_sin, """ + _r("cos(2 * pi() * day_of_week / 7)", 4) + """ AS dow_cos,
+  """ + _r("sin(2 * pi() * month / 12)", 4) + """ AS month_sin, """ + _r("cos(2 * pi() * month / 12)", 4) + """ AS month_cos
+FROM c"""
+
+WEATHER_CONDITION_SQL = """
+SELECT DISTINCT reading_id,
+  CASE WHEN coalesce(rainfall_mm, 0) > 1 THEN 'Rainy' WHEN coalesce(temperature_c, 28.5) > 32 THEN 'Hot'
+       WHEN coalesce(temperature_c, 28.5) < 20 THEN 'Cold' ELSE 'Clear' END AS weather_condition
+FROM telemetry"""
+
+HOLIDAY_JOIN_SQL = """
+WITH r AS (SELECT DISTINCT reading_id, timestamp FROM telemetry)
+SELECT r.reading_id, coalesce(c.is_public_holiday, 0) AS is_holiday, coalesce(c.event_name, 'None') AS global_event
+FROM r LEFT JOIN calendar c ON c.event_date = CAST(r.timestamp AT TIME ZONE 'UTC' AS DATE)"""
+
+CHRONOLOGICAL_SPLIT_SQL = """
+WITH span AS (SELECT min(epoch_us(timestamp)) AS t0, max(epoch_us(timestamp)) AS t1 FROM telemetry)
+SELECT DISTINCT reading_id,
+  CASE WHEN epoch_us(timestamp) < t0 + CAST(trunc((t1 - t0) * 0.70) AS BIGINT) THEN 'train'
+       WHEN epoch_us(timestamp) < t0 + CAST(trunc((t1 - t0) * 0.85) AS BIGINT) THEN 'validation'
+       ELSE 'test' END AS split
+FROM telemetry, span"""
+
+NORMALIZE_FORECAST_SQL = _STANDIN + """
+SELECT reading_id, pred AS raw_predicted_fill_6h_pct, least(pred, 100) AS predicted_fill_6h_pct,
+  greatest(pred - 100, 0) AS predicted_overflow_pct FROM t"""
+
+HOURS_TO_FULL_SQL = _STANDIN + """
+SELECT reading_id, pred - cur AS predicted_fill_growth_6h_pct, greatest(0, 100 - cur) AS remaining_capacity_pct,
+  CASE WHEN cur >= 100 THEN 0 WHEN (pred - cur) / 6 > 0 THEN least(greatest(0, 100 - cur) / ((pred - cur) / 6), 999)
+       ELSE 999 END AS estimated_hours_to_full
+FROM t"""
+
+OVERFLOW_FLAG_SQL = _STANDIN + """
+SELECT reading_id,
+  CASE WHEN least(greatest((pred - 80) / 30, 0), 1)::DECIMAL(20,12) >= 0.62 THEN 1 ELSE 0 END AS predicted_overflow,
+  CASE WHEN least(greatest((pred - 80) / 30, 0), 1)::DECIMAL(20,12) >= 0.62 OR pred >= 95 THEN 1 ELSE 0 END
+    AS live_predicted_overflow
+FROM t"""
+
+ESTIMATE_LOAD_SQL = _STANDIN + """
+SELECT t.reading_id, t.bin_id, t.pred / 100 * coalesce(b.bin_capacity_liters, 800) AS estimated_waste_liters,
+  0.55 * (t.pred / 100 * coalesce(b.bin_capacity_liters, 800)) AS estimated_waste_kg,
+  """ + _r("coalesce(b.bin_capacity_liters, 800) * t.cur / 100 * 0.55", 1) + """ AS current_waste_kg
+FROM t JOIN bins b USING (bin_id)"""
+
+URGENCY_SCORE_SQL = _STANDIN + """,
+u AS (SELECT *, """ + _r("""least(greatest(0.40 * least(pred, 100) + 0.35 * prob + 0.15 * cur
+        + 10 * least(greatest(pred - cur, 0), 30) / 30 + CASE WHEN pred >= 100 THEN 5 ELSE 0 END, 0), 100)""", 2) + """
+      AS score FROM t)
+SELECT reading_id, risk_level,
+  0.40 * score / 100 + 0.30 * prob / 100 + 0.15 * cur / 100 + 0.15 * least(pred, 110) / 110 AS urgency_score,
+  CASE risk_level WHEN 'EMERGENCY' THEN 0 WHEN 'HIGH' THEN 1 WHEN 'MEDIUM' THEN 2 WHEN 'LOW' THEN 3 ELSE 4 END
+    AS risk_rank
+FROM u"""
+
+LATEST_PER_BIN_SQL = """
+SELECT bin_id, reading_id, timestamp, sensor_fill_level_pct, temperature_c, humidity_pct, rainfall_mm, is_holiday,
+  local_event, sensor_anomaly, inflow_pct, received_at
+FROM (SELECT *, row_number() OVER (PARTITION BY bin_id ORDER BY timestamp DESC, reading_id DESC) AS k FROM telemetry)
+WHERE k = 1"""
+
+BIN_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM telemetry)
+SELECT bin_id, position, reading_id, timestamp, sensor_fill_level_pct, temperature_c, humidity_pct, rainfall_mm
+FROM (SELECT *, row_number() OVER (PARTITION BY bin_id ORDER BY timestamp DESC, reading_id DESC) AS position FROM r)
+WHERE position <= 50"""
+
+RECENT_LOGS_SQL = """
+WITH r AS (SELECT DISTINCT reading_id, bin_id, timestamp FROM telemetry),
+c AS (SELECT DISTINCT id, bin_id, collected_at FROM collections WHERE collected_at IS NOT NULL)
+SELECT * FROM (SELECT 'telemetry' AS log, row_number() OVER (ORDER BY timestamp DESC, reading_id DESC) AS position,
+                 CAST(reading_id AS VARCHAR) AS record_id, bin_id, timestamp AS event_time FROM r) WHERE position <= 20
+UNION ALL
+SELECT * FROM (SELECT 'collections' AS log, row_number() OVER (ORDER BY collected_at DESC, id DESC) AS position,
+                 id AS record_id, bin_id, collected_at AS event_time FROM c) WHERE position <= 20"""
+
+COLLECTION_CANDIDATES_SQL = _PLAN + """,
+m AS (SELECT *, (pred >= 100 OR prob >= 62 OR cur >= 95) AS is_mandatory,
+        (cur >= 60 OR priority_score >= 30) AS is_additional,
+        0.45 * priority_score + 0.30 * prob + 0.15 * cur + 0.10 * pred AS selection_score FROM t)
+SELECT depot_id, bin_id, cur AS current_fill_pct, pred AS predicted_fill_6h_pct, prob AS overflow_probability_pct,
+  priority_score, is_mandatory, is_additional, selection_score,
+  row_number() OVER (PARTITION BY depot_id ORDER BY selection_score DESC, bin_id) AS candidate_rank
+FROM m WHERE is_mandatory OR is_additional"""
+
+PRIORITY_RANKING_SQL = _PLAN + """
+SELECT depot_id, bin_id, priority_score,
+  row_number() OVER (PARTITION BY depot_id ORDER BY priority_score DESC, bin_id) AS priority_rank,
+  row_number() OVER (ORDER BY priority_score DESC, bin_id) AS global_rank
+FROM t"""
+
+INITIAL_STATE_SQL = _PLAN.replace("max_by(sensor_fill_level_pct, rk * -1) AS fill",
+                                  "max_by(sensor_fill_level_pct, rk * -1) AS fill, max_by(timestamp, rk * -1) AS ts") \
+    .replace("SELECT b.depot_id, b.bin_id, least(greatest(l.fill, 0), 100) AS cur, l.s6",
+             "SELECT b.depot_id, b.bin_id, l.fill, l.ts, least(greatest(l.fill, 0), 100) AS cur, l.s6") + """
+SELECT bin_id, ts AS timestamp, fill AS sensor_fill_level_pct, pred AS predicted_fill_6h_pct, risk_level,
+  fill AS operational_fill_level_pct, 'PENDING' AS collection_status, NULL::VARCHAR AS assigned_truck,
+  NULL::TIMESTAMPTZ AS collection_started_at, NULL::TIMESTAMPTZ AS collection_completed_at,
+  NULL::TIMESTAMPTZ AS last_reset_at, 0 AS collection_count
+FROM t"""
+
+APPLY_ASSIGNMENTS_SQL = _PLAN + """,
+ev AS (SELECT DISTINCT event_id, event_time, truck_id, bin_id, lower(trim(action)) AS action FROM driver_events),
+a AS (SELECT bin_id, max_by(truck_id, (event_time, event_id)) AS truck FROM ev
+      WHERE action = 'assign' AND event_time <= TIMESTAMPTZ '2025-03-28 00:00:00+00' GROUP BY bin_id)
+SELECT t.bin_id, CASE WHEN a.truck IS NULL THEN 'PENDING' ELSE 'ASSIGNED' END AS collection_status,
+  a.truck AS assigned_truck
+FROM t LEFT JOIN a USING (bin_id)"""
+
+BASELINE_ASSIGNMENT_SQL = DEPOT_DISPATCH_LIST_SQL.replace(
+    "SELECT depot_id, rank, bin_id, priority_score, is_mandatory FROM f WHERE rank <= 8", """,
+d AS (SELECT f.depot_id, f.bin_id, b.collection_zone, b.latitude, b.longitude FROM f JOIN bins b USING (bin_id)
+      WHERE f.rank <= 8),
+z AS (SELECT depot_id, home_zone, min(truck_id) AS zt FROM trucks GROUP BY depot_id, home_zone),
+n AS (SELECT d.bin_id, min_by(tr.truck_id, (2 * 6371.0 * atan2(sqrt(x.a), sqrt(1 - x.a)), tr.truck_id)) AS nt
+      FROM d JOIN trucks tr ON tr.depot_id = d.depot_id,
+      LATERAL (SELECT pow(sin(radians(d.latitude - tr.depot_latitude) / 2), 2)
+               + cos(radians(tr.depot_latitude)) * cos(radians(d.latitude))
+                 * pow(sin(radians(d.longitude - tr.depot_longitude) / 2), 2) AS a) x
+      GROUP BY d.bin_id)
+SELECT d.depot_id, d.bin_id, coalesce(z.zt, n.nt) AS truck_id,
+  CASE WHEN z.zt IS NOT NULL THEN 'zone' WHEN n.nt IS NOT NULL THEN 'nearest' END AS assigned_by
+FROM d LEFT JOIN z ON z.depot_id = d.depot_id AND z.home_zone = d.collection_zone LEFT JOIN n USING (bin_id)""")
+
+WITHIN_TOLERANCE_SQL = _LABELLED + """
+SELECT count(*) AS rows, count(*) FILTER (WHERE abs(actual - pred) <= 5) AS within,
+  CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE abs(actual - pred) <= 5) / count(*) END AS pct_within
+FROM y WHERE split = 'test'"""
+
+ERROR_BY_AREA_SQL = _LABELLED + """
+SELECT b.area_type, avg(abs(actual - pred)) AS mean_error, median(abs(actual - pred)) AS median_error,
+  max(abs(actual - pred)) AS max_error, count(*) AS rows
+FROM y LEFT JOIN bins b USING (bin_id) WHERE split = 'test' GROUP BY b.area_type"""
+
+CLASS_WEIGHTS_SQL = _LABELLED + """,
+g AS (SELECT label, count(*) AS row_count FROM y WHERE split = 'train' GROUP BY label)
+SELECT label, row_count, (SELECT sum(row_count) FROM g) / (2 * row_count) AS weight FROM g"""
+
+MEAN_FILL_BY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM telemetry)
+SELECT 'hour' AS dimension, CAST(hour(timestamp AT TIME ZONE 'UTC') AS VARCHAR) AS value,
+  avg(sensor_fill_level_pct) AS mean_fill, count(*) AS rows FROM r GROUP BY 2
+UNION ALL
+SELECT 'area_type', b.area_type, avg(r.sensor_fill_level_pct), count(*) FROM r JOIN bins b USING (bin_id) GROUP BY 2"""
+
+LIST_BINS_SQL = "SELECT * FROM bins"
+
+IMPUTE_MEDIAN_SQL = """
+WITH span AS (SELECT min(epoch_us(timestamp)) AS t0, max(epoch_us(timestamp)) AS t1 FROM telemetry),
+r AS (SELECT DISTINCT reading_id, timestamp, temperature_c, humidity_pct, rainfall_mm FROM telemetry),
+tr AS (SELECT r.* FROM r, span WHERE epoch_us(r.timestamp) < t0 + CAST(trunc((t1 - t0) * 0.70) AS BIGINT)),
+m AS (SELECT median(temperature_c) AS mt, median(humidity_pct) AS mh, median(rainfall_mm) AS mr FROM tr)
+SELECT reading_id, coalesce(temperature_c, mt) AS temperature_c, coalesce(humidity_pct, mh) AS humidity_pct,
+  coalesce(rainfall_mm, mr) AS rainfall_mm FROM r, m"""
+
+CONSTRAINT_VIOLATIONS_SQL = """
+SELECT 'telemetry' AS table_name, 'duplicate_key' AS rule, CAST(reading_id AS VARCHAR) AS key_value, count(*) AS row_count
+  FROM telemetry GROUP BY reading_id HAVING count(*) > 1
+UNION ALL SELECT 'telemetry', 'unknown_bin', CAST(reading_id AS VARCHAR), count(*) FROM telemetry
+  WHERE bin_id NOT IN (SELECT bin_id FROM bins) GROUP BY reading_id
+UNION ALL SELECT 'collections', 'duplicate_key', id, count(*) FROM collections GROUP BY id HAVING count(*) > 1
+UNION ALL SELECT 'collections', 'unknown_bin', id, count(*) FROM collections
+  WHERE bin_id NOT IN (SELECT bin_id FROM bins) GROUP BY id
+UNION ALL SELECT 'collections', 'unknown_driver', id, count(*) FROM collections
+  WHERE driver_id IS NOT NULL AND driver_id NOT IN (SELECT id FROM profiles) GROUP BY id
+UNION ALL SELECT 'profiles', 'bad_role', id, count(*) FROM profiles
+  WHERE role NOT IN ('admin', 'driver', 'operator') GROUP BY id
+UNION ALL SELECT 'profiles', 'duplicate_email', email, count(*) FROM profiles GROUP BY email HAVING count(*) > 1"""
