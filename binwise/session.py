@@ -26,6 +26,8 @@ SESSION_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Kryo serialises the statistics arrays that forest training shuffles far faster.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
 }
 
 
