@@ -234,11 +234,18 @@ def train_models(spark: SparkSession, folder: str, fill_params: dict | None = No
     return res
 
 
+_LOADED: dict[tuple, tuple] = {}
+
+
 def load_models(spark: SparkSession, model_dir: str):
-    prep = PipelineModel.load(f"{model_dir}/preprocessing")
-    fill = RandomForestRegressionModel.load(f"{model_dir}/fill_model")
-    over = RandomForestClassificationModel.load(f"{model_dir}/overflow_model")
-    return prep, fill, over, ml.load_threshold(spark, f"{model_dir}/threshold")
+    """Load the saved preprocessing, both forests and the threshold (once per session)."""
+    k = (id(spark.sparkContext), model_dir)
+    if k not in _LOADED:
+        prep = PipelineModel.load(f"{model_dir}/preprocessing")
+        fill = RandomForestRegressionModel.load(f"{model_dir}/fill_model")
+        over = RandomForestClassificationModel.load(f"{model_dir}/overflow_model")
+        _LOADED[k] = (prep, fill, over, ml.load_threshold(spark, f"{model_dir}/threshold"))
+    return _LOADED[k]
 
 
 def train_fill_model(spark: SparkSession, folder: str) -> DataFrame:
