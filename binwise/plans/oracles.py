@@ -400,3 +400,152 @@ UNION ALL SELECT 'collections', 'unknown_driver', id, count(*) FROM collections
 UNION ALL SELECT 'profiles', 'bad_role', id, count(*) FROM profiles
   WHERE role NOT IN ('admin', 'driver', 'operator') GROUP BY id
 UNION ALL SELECT 'profiles', 'duplicate_email', email, count(*) FROM profiles GROUP BY email HAVING count(*) > 1"""
+
+BASELINE_ROUTES_SQL = "WITH ba AS (" + BASELINE_ASSIGNMENT_SQL.strip() + """),
+s AS (SELECT ba.depot_id, ba.truck_id, ba.bin_id, b.latitude, b.longitude, t.depot_latitude AS slat,
+        t.depot_longitude AS slon, t.fuel_efficiency_km_per_liter AS eff,
+        row_number() OVER (PARTITION BY ba.truck_id ORDER BY ba.bin_id) AS k
+      FROM ba JOIN bins b USING (bin_id) JOIN trucks t USING (truck_id) WHERE ba.truck_id IS NOT NULL),
+p AS (SELECT *, coalesce(lag(latitude) OVER w, slat) AS plat, coalesce(lag(longitude) OVER w, slon) AS plon,
+        k = max(k) OVER (PARTITION BY truck_id) AS last
+      FROM s WINDOW w AS (PARTITION BY truck_id ORDER BY k)),
+h AS (SELECT *, pow(sin(radians(latitude - plat) / 2), 2) + cos(radians(plat)) * cos(radians(latitude))
+                  * pow(sin(radians(longitude - plon) / 2), 2) AS a,
+        pow(sin(radians(slat - latitude) / 2), 2) + cos(radians(latitude)) * cos(radians(slat))
+                  * pow(sin(radians(slon - longitude) / 2), 2) AS ra FROM p),
+g AS (SELECT depot_id, truck_id, count(*)::INTEGER AS stops,
+        sum(2 * 6371.0 * atan2(sqrt(a), sqrt(1 - a)))
+          + sum(CASE WHEN last THEN 2 * 6371.0 * atan2(sqrt(ra), sqrt(1 - ra)) ELSE 0 END) AS distance_km,
+        any_value(eff) AS eff FROM h GROUP BY depot_id, truck_id)
+SELECT depot_id, truck_id, stops, distance_km, distance_km / eff AS fuel_liters,
+  distance_km / 30 + stops * 5.0 / 60 AS route_time_hours,
+  100 * (distance_km / eff) + 15 * distance_km + 500 AS total_cost
+FROM g"""
+
+TABLE_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT * FROM (SELECT '{t}' AS table_name, c.column_name, c.null_count, "
+    f"(SELECT count(*) FROM {t}) AS row_count, (SELECT count(DISTINCT {k}) FROM {t}) AS distinct_keys "
+    f"FROM (UNPIVOT (SELECT {', '.join(f'count(*) FILTER (WHERE {c} IS NULL) AS {c}' for c in cols)} FROM {t}) "
+    f"ON COLUMNS(*) INTO NAME column_name VALUE null_count) c) WHERE null_count > 0"
+    for t, k, cols in [
+        ("telemetry", "reading_id", ["reading_id", "bin_id", "timestamp", "sensor_fill_level_pct", "temperature_c",
+                                     "humidity_pct", "rainfall_mm", "is_holiday", "local_event", "sensor_anomaly",
+                                     "inflow_pct", "received_at"]),
+        ("bins", "bin_id", ["bin_id", "latitude", "longitude", "locality", "collection_zone", "area_type",
+                            "bin_capacity_liters", "bin_type", "installation_date", "demand_multiplier",
+                            "sensor_noise_std_pct", "service_window", "active", "current_fill_level_pct",
+                            "last_collected_at", "depot_id"]),
+        ("collections", "id", ["id", "bin_id", "driver_id", "collected_at", "fill_level_before_pct",
+                               "fill_level_after_pct", "collected_weight_kg", "route_stop_number", "notes",
+                               "created_at"]),
+        ("driver_events", "event_id", ["event_id", "event_time", "truck_id", "bin_id", "action"]),
+        ("trucks", "truck_id", ["truck_id", "home_zone", "truck_capacity_kg", "fuel_efficiency_km_per_liter",
+                                "depot_latitude", "depot_longitude", "available_from", "available_until", "active",
+                                "depot_id"]),
+        ("profiles", "id", ["id", "email", "full_name", "role", "phone"]),
+        ("bin_updates", "update_id", ["update_id", "bin_id", "updated_at", "locality", "collection_zone",
+                                      "area_type", "bin_capacity_liters", "bin_type", "service_window", "active",
+                                      "current_fill_level_pct", "last_collected_at"]),
+        ("calendar", "event_date", ["event_date", "event_name", "event_scope", "is_public_holiday"]),
+    ])
+
+DESCRIBE_FILL_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, "
+    f"CASE WHEN count({c}) >= 2 THEN stddev_samp({c}) END AS std, min({c}) AS min, "
+    f"quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50, quantile_cont({c}, 0.75) AS p75, "
+    f"max({c}) AS max FROM telemetry"
+    for c in ["sensor_fill_level_pct", "temperature_c", "humidity_pct", "rainfall_mm", "inflow_pct"])
+
+FILL_HISTOGRAM_SQL = """
+WITH r AS (SELECT DISTINCT reading_id, sensor_fill_level_pct AS x FROM telemetry),
+s AS (SELECT min(x) AS lo, max(x) AS hi FROM r),
+b AS (SELECT CASE WHEN hi = lo THEN 1 ELSE least(50, CAST(floor((x - lo) / ((hi - lo) / 50)) AS INTEGER) + 1) END
+        AS bucket FROM r, s),
+g AS (SELECT range + 1 AS bucket FROM range(50))
+SELECT g.bucket::INTEGER AS bucket, lo + (g.bucket - 1) * ((hi - lo) / 50) AS lower, lo + g.bucket * ((hi - lo) / 50) AS upper,
+  count(b.bucket) AS count
+FROM g CROSS JOIN s LEFT JOIN b ON b.bucket = g.bucket GROUP BY g.bucket, lo, hi"""
+
+UPSERT_BINS_SQL = """
+WITH u AS (SELECT bin_id,
+  """ + ",\n  ".join(f"max_by({c}, (updated_at, update_id)) FILTER (WHERE {c} IS NOT NULL) AS u_{c}" for c in [
+    "locality", "collection_zone", "area_type", "bin_capacity_liters", "bin_type", "service_window", "active",
+    "current_fill_level_pct", "last_collected_at"]) + """
+  FROM bin_updates GROUP BY bin_id)
+SELECT coalesce(b.bin_id, u.bin_id) AS bin_id, b.latitude, b.longitude,
+  coalesce(u.u_locality, b.locality) AS locality, coalesce(u.u_collection_zone, b.collection_zone) AS collection_zone,
+  coalesce(u.u_area_type, b.area_type) AS area_type,
+  coalesce(u.u_bin_capacity_liters, b.bin_capacity_liters) AS bin_capacity_liters,
+  coalesce(u.u_bin_type, b.bin_type) AS bin_type, b.installation_date, b.demand_multiplier, b.sensor_noise_std_pct,
+  coalesce(u.u_service_window, b.service_window) AS service_window, coalesce(u.u_active, b.active) AS active,
+  coalesce(u.u_current_fill_level_pct, b.current_fill_level_pct) AS current_fill_level_pct,
+  coalesce(u.u_last_collected_at, b.last_collected_at) AS last_collected_at, b.depot_id
+FROM bins b FULL OUTER JOIN u ON u.bin_id = b.bin_id"""
+
+SEARCH_BINS_SQL = _PLAN + """
+SELECT b.bin_id, b.locality, b.collection_zone, b.area_type, t.risk_level FROM bins b LEFT JOIN t USING (bin_id)"""
+
+OVERFLOW_SHARE_SQL = _STANDIN + """
+SELECT count(*) AS readings,
+  count(*) FILTER (WHERE least(greatest((pred - 80) / 30, 0), 1)::DECIMAL(20,12) >= 0.62) AS flagged,
+  100.0 * count(*) FILTER (WHERE least(greatest((pred - 80) / 30, 0), 1)::DECIMAL(20,12) >= 0.62) / count(*)
+    AS flagged_pct
+FROM t"""
+
+ROC_AUC_SQL = _LABELLED + """,
+te AS (SELECT label, p FROM y WHERE split = 'test'),
+pos AS (SELECT p FROM te WHERE label = 1), neg AS (SELECT p FROM te WHERE label = 0),
+w AS (SELECT sum(CASE WHEN pos.p > neg.p THEN 1.0 WHEN pos.p = neg.p THEN 0.5 ELSE 0 END) AS wins
+      FROM pos CROSS JOIN neg)
+SELECT (SELECT count(*) FROM pos) AS positives, (SELECT count(*) FROM neg) AS negatives,
+  CASE WHEN (SELECT count(*) FROM pos) > 0 AND (SELECT count(*) FROM neg) > 0
+       THEN wins / ((SELECT count(*) FROM pos) * (SELECT count(*) FROM neg)) END AS roc_auc
+FROM w"""
+
+SELECT_THRESHOLD_SQL = "WITH sw AS (" + THRESHOLD_SWEEP_SQL.strip() + """),
+m AS (SELECT bool_or(recall >= 0.95) AS met FROM sw)
+SELECT threshold, precision, recall, f1, m.met AS met_recall_target
+FROM sw, m WHERE NOT m.met OR recall >= 0.95
+ORDER BY f1 DESC, precision DESC, threshold LIMIT 1"""
+
+WORST_PREDICTIONS_SQL = _LABELLED + """
+SELECT row_number() OVER (ORDER BY abs(actual - pred) DESC, reading_id) AS rank, reading_id, bin_id,
+  actual AS actual_fill_6h, pred AS predicted_fill_6h, abs(actual - pred) AS absolute_error
+FROM y WHERE split = 'test' QUALIFY rank <= 20"""
+
+PREDICTION_AUDIT_SQL = _LABELLED + """
+SELECT y.reading_id, y.bin_id, y.timestamp, y.sensor_fill_level_pct, b.area_type, actual AS actual_fill_6h,
+  pred AS predicted_fill_6h, abs(actual - pred) AS absolute_error, p AS overflow_probability,
+  label AS target_overflow_6h, ((p::DECIMAL(20,12) >= 0.62) = (label = 1)) AS correct
+FROM y LEFT JOIN bins b USING (bin_id) WHERE split = 'test'"""
+
+COLLECTION_LIFECYCLE_SQL = """
+WITH e AS (SELECT DISTINCT event_id, event_time, truck_id, bin_id, lower(trim(action)) AS action FROM driver_events),
+u AS (SELECT * FROM e WHERE action IN ('assign', 'start', 'complete')),
+k AS (SELECT *, last_value(CASE WHEN action = 'assign' THEN truck_id END IGNORE NULLS)
+               OVER (PARTITION BY bin_id ORDER BY event_time, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+               AS cur_truck FROM u),
+j AS (SELECT *, action = 'assign' OR coalesce(truck_id = cur_truck, false) AS ok FROM k)
+SELECT bin_id,
+  max_by(truck_id, (event_time, event_id)) FILTER (WHERE action = 'assign') AS assigned_truck,
+  coalesce(CASE max_by(action, (event_time, event_id)) FILTER (WHERE ok)
+             WHEN 'assign' THEN 'ASSIGNED' WHEN 'start' THEN 'IN PROGRESS' WHEN 'complete' THEN 'COLLECTED' END,
+           'PENDING') AS collection_status,
+  max(event_time) FILTER (WHERE ok AND action = 'start') AS collection_started_at,
+  max(event_time) FILTER (WHERE ok AND action = 'complete') AS collection_completed_at,
+  max(event_time) FILTER (WHERE ok AND action = 'complete') AS last_reset_at,
+  (count(*) FILTER (WHERE ok AND action = 'complete'))::INTEGER AS collection_count,
+  count(*) FILTER (WHERE ok AND action <> 'assign') AS accepted_events,
+  count(*) FILTER (WHERE NOT ok) AS rejected_events
+FROM j GROUP BY bin_id"""
+
+IMPUTE_MODE_SQL = """
+WITH span AS (SELECT min(epoch_us(timestamp)) AS t0, max(epoch_us(timestamp)) AS t1 FROM telemetry),
+r AS (SELECT DISTINCT t.reading_id, t.timestamp, b.service_window, b.bin_type
+      FROM telemetry t LEFT JOIN bins b USING (bin_id)),
+tr AS (SELECT r.* FROM r, span WHERE epoch_us(r.timestamp) < t0 + CAST(trunc((t1 - t0) * 0.70) AS BIGINT)),
+ms AS (SELECT service_window AS v FROM tr WHERE service_window IS NOT NULL GROUP BY 1
+       ORDER BY count(*) DESC, v LIMIT 1),
+mb AS (SELECT bin_type AS v FROM tr WHERE bin_type IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, v LIMIT 1)
+SELECT reading_id, coalesce(service_window, (SELECT v FROM ms)) AS service_window,
+  coalesce(bin_type, (SELECT v FROM mb)) AS bin_type FROM r"""
