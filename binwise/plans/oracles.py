@@ -549,3 +549,48 @@ ms AS (SELECT service_window AS v FROM tr WHERE service_window IS NOT NULL GROUP
 mb AS (SELECT bin_type AS v FROM tr WHERE bin_type IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, v LIMIT 1)
 SELECT reading_id, coalesce(service_window, (SELECT v FROM ms)) AS service_window,
   coalesce(bin_type, (SELECT v FROM mb)) AS bin_type FROM r"""
+
+_LIVE = """
+WITH r AS (SELECT DISTINCT * FROM telemetry WHERE timestamp <= TIMESTAMPTZ '2025-03-28 00:00:00+00'),
+k AS (SELECT *, row_number() OVER (PARTITION BY bin_id ORDER BY timestamp DESC, reading_id DESC) AS rk FROM r),
+l AS (SELECT bin_id, max_by(sensor_fill_level_pct, -rk) AS fill, sum(coalesce(inflow_pct, 0)) AS s6
+      FROM k WHERE rk <= 6 GROUP BY bin_id),
+c AS (SELECT b.depot_id, b.bin_id, b.latitude, b.longitude, """ + _r("least(greatest(l.fill, 0), 100)", 1) + """ AS cur, l.s6
+      FROM bins b JOIN l USING (bin_id)),
+p AS (SELECT *, least(100, cur + s6) AS pred FROM c),
+q AS (SELECT *, 100 * least(greatest((pred - 80) / 30, 0), 1) AS prob FROM p),
+f AS (SELECT *, (cur >= 80 OR pred >= 90 OR prob >= 62 OR cur >= 90 OR pred >= 100 OR prob >= 85 OR cur >= 100) AS prim,
+        bool_or(cur >= 80 OR pred >= 90 OR prob >= 62) OVER (PARTITION BY depot_id) AS any_prim,
+        bool_or(cur >= 60) OVER (PARTITION BY depot_id) AS any_60,
+        row_number() OVER (PARTITION BY depot_id ORDER BY cur DESC, bin_id) AS fr FROM q),
+g AS (SELECT *, CASE WHEN any_prim THEN 'none' WHEN any_60 THEN 'fullest_3' ELSE 'fullest_1' END AS fallback,
+        CASE WHEN any_prim THEN prim WHEN any_60 THEN cur >= 60 AND fr <= 3 ELSE fr = 1 END AS is_primary FROM f),
+targets AS (SELECT depot_id, bin_id, latitude, longitude, cur AS current_fill_pct,
+              CASE WHEN is_primary THEN 'primary' WHEN cur >= 50 THEN 'corridor' END AS target_type, fallback
+            FROM g WHERE is_primary OR cur >= 50)
+"""
+
+ROUTE_TARGETS_SQL = _LIVE + "SELECT depot_id, bin_id, current_fill_pct, target_type, fallback FROM targets"
+
+
+def _hav(a_lat: str, a_lon: str, b_lat: str, b_lon: str) -> str:
+    a = (f"pow(sin(radians({b_lat} - {a_lat}) / 2), 2) + cos(radians({a_lat})) * cos(radians({b_lat}))"
+         f" * pow(sin(radians({b_lon} - {a_lon}) / 2), 2)")
+    return f"(2 * 6371.0 * atan2(sqrt({a}), sqrt(1 - ({a}))))"
+
+
+NEAREST_NEIGHBOR_TOUR_SQL = "WITH RECURSIVE " + _LIVE.strip()[len("WITH "):] + """,
+starts AS (SELECT depot_id, min_by(depot_latitude, truck_id) AS slat, min_by(depot_longitude, truck_id) AS slon
+           FROM trucks GROUP BY depot_id),
+prim AS (SELECT t.* FROM targets t WHERE target_type = 'primary'),
+n AS (SELECT depot_id, count(*) AS n FROM prim GROUP BY depot_id),
+tour(depot_id, seq, bin_id, lat, lon, visited, leg_km) AS (
+  SELECT s.depot_id, 0, NULL::VARCHAR, s.slat, s.slon, []::VARCHAR[], 0.0::DOUBLE FROM starts s JOIN n USING (depot_id)
+  UNION ALL
+  SELECT t.depot_id, t.seq + 1, x.bin_id, x.latitude, x.longitude, list_append(t.visited, x.bin_id), x.d
+  FROM tour t JOIN n ON n.depot_id = t.depot_id,
+  LATERAL (SELECT p.bin_id, p.latitude, p.longitude, """ + _hav("t.lat", "t.lon", "p.latitude", "p.longitude") + """ AS d
+           FROM prim p WHERE p.depot_id = t.depot_id AND NOT list_contains(t.visited, p.bin_id)
+           ORDER BY d, p.bin_id LIMIT 1) x
+  WHERE t.seq < n.n)
+SELECT depot_id, seq AS sequence, bin_id, leg_km FROM tour WHERE seq > 0"""
