@@ -594,3 +594,97 @@ tour(depot_id, seq, bin_id, lat, lon, visited, leg_km) AS (
            ORDER BY d, p.bin_id LIMIT 1) x
   WHERE t.seq < n.n)
 SELECT depot_id, seq AS sequence, bin_id, leg_km FROM tour WHERE seq > 0"""
+
+
+def _bearing(a_lat: str, a_lon: str, b_lat: str, b_lon: str) -> str:
+    return (f"atan2(sin(radians({b_lon} - {a_lon})) * cos(radians({b_lat})), "
+            f"cos(radians({a_lat})) * sin(radians({b_lat})) - sin(radians({a_lat})) * cos(radians({b_lat}))"
+            f" * cos(radians({b_lon} - {a_lon})))")
+
+
+_CORRIDOR = NEAREST_NEIGHBOR_TOUR_SQL.replace(
+    "SELECT depot_id, seq AS sequence, bin_id, leg_km FROM tour WHERE seq > 0", "") + """,
+tp AS (SELECT depot_id, seq, bin_id, lat, lon, leg_km FROM tour WHERE seq > 0),
+legs AS (SELECT tp.depot_id, tp.seq AS leg, coalesce(lag(tp.lat) OVER w, s.slat) AS a_lat,
+           coalesce(lag(tp.lon) OVER w, s.slon) AS a_lon, tp.lat AS b_lat, tp.lon AS b_lon
+         FROM tp JOIN starts s USING (depot_id) WINDOW w AS (PARTITION BY tp.depot_id ORDER BY tp.seq)
+         UNION ALL
+         SELECT tp.depot_id, max(tp.seq) + 1, max_by(tp.lat, tp.seq), max_by(tp.lon, tp.seq), any_value(s.slat),
+           any_value(s.slon)
+         FROM tp JOIN starts s USING (depot_id) GROUP BY tp.depot_id),
+pairs AS (SELECT c.depot_id, c.bin_id, c.latitude AS c_lat, c.longitude AS c_lon, l.*
+          FROM targets c JOIN legs l USING (depot_id)
+          WHERE c.target_type = 'corridor'
+            AND c.latitude BETWEEN least(l.a_lat, l.b_lat) - 0.003 AND greatest(l.a_lat, l.b_lat) + 0.003
+            AND c.longitude BETWEEN least(l.a_lon, l.b_lon) - 0.003 AND greatest(l.a_lon, l.b_lon) + 0.003),
+dd AS (SELECT *, """ + _hav("a_lat", "a_lon", "c_lat", "c_lon") + """ AS d_ac,
+         """ + _hav("a_lat", "a_lon", "b_lat", "b_lon") + """ AS d_ab,
+         """ + _hav("c_lat", "c_lon", "b_lat", "b_lon") + """ AS d_cb,
+         """ + _bearing("a_lat", "a_lon", "c_lat", "c_lon") + " - " + _bearing("a_lat", "a_lon", "b_lat", "b_lon") + """ AS dth
+       FROM pairs),
+xt AS (SELECT *, abs(6371.0 * asin(least(greatest(sin(d_ac / 6371.0) * sin(dth), -1), 1))) AS xt0 FROM dd),
+mm AS (SELECT *,
+         CASE WHEN d_ac < 1e-6 THEN 0 WHEN d_ab < 1e-6 THEN d_ac ELSE xt0 END AS cross_km,
+         CASE WHEN d_ac < 1e-6 THEN 0 WHEN d_ab < 1e-6 THEN 0
+              ELSE 6371.0 * acos(least(greatest(cos(d_ac / 6371.0) / cos(xt0 / 6371.0), -1), 1)) END AS along_km,
+         greatest(0, d_ac + d_cb - d_ab) AS detour_km FROM xt),
+ok AS (SELECT * FROM mm WHERE along_km >= 0.15 * d_ab AND along_km <= 0.85 * d_ab AND cross_km <= 0.35
+         AND detour_km <= 0.35 QUALIFY row_number() OVER (PARTITION BY depot_id, bin_id ORDER BY leg) = 1),
+corridor AS (SELECT depot_id, bin_id, leg, row_number() OVER (PARTITION BY depot_id, leg ORDER BY along_km, bin_id)
+               AS order_in_leg, along_km, cross_km, detour_km, c_lat, c_lon FROM ok)
+"""
+
+CORRIDOR_JOIN_SQL = _CORRIDOR + """
+SELECT depot_id, bin_id, leg, order_in_leg, along_km, cross_km, detour_km FROM corridor"""
+
+_LIVE_STOPS = _CORRIDOR + """,
+st AS (SELECT depot_id, NULL::VARCHAR AS bin_id, 0 AS leg, 0 AS kind, 0 AS oil, slat AS lat, slon AS lon,
+         'depot_start' AS type FROM starts WHERE depot_id IN (SELECT depot_id FROM tp)
+       UNION ALL SELECT depot_id, bin_id, leg, 0, order_in_leg, c_lat, c_lon, 'on_the_way_collection' FROM corridor
+       UNION ALL SELECT depot_id, bin_id, seq, 1, 0, lat, lon, 'primary_collection' FROM tp
+       UNION ALL SELECT depot_id, NULL, 1000000000, 2, 0, slat, slon, 'depot_return' FROM starts
+                 WHERE depot_id IN (SELECT depot_id FROM tp)),
+sn AS (SELECT *, row_number() OVER (PARTITION BY depot_id ORDER BY leg, kind, oil) - 1 AS stop_number FROM st),
+sd AS (SELECT *, coalesce(""" + _hav("lag(lat) OVER w", "lag(lon) OVER w", "lat", "lon") + """, 0) AS dprev
+       FROM sn WINDOW w AS (PARTITION BY depot_id ORDER BY stop_number)),
+sc AS (SELECT *, sum(dprev) OVER w AS cum, sum(CASE WHEN bin_id IS NOT NULL THEN 1 ELSE 0 END) OVER w AS nbins
+       FROM sd WINDOW w AS (PARTITION BY depot_id ORDER BY stop_number ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+"""
+
+PLAN_LIVE_ROUTE_SQL = _LIVE_STOPS + """
+SELECT depot_id, stop_number::INTEGER AS stop_number, type, bin_id, """ + _r("dprev", 2) + """ AS distance_from_prev_km,
+  """ + _r("cum", 2) + """ AS cumulative_distance_km, """ + _r("cum / 30 * 60 + 5 * nbins", 1) + """ AS eta_minutes
+FROM sc"""
+
+ROUTE_SAVINGS_SQL = _LIVE_STOPS + """,
+j AS (SELECT sc.*, coalesce(b.bin_capacity_liters, 800) AS cap, t.current_fill_pct AS cur
+      FROM sc LEFT JOIN bins b ON b.bin_id = sc.bin_id
+              LEFT JOIN targets t ON t.depot_id = sc.depot_id AND t.bin_id = sc.bin_id),
+gs AS (SELECT depot_id, count(bin_id)::INTEGER AS total_collection_stops,
+        count(*) FILTER (WHERE type = 'primary_collection')::INTEGER AS primary_stops_count,
+        count(*) FILTER (WHERE type = 'on_the_way_collection')::INTEGER AS on_the_way_stops_count,
+        """ + _r("max(cum)", 2) + """ AS km, max(cum / 30 * 60 + 5 * nbins) AS eta,
+        sum(CASE WHEN bin_id IS NOT NULL THEN cap * cur / 100 END) AS litres FROM j GROUP BY depot_id),
+hs AS (SELECT *, km * 0.22 AS fuel, 42.5 * 0.22 * 1.15 AS base FROM gs)
+SELECT depot_id, total_collection_stops, primary_stops_count, on_the_way_stops_count, km AS total_route_distance_km,
+  """ + _r("eta", 1) + """ AS estimated_duration_minutes, """ + _r("coalesce(litres, 0)", 1) + """ AS total_waste_collected_liters,
+  """ + _r("greatest(0, 42.5 - km)", 2) + """ AS distance_saved_km, """ + _r("fuel", 2) + """ AS fuel_consumed_liters,
+  """ + _r("greatest(0, base - fuel)", 2) + """ AS fuel_saved_liters,
+  """ + _r("100 * greatest(0, base - fuel) / base", 1) + """ AS fuel_savings_pct,
+  """ + _r("100 * greatest(0, base - fuel)", 2) + """ AS estimated_cost_savings
+FROM hs"""
+
+BIN_ROUTE_OVERLAY_SQL = _LIVE_STOPS + """,
+tiers AS (SELECT depot_id, bin_id, cur,
+            CASE WHEN cur >= 100 OR pred >= 100 OR prob >= 85 THEN 'EMERGENCY'
+                 WHEN pred >= 90 OR prob >= 62 OR cur >= 90 THEN 'CRITICAL'
+                 WHEN pred >= 75 OR prob >= 40 OR cur >= 75 THEN 'HIGH'
+                 WHEN pred >= 50 OR cur >= 50 THEN 'MEDIUM' ELSE 'LOW' END AS risk_level FROM q)
+SELECT t.depot_id, t.bin_id, s.stop_number::INTEGER AS stop_number, t.risk_level,
+  CASE WHEN t.cur >= 100 OR t.risk_level = 'EMERGENCY' THEN 'emergency'
+       WHEN t.cur >= 90 OR t.risk_level = 'CRITICAL' THEN 'critical'
+       WHEN t.cur >= 75 OR t.risk_level = 'HIGH' THEN 'high'
+       WHEN t.cur >= 50 OR t.risk_level = 'MEDIUM' THEN 'medium' ELSE 'low' END AS display_level,
+  CASE WHEN s.stop_number IS NOT NULL THEN '#' || CAST(s.stop_number AS VARCHAR)
+       ELSE CAST(CAST(""" + _r("t.cur", 0) + """ AS BIGINT) AS VARCHAR) || '%' END AS label
+FROM tiers t LEFT JOIN (SELECT depot_id, bin_id, stop_number FROM sc WHERE bin_id IS NOT NULL) s USING (depot_id, bin_id)"""
