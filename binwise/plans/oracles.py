@@ -688,3 +688,46 @@ SELECT t.depot_id, t.bin_id, s.stop_number::INTEGER AS stop_number, t.risk_level
   CASE WHEN s.stop_number IS NOT NULL THEN '#' || CAST(s.stop_number AS VARCHAR)
        ELSE CAST(CAST(""" + _r("t.cur", 0) + """ AS BIGINT) AS VARCHAR) || '%' END AS label
 FROM tiers t LEFT JOIN (SELECT depot_id, bin_id, stop_number FROM sc WHERE bin_id IS NOT NULL) s USING (depot_id, bin_id)"""
+
+_CANDIDATES = _PLAN + """,
+m AS (SELECT *, (pred >= 100 OR prob >= 62 OR cur >= 95) AS is_mandatory,
+        0.45 * priority_score + 0.30 * prob + 0.15 * cur + 0.10 * pred AS sel FROM t),
+f AS (SELECT *, row_number() OVER (PARTITION BY depot_id ORDER BY sel DESC, bin_id) AS rank
+      FROM m WHERE is_mandatory OR cur >= 60 OR priority_score >= 30),
+cand AS (SELECT f.depot_id, f.bin_id, f.cur, f.pred, f.prob, f.priority_score, f.risk_level, b.collection_zone,
+           b.latitude, b.longitude, 0.55 * f.pred / 100 * coalesce(b.bin_capacity_liters, 800) AS kg,
+           0.40 * f.priority_score / 100 + 0.30 * f.prob / 100 + 0.15 * f.cur / 100 + 0.15 * least(f.pred, 110) / 110
+             AS urgency,
+           CASE f.risk_level WHEN 'EMERGENCY' THEN 0 WHEN 'HIGH' THEN 1 WHEN 'MEDIUM' THEN 2 WHEN 'LOW' THEN 3 ELSE 4 END
+             AS risk_rank
+         FROM f JOIN bins b ON b.bin_id = f.bin_id WHERE f.rank <= 8)
+"""
+
+FLEET_ASSIGNMENT_SQL = "WITH RECURSIVE " + _CANDIDATES.strip()[len("WITH "):] + """,
+ordered AS (SELECT *, row_number() OVER (PARTITION BY depot_id ORDER BY risk_rank, urgency DESC, bin_id) AS k FROM cand),
+tr AS (SELECT depot_id, list(truck_id ORDER BY truck_id) AS ids, list(truck_capacity_kg ORDER BY truck_id) AS caps,
+         list(home_zone ORDER BY truck_id) AS zones, list(depot_latitude ORDER BY truck_id) AS tlat,
+         list(depot_longitude ORDER BY truck_id) AS tlon FROM trucks GROUP BY depot_id),
+plans AS (SELECT d.depot_id, coalesce(tr.ids, []::VARCHAR[]) AS ids, coalesce(tr.caps, []::DOUBLE[]) AS caps,
+            coalesce(tr.zones, []::VARCHAR[]) AS zones, coalesce(tr.tlat, []::DOUBLE[]) AS tlat,
+            coalesce(tr.tlon, []::DOUBLE[]) AS tlon
+          FROM (SELECT DISTINCT depot_id FROM ordered) d LEFT JOIN tr USING (depot_id)),
+steps(depot_id, k, loads, used, bin_id, truck_id, kg, load_after) AS (
+  SELECT depot_id, 0, list_transform(caps, lambda x: 0.0::DOUBLE), list_transform(caps, lambda x: false),
+    NULL::VARCHAR, NULL::VARCHAR, NULL::DOUBLE, NULL::DOUBLE FROM plans
+  UNION ALL
+  SELECT s.depot_id, s.k + 1,
+    list_transform(range(1, len(p.ids) + 1), lambda i: CASE WHEN i = x.idx THEN s.loads[i] + o.kg ELSE s.loads[i] END),
+    list_transform(range(1, len(p.ids) + 1), lambda i: s.used[i] OR i = x.idx),
+    o.bin_id, p.ids[x.idx], o.kg, CASE WHEN x.idx IS NOT NULL THEN s.loads[x.idx] + o.kg END
+  FROM steps s JOIN ordered o ON o.depot_id = s.depot_id AND o.k = s.k + 1 JOIN plans p ON p.depot_id = s.depot_id,
+  LATERAL (SELECT list_transform(range(1, len(p.ids) + 1), lambda i:
+             CASE WHEN s.loads[i] + o.kg <= p.caps[i]
+                  THEN """ + _hav("p.tlat[i]", "p.tlon[i]", "o.latitude", "o.longitude") + """
+                       + CASE WHEN p.zones[i] = o.collection_zone THEN 0 ELSE 2 END
+                       + CASE WHEN s.used[i] THEN -5 ELSE 5 END + 5 * s.loads[i] / p.caps[i]
+                  ELSE 'Infinity'::DOUBLE END) AS costs) c,
+  LATERAL (SELECT CASE WHEN len(c.costs) > 0 AND list_min(c.costs) < 'Infinity'::DOUBLE
+                       THEN list_position(c.costs, list_min(c.costs)) END AS idx) x)
+SELECT depot_id, k::INTEGER AS assignment_order, bin_id, truck_id, kg AS estimated_waste_kg, load_after AS truck_load_kg
+FROM steps WHERE k > 0"""
