@@ -731,3 +731,110 @@ steps(depot_id, k, loads, used, bin_id, truck_id, kg, load_after) AS (
                        THEN list_position(c.costs, list_min(c.costs)) END AS idx) x)
 SELECT depot_id, k::INTEGER AS assignment_order, bin_id, truck_id, kg AS estimated_waste_kg, load_after AS truck_load_kg
 FROM steps WHERE k > 0"""
+
+_ASSIGNED = (FLEET_ASSIGNMENT_SQL.replace(
+    "SELECT depot_id, k::INTEGER AS assignment_order, bin_id, truck_id, kg AS estimated_waste_kg, load_after AS truck_load_kg\nFROM steps WHERE k > 0",
+    "") + """,
+asg AS (SELECT s.depot_id, s.truck_id, s.bin_id, o.latitude AS lat, o.longitude AS lon, o.risk_level, o.prob,
+          o.priority_score, o.urgency
+        FROM steps s JOIN ordered o ON o.depot_id = s.depot_id AND o.bin_id = s.bin_id
+        WHERE s.k > 0 AND s.truck_id IS NOT NULL),
+tn AS (SELECT a.depot_id, a.truck_id, count(*) AS n, any_value(t.depot_latitude) AS slat,
+         any_value(t.depot_longitude) AS slon FROM asg a JOIN trucks t USING (truck_id) GROUP BY a.depot_id, a.truck_id),
+route(depot_id, truck_id, seq, lat, lon, elapsed, visited, bin_id, decision, d) AS (
+  SELECT depot_id, truck_id, 0, slat, slon, 0.0::DOUBLE, []::VARCHAR[], NULL::VARCHAR, NULL::VARCHAR, NULL::DOUBLE FROM tn
+  UNION ALL
+  SELECT r.depot_id, r.truck_id, r.seq + 1, nx.lat, nx.lon, r.elapsed + nx.d / 30 + 5.0 / 60,
+    list_append(r.visited, nx.bin_id), nx.bin_id, nx.decision, nx.d
+  FROM route r JOIN tn ON tn.truck_id = r.truck_id,
+  LATERAL (
+    SELECT c.* FROM (
+      SELECT 1 AS pri, a.bin_id, a.lat, a.lon, """ + _hav("r.lat", "r.lon", "a.lat", "a.lon") + """ AS d,
+        'OPPORTUNISTIC_ON_WAY' AS decision,
+        """ + _hav("r.lat", "r.lon", "a.lat", "a.lon") + " + " + _hav("a.lat", "a.lon", "e.lat", "e.lon") + " - "
+    + _hav("r.lat", "r.lon", "e.lat", "e.lon") + """ AS o1, 0.0 AS o2, a.bin_id AS o3
+      FROM asg a, (SELECT x.* FROM asg x WHERE x.truck_id = r.truck_id AND x.risk_level = 'EMERGENCY'
+                   AND NOT list_contains(r.visited, x.bin_id)
+                   ORDER BY x.prob DESC, x.priority_score DESC, x.bin_id LIMIT 1) e
+      WHERE a.truck_id = r.truck_id AND NOT list_contains(r.visited, a.bin_id) AND a.bin_id <> e.bin_id
+        AND """ + _hav("r.lat", "r.lon", "a.lat", "a.lon") + " + " + _hav("a.lat", "a.lon", "e.lat", "e.lon") + " - "
+    + _hav("r.lat", "r.lon", "e.lat", "e.lon") + """ <= 0.8
+        AND r.elapsed + (""" + _hav("r.lat", "r.lon", "a.lat", "a.lon") + " + " + _hav("a.lat", "a.lon", "e.lat", "e.lon") + """) / 30 <= 1
+      UNION ALL
+      SELECT 2, x.bin_id, x.lat, x.lon, """ + _hav("r.lat", "r.lon", "x.lat", "x.lon") + """, 'EMERGENCY_PRIORITY',
+        -x.prob, -x.priority_score, x.bin_id
+      FROM asg x WHERE x.truck_id = r.truck_id AND x.risk_level = 'EMERGENCY' AND NOT list_contains(r.visited, x.bin_id)
+      UNION ALL
+      SELECT 3, a.bin_id, a.lat, a.lon, """ + _hav("r.lat", "r.lon", "a.lat", "a.lon") + """, 'COST_OPTIMIZED',
+        """ + _hav("r.lat", "r.lon", "a.lat", "a.lon") + """ - 4 * a.urgency, 0.0, a.bin_id
+      FROM asg a WHERE a.truck_id = r.truck_id AND NOT list_contains(r.visited, a.bin_id)
+        AND NOT EXISTS (SELECT 1 FROM asg y WHERE y.truck_id = r.truck_id AND y.risk_level = 'EMERGENCY'
+                        AND NOT list_contains(r.visited, y.bin_id))
+    ) c ORDER BY c.pri, c.o1, c.o2, c.o3 LIMIT 1) nx
+  WHERE r.seq < tn.n)
+""")
+
+EMERGENCY_ROUTE_SQL = _ASSIGNED + """
+SELECT depot_id, truck_id, seq::INTEGER AS stop_sequence, bin_id, decision AS route_decision,
+  d AS travel_distance_to_stop_km FROM route WHERE seq > 0"""
+
+_TOTALS = _ASSIGNED + """,
+rs AS (SELECT r.depot_id, r.truck_id, r.seq AS stop_sequence, r.bin_id, r.decision AS route_decision,
+         r.d AS travel_distance_to_stop_km, r.lat, r.lon FROM route r WHERE r.seq > 0),
+per AS (SELECT rs.truck_id, sum(rs.travel_distance_to_stop_km) AS legs, max_by(rs.lat, rs.stop_sequence) AS llat,
+          max_by(rs.lon, rs.stop_sequence) AS llon, count(*) AS stops FROM rs GROUP BY rs.truck_id),
+kg AS (SELECT truck_id, sum(kg) AS load FROM steps WHERE k > 0 AND truck_id IS NOT NULL GROUP BY truck_id),
+tot AS (SELECT p.truck_id, p.stops, p.legs + """ + _hav("p.llat", "p.llon", "t.depot_latitude", "t.depot_longitude") + """
+          AS dist, t.fuel_efficiency_km_per_liter AS eff, t.truck_capacity_kg AS cap, kg.load
+        FROM per p JOIN trucks t USING (truck_id) JOIN kg USING (truck_id))
+"""
+
+ROUTE_TOTALS_SQL = _TOTALS + """
+SELECT rs.depot_id, rs.truck_id, rs.stop_sequence::INTEGER AS stop_sequence, rs.bin_id, tot.dist AS route_distance_km,
+  tot.dist / tot.eff AS route_fuel_liters, tot.dist / 30 + tot.stops * 5.0 / 60 AS route_time_hours,
+  tot.cap AS truck_capacity_kg, tot.load AS truck_load_kg
+FROM rs JOIN tot USING (truck_id)"""
+
+ROUTE_COST_SQL = _TOTALS + """,
+rc AS (SELECT d.depot_id, tot.truck_id, tot.stops::INTEGER AS stops, tot.load AS waste_kg, tot.dist AS distance_km,
+         tot.dist / tot.eff AS fuel_liters FROM tot JOIN (SELECT DISTINCT depot_id, truck_id FROM rs) d USING (truck_id))
+SELECT depot_id, truck_id, stops, waste_kg, distance_km, fuel_liters, 100 * fuel_liters AS fuel_cost,
+  15 * distance_km AS distance_cost, 500.0::DOUBLE AS dispatch_cost, 100 * fuel_liters + 15 * distance_km + 500 AS total_cost
+FROM rc"""
+
+ROUTE_COMPARISON_SQL = "WITH b AS (" + BASELINE_ROUTES_SQL.strip() + "),\ns AS (" + ROUTE_COST_SQL.strip() + """),
+bs AS (SELECT depot_id, count(*)::DOUBLE AS trucks, sum(distance_km) AS km, sum(fuel_liters) AS fuel,
+         sum(total_cost) AS cost FROM b GROUP BY depot_id),
+ss AS (SELECT depot_id, count(*)::DOUBLE AS trucks, sum(distance_km) AS km, sum(fuel_liters) AS fuel,
+         sum(total_cost) AS cost FROM s GROUP BY depot_id),
+j AS (SELECT coalesce(bs.depot_id, ss.depot_id) AS depot_id,
+        coalesce(bs.trucks, 0) AS bt, coalesce(ss.trucks, 0) AS st, coalesce(bs.km, 0) AS bk, coalesce(ss.km, 0) AS sk,
+        coalesce(bs.fuel, 0) AS bf, coalesce(ss.fuel, 0) AS sf, coalesce(bs.cost, 0) AS bc, coalesce(ss.cost, 0) AS sc
+      FROM bs FULL OUTER JOIN ss USING (depot_id)),
+m AS (SELECT depot_id, 'trucks_dispatched' AS metric, bt AS baseline, st AS smart FROM j
+      UNION ALL SELECT depot_id, 'distance_km', bk, sk FROM j
+      UNION ALL SELECT depot_id, 'fuel_liters', bf, sf FROM j
+      UNION ALL SELECT depot_id, 'operating_cost', bc, sc FROM j)
+SELECT depot_id, metric, baseline, smart, baseline - smart AS saved,
+  CASE WHEN baseline = 0 THEN 0 ELSE 100 * (baseline - smart) / baseline END AS savings_percent
+FROM m"""
+
+OPTIMIZATION_SUMMARY_SQL = "WITH cmp AS (" + ROUTE_COMPARISON_SQL.strip() + "),\npl AS (" + _PLAN.strip() + """
+  SELECT depot_id, count(*)::DOUBLE AS n FROM t GROUP BY depot_id),
+dl AS (SELECT depot_id, count(*)::DOUBLE AS n FROM (""" + DEPOT_DISPATCH_LIST_SQL.strip() + """) GROUP BY depot_id),
+v AS (SELECT pl.depot_id, pl.n AS bins_evaluated, coalesce(dl.n, 0) AS collection_candidates,
+        coalesce(max(CASE WHEN metric = 'trucks_dispatched' THEN baseline END), 0) AS baseline_trucks,
+        coalesce(max(CASE WHEN metric = 'trucks_dispatched' THEN smart END), 0) AS smart_trucks,
+        coalesce(max(CASE WHEN metric = 'distance_km' THEN savings_percent END), 0) AS distance_savings_percent,
+        coalesce(max(CASE WHEN metric = 'fuel_liters' THEN savings_percent END), 0) AS fuel_savings_percent,
+        coalesce(max(CASE WHEN metric = 'operating_cost' THEN savings_percent END), 0) AS cost_savings_percent
+      FROM pl LEFT JOIN dl USING (depot_id) LEFT JOIN cmp USING (depot_id) GROUP BY pl.depot_id, pl.n, dl.n)
+SELECT depot_id, metric, value FROM v UNPIVOT (value FOR metric IN (bins_evaluated, collection_candidates,
+  baseline_trucks, smart_trucks, distance_savings_percent, fuel_savings_percent, cost_savings_percent))"""
+
+PLAN_FLEET_ROUTES_SQL = _TOTALS + """
+SELECT TIMESTAMPTZ '2025-03-28 00:00:00+00' AS as_of, rs.depot_id, rs.truck_id, rs.stop_sequence::INTEGER AS stop_sequence,
+  rs.bin_id, rs.route_decision, rs.travel_distance_to_stop_km, tot.dist AS route_distance_km,
+  tot.dist / tot.eff AS route_fuel_liters, tot.dist / 30 + tot.stops * 5.0 / 60 AS route_time_hours,
+  tot.load AS truck_load_kg
+FROM rs JOIN tot USING (truck_id)"""
