@@ -838,3 +838,94 @@ SELECT TIMESTAMPTZ '2025-03-28 00:00:00+00' AS as_of, rs.depot_id, rs.truck_id,
   tot.dist / tot.eff AS route_fuel_liters, tot.dist / 30 + tot.stops * 5.0 / 60 AS route_time_hours,
   tot.load AS truck_load_kg
 FROM rs JOIN tot USING (truck_id)"""
+
+RATE_FEATURES_SQL = "WITH " + _READINGS + """,
+w AS (SELECT reading_id, cur, row_number() OVER b AS pos, first_value(cur) OVER b AS first_cur,
+        lag(cur, 1) OVER b AS l1, lag(cur, 6) OVER b AS l6, lag(cur, 24) OVER b AS l24
+      FROM s WINDOW b AS (PARTITION BY bin_id ORDER BY timestamp, reading_id)),
+v AS (SELECT reading_id, cur,
+        CASE WHEN pos > 1 THEN l1 WHEN pos > 1 THEN first_cur ELSE greatest(0, cur - 2) END AS g1,
+        CASE WHEN pos > 6 THEN l6 WHEN pos > 1 THEN first_cur ELSE greatest(0, cur - 12) END AS g6,
+        CASE WHEN pos > 24 THEN l24 WHEN pos > 1 THEN first_cur ELSE greatest(0, cur - 40) END AS g24 FROM w)
+SELECT reading_id, """ + _r("cur - g1", 2) + """ AS fill_change_1h_pct, """ + _r("cur - g6", 2) + """ AS fill_change_6h_pct,
+  """ + _r("(cur - g1) / 1", 3) + """ AS fill_rate_1h_pct_per_hour, """ + _r("(cur - g6) / 6", 3) + """ AS fill_rate_6h_pct_per_hour,
+  """ + _r("greatest(0, (cur - g24) / 24)", 3) + """ AS fill_rate_24h_est_pct_per_hour,
+  """ + _r("greatest(0, 100 - cur)", 2) + """ AS capacity_remaining_pct,
+  """ + _r("CASE WHEN (cur - g6) / 6 > 0.01 THEN least(greatest(greatest(0, 100 - cur) / ((cur - g6) / 6), 0), 999) ELSE 999 END", 2) + """
+    AS estimated_hours_to_full
+FROM v"""
+
+RECOMMENDED_ACTION_SQL = _STANDIN + """,
+h AS (SELECT *, CASE WHEN cur >= 100 THEN 0 WHEN pred > cur THEN least((100 - cur) / ((pred - cur) / 6), 999)
+                     ELSE 999 END AS hours FROM t)
+SELECT reading_id, risk_level,
+  CASE risk_level WHEN 'EMERGENCY' THEN 'COLLECT NOW'
+    WHEN 'CRITICAL' THEN CASE WHEN hours <= 6 THEN 'COLLECT WITHIN 2 HOURS' ELSE 'PRIORITY COLLECTION' END
+    WHEN 'HIGH' THEN 'SCHEDULE NEXT ROUTE' WHEN 'MEDIUM' THEN 'MONITOR' ELSE 'ROUTINE COLLECTION' END AS batch_action,
+  CASE risk_level WHEN 'EMERGENCY' THEN 'IMMEDIATE DISPATCH' WHEN 'CRITICAL' THEN 'SCHEDULE URGENT PICKUP'
+    WHEN 'HIGH' THEN 'ROUTE OPTIMIZATION CANDIDATE' WHEN 'MEDIUM' THEN 'ON-THE-WAY CANDIDATE' ELSE 'MONITOR' END
+    AS live_action
+FROM h"""
+
+CLASS_REPORT_SQL = _LABELLED + """,
+c AS (SELECT count(*) FILTER (WHERE label = 1 AND p::DECIMAL(20,12) >= 0.62) AS tp,
+             count(*) FILTER (WHERE label = 0 AND p::DECIMAL(20,12) >= 0.62) AS fp,
+             count(*) FILTER (WHERE label = 0 AND p::DECIMAL(20,12) < 0.62) AS tn,
+             count(*) FILTER (WHERE label = 1 AND p::DECIMAL(20,12) < 0.62) AS fn FROM y WHERE split = 'test'),
+k AS (SELECT '0' AS class, tn AS t, fn AS f_p, fp AS f_n FROM c UNION ALL SELECT '1', tp, fp, fn FROM c),
+m AS (SELECT class, CASE WHEN t + f_p = 0 THEN 0 ELSE t / (t + f_p) END AS precision,
+        CASE WHEN t + f_n = 0 THEN 0 ELSE t / (t + f_n) END AS recall, t + f_n AS support FROM k),
+f AS (SELECT *, CASE WHEN precision + recall = 0 THEN 0 ELSE 2 * precision * recall / (precision + recall) END AS f1 FROM m)
+SELECT class, precision, recall, f1, support FROM f
+UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support) FROM f
+UNION ALL SELECT 'weighted avg', coalesce(sum(precision * support) / nullif(sum(support), 0), 0),
+  coalesce(sum(recall * support) / nullif(sum(support), 0), 0), coalesce(sum(f1 * support) / nullif(sum(support), 0), 0),
+  sum(support) FROM f"""
+
+INGEST_TELEMETRY_SQL = """
+SELECT DISTINCT t.reading_id, t.bin_id, t.timestamp, t.sensor_fill_level_pct, coalesce(t.temperature_c, 28.5) AS temperature_c,
+  coalesce(t.humidity_pct, 75) AS humidity_pct, coalesce(t.rainfall_mm, 0) AS rainfall_mm,
+  coalesce(t.is_holiday, 0) AS is_holiday, coalesce(t.local_event, 0) AS local_event,
+  coalesce(t.sensor_anomaly, 0) AS sensor_anomaly, t.inflow_pct, t.received_at,
+  CAST(t.timestamp AT TIME ZONE 'UTC' AS DATE) AS reading_date
+FROM telemetry t WHERE t.bin_id IN (SELECT bin_id FROM bins)"""
+
+INGEST_COLLECTIONS_SQL = """
+SELECT DISTINCT c.id, c.bin_id, p.id AS driver_id, c.collected_at, c.fill_level_before_pct, c.fill_level_after_pct,
+  coalesce(c.collected_weight_kg, 0) AS collected_weight_kg, c.route_stop_number, c.notes, c.created_at,
+  CAST(c.collected_at AT TIME ZONE 'UTC' AS DATE) AS collected_date
+FROM collections c LEFT JOIN profiles p ON p.id = c.driver_id WHERE c.bin_id IN (SELECT bin_id FROM bins)"""
+
+INGEST_DRIVER_EVENTS_SQL = """
+SELECT DISTINCT event_id, event_time, truck_id, bin_id, lower(trim(action)) AS action FROM driver_events
+WHERE lower(trim(action)) IN ('assign', 'start', 'complete')"""
+
+ONE_HOT_ENCODING_SQL = """
+WITH span AS (SELECT min(epoch_us(timestamp)) AS t0, max(epoch_us(timestamp)) AS t1 FROM telemetry),
+r AS (SELECT DISTINCT t.reading_id, t.timestamp, b.locality, b.collection_zone, b.area_type, b.bin_type, b.service_window
+      FROM telemetry t LEFT JOIN bins b USING (bin_id)),
+l AS (SELECT reading_id, timestamp, feature, value FROM r
+      UNPIVOT INCLUDE NULLS (value FOR feature IN (locality, collection_zone, area_type, bin_type, service_window))),
+v AS (SELECT DISTINCT feature, value FROM l, span
+      WHERE value IS NOT NULL AND epoch_us(timestamp) < t0 + CAST(trunc((t1 - t0) * 0.70) AS BIGINT)),
+vi AS (SELECT feature, value, (row_number() OVER (PARTITION BY feature ORDER BY value COLLATE "C") - 1)::INTEGER AS idx,
+         (count(*) OVER (PARTITION BY feature))::INTEGER AS size FROM v),
+sz AS (SELECT DISTINCT feature, size FROM vi)
+SELECT l.reading_id, l.feature, vi.idx AS category_index, coalesce(sz.size, 0) AS vocabulary_size
+FROM l LEFT JOIN vi ON vi.feature = l.feature AND vi.value = l.value LEFT JOIN sz ON sz.feature = l.feature"""
+
+STREAM_INGEST_TELEMETRY_SQL = INGEST_TELEMETRY_SQL
+STREAM_LIFECYCLE_SQL = COLLECTION_LIFECYCLE_SQL
+
+STREAM_BIN_STATE_SQL = """
+WITH r AS (SELECT bin_id, max_by({'t': timestamp, 'k': 0, 'r': reading_id, 'f': sensor_fill_level_pct},
+                                 (timestamp, reading_id)) AS x FROM telemetry GROUP BY bin_id),
+p AS (SELECT bin_id, max_by({'t': collected_at, 'k': 1, 'f': fill_level_after_pct}, (collected_at, id)) AS x,
+        max(collected_at) AS last_pick FROM collections WHERE collected_at IS NOT NULL GROUP BY bin_id)
+SELECT b.bin_id,
+  CASE WHEN r.x IS NULL AND p.x IS NULL THEN b.current_fill_level_pct
+       WHEN p.x IS NOT NULL AND (r.x IS NULL OR p.x.t >= r.x.t) THEN least(greatest(p.x.f, 0), 100)
+       ELSE least(greatest(r.x.f, 0), 100) END AS current_fill_level_pct,
+  CASE WHEN b.last_collected_at IS NULL THEN p.last_pick WHEN p.last_pick IS NULL THEN b.last_collected_at
+       ELSE greatest(b.last_collected_at, p.last_pick) END AS last_collected_at
+FROM bins b LEFT JOIN r USING (bin_id) LEFT JOIN p USING (bin_id)"""
