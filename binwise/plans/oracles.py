@@ -929,3 +929,40 @@ SELECT b.bin_id,
   CASE WHEN b.last_collected_at IS NULL THEN p.last_pick WHEN p.last_pick IS NULL THEN b.last_collected_at
        ELSE greatest(b.last_collected_at, p.last_pick) END AS last_collected_at
 FROM bins b LEFT JOIN r USING (bin_id) LEFT JOIN p USING (bin_id)"""
+
+_JUDGED = """
+ev_all AS (SELECT DISTINCT event_id, event_time, truck_id, bin_id, lower(trim(action)) AS action FROM driver_events),
+ev_use AS (SELECT * FROM ev_all WHERE action IN ('assign', 'start', 'complete')),
+ev_cur AS (SELECT *, last_value(CASE WHEN action = 'assign' THEN truck_id END IGNORE NULLS)
+               OVER (PARTITION BY bin_id ORDER BY event_time, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+               AS cur_truck FROM ev_use),
+ev_ok AS (SELECT *, action = 'assign' OR coalesce(truck_id = cur_truck, false) AS ok FROM ev_cur)
+"""
+
+RECORD_PICKUPS_SQL = "WITH " + _JUDGED + """,
+c AS (SELECT event_id, bin_id, truck_id, event_time FROM ev_ok WHERE ok AND action = 'complete'),
+f AS (SELECT c.event_id, max_by(t.sensor_fill_level_pct, (t.timestamp, t.reading_id)) AS fill
+      FROM c JOIN telemetry t ON t.bin_id = c.bin_id AND t.timestamp <= c.event_time GROUP BY c.event_id)
+SELECT c.event_id, c.bin_id, c.truck_id, c.event_time AS collected_at,
+  coalesce(least(greatest(f.fill, 0), 100), 0) AS fill_level_before_pct,
+  """ + _r("coalesce(b.bin_capacity_liters, 800) * coalesce(least(greatest(f.fill, 0), 100), 0) / 100 * 0.55", 1) + """
+    AS collected_weight_kg
+FROM c LEFT JOIN f USING (event_id) LEFT JOIN bins b ON b.bin_id = c.bin_id"""
+
+OPERATIONAL_BIN_STATE_SQL = INITIAL_STATE_SQL.split("\nSELECT bin_id, ts AS timestamp,")[0] + """,
+""" + _JUDGED.replace("FROM driver_events)", "FROM driver_events WHERE event_time <= TIMESTAMPTZ '2025-03-28 00:00:00+00')") + """,
+fo AS (SELECT bin_id,
+  max_by(truck_id, (event_time, event_id)) FILTER (WHERE action = 'assign') AS assigned_truck,
+  coalesce(CASE max_by(action, (event_time, event_id)) FILTER (WHERE ok)
+             WHEN 'assign' THEN 'ASSIGNED' WHEN 'start' THEN 'IN PROGRESS' WHEN 'complete' THEN 'COLLECTED' END,
+           'PENDING') AS collection_status,
+  max(event_time) FILTER (WHERE ok AND action = 'start') AS started,
+  max(event_time) FILTER (WHERE ok AND action = 'complete') AS completed,
+  (count(*) FILTER (WHERE ok AND action = 'complete'))::INTEGER AS n
+  FROM ev_ok GROUP BY bin_id)
+SELECT t.bin_id, t.ts AS timestamp, t.fill AS sensor_fill_level_pct, t.pred AS predicted_fill_6h_pct, t.risk_level,
+  CASE WHEN fo.completed > t.ts THEN 0.0 ELSE t.fill END AS operational_fill_level_pct,
+  coalesce(fo.collection_status, 'PENDING') AS collection_status, fo.assigned_truck,
+  fo.started AS collection_started_at, fo.completed AS collection_completed_at, fo.completed AS last_reset_at,
+  coalesce(fo.n, 0) AS collection_count
+FROM t LEFT JOIN fo USING (bin_id)"""
