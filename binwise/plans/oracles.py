@@ -966,3 +966,32 @@ SELECT t.bin_id, t.ts AS timestamp, t.fill AS sensor_fill_level_pct, t.pred AS p
   fo.started AS collection_started_at, fo.completed AS collection_completed_at, fo.completed AS last_reset_at,
   coalesce(fo.n, 0) AS collection_count
 FROM t LEFT JOIN fo USING (bin_id)"""
+
+ROUTE_GEOMETRY_SQL = _TOTALS + """
+SELECT depot_id, truck_id,
+  list({'stop_sequence': stop_sequence::INTEGER, 'latitude': lat, 'longitude': lon} ORDER BY stop_sequence) AS path,
+  avg(lat) AS centre_latitude, avg(lon) AS centre_longitude
+FROM rs GROUP BY depot_id, truck_id"""
+
+ASSIGNMENT_TABLE_SQL = _ASSIGNED + """
+SELECT o.depot_id, o.bin_id, o.collection_zone, b.sensor_fill_level_pct, least(o.pred, 100) AS displayed_predicted_fill_6h_pct,
+  o.pred AS raw_predicted_fill_6h_pct, greatest(o.pred - 100, 0) AS predicted_overflow_pct,
+  o.prob AS overflow_probability, o.priority_score, o.risk_level, o.urgency AS urgency_score, o.kg AS estimated_waste_kg,
+  s.truck_id
+FROM ordered o JOIN steps s ON s.depot_id = o.depot_id AND s.bin_id = o.bin_id
+JOIN (SELECT bin_id, max_by(sensor_fill_level_pct, (timestamp, reading_id)) AS sensor_fill_level_pct FROM telemetry
+      WHERE timestamp <= TIMESTAMPTZ '2025-03-28 00:00:00+00' GROUP BY bin_id) b ON b.bin_id = o.bin_id"""
+
+VALUE_COUNTS_SQL = _STANDIN + """,
+h AS (SELECT t.*, b.area_type,
+        CASE WHEN cur >= 100 THEN 0 WHEN pred > cur THEN least((100 - cur) / ((pred - cur) / 6), 999) ELSE 999 END AS hours
+      FROM t LEFT JOIN bins b USING (bin_id)),
+d AS (SELECT 'recommended_action' AS dimension,
+        CASE risk_level WHEN 'EMERGENCY' THEN 'COLLECT NOW'
+          WHEN 'CRITICAL' THEN CASE WHEN hours <= 6 THEN 'COLLECT WITHIN 2 HOURS' ELSE 'PRIORITY COLLECTION' END
+          WHEN 'HIGH' THEN 'SCHEDULE NEXT ROUTE' WHEN 'MEDIUM' THEN 'MONITOR' ELSE 'ROUTINE COLLECTION' END AS value FROM h
+      UNION ALL SELECT 'overflow_class',
+        CASE WHEN least(greatest((pred - 80) / 30, 0), 1)::DECIMAL(20,12) >= 0.62 THEN '1' ELSE '0' END FROM h
+      UNION ALL SELECT 'area_type', area_type FROM h)
+SELECT dimension, value, count(*) AS readings, count(*) / sum(count(*)) OVER (PARTITION BY dimension) AS share
+FROM d GROUP BY dimension, value"""

@@ -23,6 +23,12 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is pd.NA:
         return None
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v.asDict().values())
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
@@ -54,6 +60,8 @@ def rows_of_duck(con, sql, columns):
 def _close(a, b, tol):
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
     if isinstance(a, float) or isinstance(b, float):
         return abs(float(a) - float(b)) <= tol * max(1.0, abs(float(b)))
     return a == b
