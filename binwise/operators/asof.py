@@ -7,43 +7,30 @@ from pyspark.sql import functions as F
 
 from binwise.operators.sequence import DEFAULT_HOT_ROWS, over_bins
 
-#: (time, id) packed into one exact decimal so a running max picks the latest row.
-_SHIFT = 10 ** 18
-_KEY = "decimal(38,0)"
-
-
-def pack_key(ts: str, tie: str):
-    """Exact sortable key of (timestamp, id); ids must be below 1e18."""
-    return (F.unix_micros(F.col(ts)).cast(_KEY) * F.lit(_SHIFT).cast(_KEY) + F.col(tie).cast(_KEY)).cast(_KEY)
-
-
-def tie_of(key):
-    return (key % F.lit(_SHIFT).cast(_KEY)).cast("long")
-
-
 def latest_before(probes: DataFrame, values: DataFrame, key: str, time: str, tie: str,
                   probe_kind_first: bool = False, hot_rows: int | None = DEFAULT_HOT_ROWS) -> DataFrame:
     """For every probe row, the ``tie`` id of the latest value row at or before it.
 
     ``probes`` and ``values`` both carry ``key``, ``time`` and ``tie``; probes are
     ordered after values of the same instant unless ``probe_kind_first``.  The
-    rows are merged into one timeline per key and a running max of the packed
-    (time, id) key of value rows gives the answer (column ``latest_tie``, null
-    when none); the caller joins it back on the unique id.
+    rows are merged into one timeline per key ordered by (time, kind, id), so the
+    latest value row before a probe is the last value row seen: its id is the
+    answer (column ``latest_tie``, null when none) and the caller joins it back.
     """
     pk, vk = (0, 1) if probe_kind_first else (1, 0)
-    p = probes.select(key, time, tie, F.lit(pk).alias("_kind"), F.lit(None).cast(_KEY).alias("_vkey"),
+    p = probes.select(key, time, tie, F.lit(pk).alias("_kind"), F.lit(None).cast("long").alias("_vtie"),
                       F.lit(True).alias("_probe"))
-    v = values.select(key, time, tie, F.lit(vk).alias("_kind"), pack_key(time, tie).alias("_vkey"),
+    v = values.select(key, time, tie, F.lit(vk).alias("_kind"), F.col(tie).cast("long").alias("_vtie"),
                       F.lit(False).alias("_probe"))
     timeline = p.unionByName(v)
 
     def stages(ctx):
-        return [{"_last": ctx.expanding_max("_vkey")}]
+        # In (time, kind, id) order the latest value row is simply the last one seen.
+        return [{"latest_tie": ctx.expanding_last("_vtie")}]
 
-    out = over_bins(timeline, stages, key=key, order=(time, "_kind", tie), dedup=None, carry=("_vkey",),
+    out = over_bins(timeline, stages, key=key, order=(time, "_kind", tie), dedup=None, carry=("_vtie",),
                     hot_rows=hot_rows).filter(F.col("_probe"))
-    return out.select(key, time, tie, tie_of(F.col("_last")).alias("latest_tie"))
+    return out.select(key, time, tie, "latest_tie")
 
 
 def latest_before_ordered(events: DataFrame, is_value, key: str, time: str, tie: str,
@@ -53,10 +40,10 @@ def latest_before_ordered(events: DataFrame, is_value, key: str, time: str, tie:
     Adds ``latest_tie``: the id of the last row (in order, up to and including
     this one) for which ``is_value`` holds.
     """
-    e = events.withColumn("_vkey", F.when(is_value, pack_key(time, tie)))
+    e = events.withColumn("_vtie", F.when(is_value, F.col(tie).cast("long")))
 
     def stages(ctx):
-        return [{"_last": ctx.expanding_max("_vkey")}]
+        return [{"latest_tie": ctx.expanding_last("_vtie")}]
 
-    out = over_bins(e, stages, key=key, order=(time, tie), dedup=None, carry=("_vkey",), hot_rows=hot_rows)
-    return out.withColumn("latest_tie", tie_of(F.col("_last"))).drop("_vkey", "_last")
+    out = over_bins(e, stages, key=key, order=(time, tie), dedup=None, carry=("_vtie",), hot_rows=hot_rows)
+    return out.drop("_vtie")

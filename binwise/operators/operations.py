@@ -125,7 +125,7 @@ def pickup_rows(completes: DataFrame, telemetry: DataFrame, bins: DataFrame) ->
     values = telemetry.select("bin_id", F.col("timestamp").alias("t"), F.col("reading_id").alias("tie"))
     hit = latest_before(probes, values, "bin_id", "t", "tie").select(
         F.col("tie").alias("event_id"), F.col("latest_tie").alias("reading_id"))
-    fills = telemetry.dropDuplicates(["reading_id"]).select("reading_id", "sensor_fill_level_pct")
+    fills = telemetry.select("reading_id", "sensor_fill_level_pct").dropDuplicates(["reading_id"])
     c = completes.join(hit, "event_id", "left").join(fills, "reading_id", "left")
     c = c.join(bins.select("bin_id", "bin_capacity_liters"), "bin_id", "left")
     before = F.coalesce(clip("sensor_fill_level_pct", 0.0, 100.0), F.lit(0.0))

@@ -88,6 +88,11 @@ class SeqContext:
     def expanding_mean(self, c: str) -> Column:
         return F.try_divide(self.expanding_sum(c), self.expanding_count(c))
 
+    def expanding_last(self, c: str) -> Column:
+        """Last non-null value of ``c`` up to and including this reading."""
+        frame = self.w.rowsBetween(_UNB, 0)
+        return F.coalesce(F.last(self._own(c), ignorenulls=True).over(frame), F.col(f"_seq_prelast_{c}"))
+
 
 Stages = Callable[[SeqContext], Sequence[dict]]
 
@@ -118,6 +123,7 @@ def _plain(df, key, order, dedup, carry, stages) -> DataFrame:
         helpers[f"_seq_presum_{c}"] = F.lit(0).cast(dtype)
         helpers[f"_seq_precnt_{c}"] = F.lit(0).cast("long")
         helpers[f"_seq_premax_{c}"] = F.lit(None).cast(dtype)
+        helpers[f"_seq_prelast_{c}"] = F.lit(None).cast(dtype)
     d = d.withColumns(helpers)
     return _apply(d, SeqContext(w, carry), stages)
 
@@ -145,7 +151,8 @@ def _blocked(df, hot, key, order, dedup, carry, stages, hot_rows, lookback, look
     aggs = [F.count(F.lit(1)).alias("_b_rows")]
     for c in carry:
         aggs += [F.sum(c).alias(f"_b_sum_{c}"), F.count(c).alias(f"_b_cnt_{c}"),
-                 F.max(c).alias(f"_b_max_{c}"), F.min_by(c, "_seq_pos").alias(f"_b_first_{c}")]
+                 F.max(c).alias(f"_b_max_{c}"), F.min_by(c, "_seq_pos").alias(f"_b_first_{c}"),
+                 F.max_by(c, F.when(F.col(c).isNotNull(), F.col("_seq_pos"))).alias(f"_b_last_{c}")]
     blocks = d.groupBy(key, "_seq_block").agg(*aggs)
     wb = Window.partitionBy(key).orderBy("_seq_block")
     before, whole = wb.rowsBetween(_UNB, -1), wb.rowsBetween(_UNB, _UNF)
@@ -154,6 +161,7 @@ def _blocked(df, hot, key, order, dedup, carry, stages, hot_rows, lookback, look
         cols += [F.coalesce(F.sum(f"_b_sum_{c}").over(before), F.lit(0)).alias(f"_seq_presum_{c}"),
                  F.coalesce(F.sum(f"_b_cnt_{c}").over(before), F.lit(0)).alias(f"_seq_precnt_{c}"),
                  F.max(f"_b_max_{c}").over(before).alias(f"_seq_premax_{c}"),
+                 F.last(f"_b_last_{c}", ignorenulls=True).over(before).alias(f"_seq_prelast_{c}"),
                  F.first(f"_b_first_{c}").over(whole).alias(f"_seq_first_{c}")]
     prefix = blocks.select(*cols)
     d = d.join(F.broadcast(prefix), [key, "_seq_block"])

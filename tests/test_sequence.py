@@ -110,3 +110,22 @@ def test_pickup_timeline_counts_and_last_pickup(spark):
     assert out[2]["hours_since_collection"] == 5.0 and out[2]["collection_count_7d"] == 2
     assert out[3]["hours_since_collection"] == 185.0 and out[3]["collection_count_7d"] == 0
     assert out[4]["hours_since_collection"] == 12.0 and out[4]["collection_count_7d"] == 0
+
+
+@pytest.mark.parametrize("hot_rows", [2, 5])
+def test_as_of_lookup_blocked_path_equals_plain(spark, telemetry, hot_rows):
+    from pyspark.sql import functions as F
+
+    from binwise.operators.asof import latest_before
+
+    values = telemetry.select("bin_id", F.col("timestamp").alias("t"), F.col("reading_id").alias("tie"))
+    probes = telemetry.select("bin_id", (F.col("timestamp") + F.expr("INTERVAL 90 SECONDS")).alias("t"),
+                              (F.col("reading_id") + 1000).alias("tie"))
+    plain = sorted(latest_before(probes, values, "bin_id", "t", "tie", hot_rows=None).collect())
+    blocked = sorted(latest_before(probes, values, "bin_id", "t", "tie", hot_rows=hot_rows).collect())
+    assert plain == blocked
+    # Brute force: the latest (timestamp, reading_id) at or before each probe time.
+    rows = telemetry.collect()
+    for p in plain[:40]:
+        cands = [(r["timestamp"], r["reading_id"]) for r in rows if r["bin_id"] == p["bin_id"] and r["timestamp"] <= p["t"]]
+        assert p["latest_tie"] == (max(cands)[1] if cands else None)
