@@ -26,6 +26,8 @@ LOG_SCHEMA = T.StructType([*DRIVER_EVENTS.fields, T.StructField("batch_id", T.Lo
 
 
 def _written(spark: SparkSession, path: str, batch_id: int) -> bool:
+    if not _is_dir(spark, path):
+        return False
     try:
         return not spark.read.parquet(path).filter(F.col("batch_id") == batch_id).limit(1).isEmpty()
     except AnalysisException:
