@@ -67,9 +67,12 @@ def text_chunks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nd
         row = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, ends_word: np.ndarray = SPACE
+def word_hashes(data: np.ndarray, offsets: np.ndarray, ends_word: np.ndarray = SPACE, stem: int | None = None
                 ) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every lower-cased (A-Z only) word, and each row's first word in that array."""
+    """Hash of every lower-cased (A-Z only) word, and each row's first word in that array.
+
+    With ``stem`` it is the hash of a word's first bytes, told apart from that of a whole word.
+    """
     n = len(data)
     if n == 0:
         return np.empty(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
@@ -81,10 +84,12 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, ends_word: np.ndarray = S
     ends = inside.copy()
     ends[:-1] &= ~inside[1:] | border[1:-1]
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
+    if stem:
+        ends = np.minimum(ends, starts + stem)
     power, inverse = _power_tables(n + 1)
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[_LOWER[data]] * power[:n], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts]), np.searchsorted(starts, offsets)
+    return mix((sums[ends] - sums[starts]) * inverse[starts] + np.uint64(stem or 0)), np.searchsorted(starts, offsets)
 
 
 def shingle_sets(column: pa.Array, words: int = 5) -> Iterator[np.ndarray]:
