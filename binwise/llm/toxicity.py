@@ -17,8 +17,9 @@ from binwise.session import ship_package
 
 #: A word is known by itself or, if rare, by its first bytes: inflected forms share a stem.
 STEMS = (None, 7, 6, 5, 4)
-#: Least occurrences in toxic training texts, and the least standard score, of a word or stem that counts.
-LEAST_COUNT, LEAST_Z = 5, 4.0
+#: Least number of toxic training texts that hold a word or stem, and the least standard score of its
+#: log-odds, for it to count.
+LEAST_COUNT, LEAST_Z = 5, 5.0
 #: Occurrences that the corpus-wide frequencies weigh as, against those in the labelled texts.
 PRIOR_WORDS = 10_000.0
 #: What every other word costs a segment.
@@ -31,23 +32,27 @@ def _forms(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray,
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Occurrences of every word and stem in texts with label 1 and 0; form null stands for all words."""
+    """Texts with label 1 and 0 that hold each word or stem; form null sums that over all words."""
     for batch in batches:
         labels = batch.column("label").to_numpy()
         for row, data, offsets in text_chunks(batch.column("text")):
-            own = labels[row:row + len(offsets) - 1]
-            forms, toxic = [], []
-            for hashes, first in _forms(data, offsets):
-                forms.append(hashes)
-                toxic.append(np.repeat(own, np.diff(first)))
+            forms, owner, totals = [], [], np.zeros(2, dtype=np.int64)
+            for k, (hashes, first) in enumerate(_forms(data, offsets)):
+                own = np.repeat(np.arange(row, row + len(offsets) - 1), np.diff(first))
+                order = np.lexsort((own, hashes))
+                hashes, own = hashes[order], own[order]
+                new = np.ones(len(own), dtype=bool)
+                new[1:] = (hashes[1:] != hashes[:-1]) | (own[1:] != own[:-1])
+                forms.append(hashes[new])
+                owner.append(own[new])
+                if not k:
+                    totals += np.bincount(labels[own[new]], minlength=2)
             form, place = np.unique(np.concatenate(forms), return_inverse=True)
-            weight = np.concatenate(toxic)
-            ones = np.bincount(place, weights=weight, minlength=len(form)).astype(np.int64)
+            ones = np.bincount(place, weights=labels[np.concatenate(owner)], minlength=len(form)).astype(np.int64)
             zeros = np.bincount(place, minlength=len(form)) - ones
-            total = [int(toxic[0].sum()), int((1 - toxic[0]).sum())]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([None, *form.view(np.int64).tolist()], pa.int64()), pa.array([total[0], *ones.tolist()], pa.int64()),
-                 pa.array([total[1], *zeros.tolist()], pa.int64())], names=["form", "ones", "zeros"])
+                [pa.array([None, *form.view(np.int64).tolist()], pa.int64()), pa.array([totals[1], *ones.tolist()], pa.int64()),
+                 pa.array([totals[0], *zeros.tolist()], pa.int64())], names=["form", "ones", "zeros"])
 
 
 def word_evidence(texts: DataFrame, labels: DataFrame) -> dict[int, float]:
