@@ -9,20 +9,23 @@ from binwise.llm.tables import keep
 
 #: Equal texts are sorted in so many separate runs, so that no task holds all copies of one text.
 RUNS = 64
+#: Ranges are cut by so many characters, so that the sampled splitters stay small.
+SPLITTER_CHARACTERS = 64
 
 
 def content_sorted(docs: DataFrame) -> DataFrame:
-    """``docs`` with __text (white space runs as one space), __sha and __place, its place among equal neighbours.
+    """``docs`` with __text (white space runs as one space), __start, __sha and __place, its place among equal neighbours.
 
-    Spark samples splitters of the normalised text, deals the rows out by range
+    Spark samples splitters of the start of the normalised text, deals the rows out by range
     and sorts each range on disk if need be.  Equal texts then lie side by side;
     the window compares whole neighbours and numbers them by doc_id.
     """
     text = F.regexp_replace(F.coalesce(F.col("text"), F.lit("")), r"[\x20\x09-\x0D]+", " ")
     rows = docs.where(F.col("doc_id").isNotNull()).withColumns(
-        {"__text": text, "__run": F.pmod(F.hash("doc_id"), F.lit(RUNS))})
-    neighbours = Window.partitionBy("__text", "__run").orderBy("doc_id")
-    return rows.repartitionByRange("__text", "__run").withColumns(
+        {"__text": text, "__run": F.pmod(F.hash("doc_id"), F.lit(RUNS))}).withColumn(
+        "__start", F.substring("__text", 1, SPLITTER_CHARACTERS))
+    neighbours = Window.partitionBy("__start", "__run", "__text").orderBy("doc_id")
+    return rows.repartitionByRange("__start", "__run").withColumns(
         {"__place": F.row_number().over(neighbours), "__sha": F.sha2("__text", 256)})
 
 
@@ -43,6 +46,6 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``exact_copies`` keeps, with all their columns."""
-    firsts = keep(content_sorted(docs).where("__place = 1").drop("__text", "__run", "__place"), "firsts")
+    firsts = keep(content_sorted(docs).where("__place = 1").drop("__start", "__text", "__run", "__place"), "firsts")
     best = firsts.groupBy(F.col("__sha").alias("__key")).agg(F.min("doc_id").alias("__keep"))
     return firsts.join(best, (F.col("__sha") == F.col("__key")) & (F.col("doc_id") == F.col("__keep"))).select(*docs.columns)
