@@ -27,7 +27,7 @@ from binwise.session import ship_package
 LARGE_SHARE = 4
 GROUPS = 16
 #: Distinct words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
 
 _tokenizers: dict[str, tuple] = {}
 
@@ -49,8 +49,8 @@ def _word_ids(path: str):
         if len(seen) > REMEMBERED:
             seen.clear()
         new = list(set().union(*words) - seen.keys())
-        for first in range(0, len(new), 10_000):
-            part = new[first:first + 10_000]
+        for first in range(0, len(new), 2000):
+            part = new[first:first + 2000]
             for word, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 seen[word] = np.array(found.ids, dtype="<u4").tobytes()
         return [b"".join([seen[w] for w in row]) for row in words]
@@ -66,8 +66,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id
         encode, end = _word_ids(tokenizer_file), np.array([end_id], dtype="<u4").tobytes()
         task, ranks = TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype=np.int64)
         for batch in batches:
-            for first in range(0, batch.num_rows, 500):
-                part = batch.slice(first, 500)
+            for first in range(0, batch.num_rows, 200):
+                part = batch.slice(first, 200)
                 rows = []
                 for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode(part.column("text").to_pylist())):
                     ids += end
