@@ -105,7 +105,7 @@ def class_report(df: DataFrame, label: str, flag: Column) -> DataFrame:
     macro = per.agg(F.lit("macro avg").alias("class"), F.avg("precision").alias("precision"),
                     F.avg("recall").alias("recall"), F.avg("f1").alias("f1"),
                     F.sum("support").alias("support"))
-    weighted = (per.withColumn("_w", F.col("support") / total)
+    weighted = (per.withColumn("_w", _ratio(F.col("support"), total))
                 .agg(F.lit("weighted avg").alias("class"),
                      F.coalesce(F.sum(F.col("precision") * F.col("_w")), F.lit(0.0)).alias("precision"),
                      F.coalesce(F.sum(F.col("recall") * F.col("_w")), F.lit(0.0)).alias("recall"),

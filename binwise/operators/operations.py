@@ -26,7 +26,7 @@ PICKUP_READING = {"sensor_fill_level_pct": 0.0, "temperature_c": 28.5, "humidity
 
 def clean_events(events: DataFrame) -> DataFrame:
     """One row per event_id, action trimmed and lower-cased."""
-    return events.dropDuplicates(["event_id"]).withColumn("action", F.lower(F.trim(F.col("action"))))
+    return events.dropDuplicates(["event_id"]).withColumn("action", F.lower(F.regexp_replace("action", r"^\s+|\s+$", "")))
 
 
 def judged_events(events: DataFrame) -> DataFrame:

@@ -170,6 +170,11 @@ def _reuse(spark, model_dir: str) -> TrainedModels:
                          spark.read.parquet(f"{model_dir}/overflow_metrics"), 0.0)
 
 
+#: Forests of the jobs that score readings: minutes instead of a quarter of an hour to fit,
+#: on all training rows.  The two training jobs fit the full-size forests.
+EVERYDAY_FOREST = {"numTrees": 20, "maxDepth": 8}
+
+
 def train_models(spark: SparkSession, folder: str, fill_params: dict | None = None,
                  overflow_params: dict | None = None) -> TrainedModels:
     """Fit preprocessing and both forests on the training split, pick the threshold on
@@ -259,7 +264,7 @@ def train_overflow_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Score the test split with the saved models (loaded back from storage)."""
-    m = train_models(spark, folder)
+    m = train_models(spark, folder, EVERYDAY_FOREST, EVERYDAY_FOREST)
     prep, fill, over, threshold = load_models(spark, m.folder)
     rows = _table(spark, folder).filter(F.col("split") == "test")
     s = ml.score(prep, fill, over, rows, threshold)
@@ -269,7 +274,7 @@ def score_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Save, reload and re-score: one row per output with the largest difference (0 when equal)."""
-    m = train_models(spark, folder)
+    m = train_models(spark, folder, EVERYDAY_FOREST, EVERYDAY_FOREST)
     prep, fill, over, threshold = load_models(spark, m.folder)
     again = run_folder(spark, "models_copy")
     prep.write().save(f"{again}/preprocessing")
@@ -293,7 +298,7 @@ def model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The fill model's top ``k`` named impurity importances."""
-    m = train_models(spark, folder)
+    m = train_models(spark, folder, EVERYDAY_FOREST, EVERYDAY_FOREST)
     prep, fill, _, _ = load_models(spark, m.folder)
     names = ml.feature_names(prep)
     imp = fill.featureImportances.toArray().tolist()
@@ -330,7 +335,7 @@ def batch_priority_scores(spark: SparkSession, folder: str, output: str | None =
 def live_predictions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per bin at ``as_of``: features of its latest reading, both models, tier and rank, plus
     per-depot tier counts and at-risk bins on every row."""
-    m = train_models(spark, folder)
+    m = train_models(spark, folder, EVERYDAY_FOREST, EVERYDAY_FOREST)
     prep, fill, over, threshold = load_models(spark, m.folder)
     tt = _table(spark, folder).filter(F.col("timestamp") <= as_of_literal(as_of))
     latest = tt.groupBy("bin_id").agg(F.max_by("reading_id", F.struct("timestamp", "reading_id")).alias("reading_id"))
@@ -361,7 +366,7 @@ def live_predictions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> D
 
 def model_evaluation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Long table of model quality on the test split: section, item, metric, value."""
-    m = train_models(spark, folder)
+    m = train_models(spark, folder, EVERYDAY_FOREST, EVERYDAY_FOREST)
     preds = spark.read.parquet(f"{m.folder}/test_predictions")
     s = score_readings(spark, folder).join(preds.select("reading_id", FILL_LABEL, OVERFLOW_LABEL), "reading_id")
     s = s.withColumn("absolute_error", F.abs(F.col(FILL_LABEL) - F.col("predicted_fill_6h_pct")))

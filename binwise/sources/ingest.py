@@ -55,7 +55,7 @@ def clean_collections(collections: DataFrame, bins: DataFrame, profiles: DataFra
 
 def clean_driver_events(events: DataFrame) -> Ingested:
     """One row per event_id with a normalised action; other actions quarantined."""
-    e = events.dropDuplicates(["event_id"]).withColumn("action", F.lower(F.trim(F.col("action"))))
+    e = events.dropDuplicates(["event_id"]).withColumn("action", F.lower(F.regexp_replace("action", r"^\s+|\s+$", "")))
     good = e.filter(F.col("action").isin(ACTIONS))
     bad = e.filter(~F.col("action").isin(ACTIONS) | F.col("action").isNull()).withColumn(
         "reason", F.lit("unknown_action"))

@@ -19,9 +19,6 @@ from binwise.operators import operations as op
 from binwise.sources import ingest
 from binwise.sources.schemas import DRIVER_EVENTS, TELEMETRY
 
-#: How long after its arrival a copy of a reading can still show up.
-REPEAT_WINDOW = "1 day"
-
 LOG_SCHEMA = T.StructType([*DRIVER_EVENTS.fields, T.StructField("batch_id", T.LongType())])
 
 
@@ -76,18 +73,20 @@ def run_to_end(query) -> None:
 def start_ingest_telemetry(readings: DataFrame, bins: DataFrame, out: str, checkpoint: str):
     """Start the streaming ingest of readings into ``out/clean`` (partitioned by reading date).
 
-    Copies of one reading are identical, including ``received_at``, so a
-    watermark on arrival time bounds the dedup state while measurement-time
-    late rows are never dropped.
+    However late a file arrives, its readings are added once: each batch leaves
+    out those that earlier batches wrote, looked up in its own reading dates only.
     """
-    dedup = readings.withWatermark("received_at", REPEAT_WINDOW).dropDuplicatesWithinWatermark(["reading_id"])
-
     def write(batch: DataFrame, batch_id: int) -> None:
         ing = ingest.clean_telemetry(batch, bins)
-        _append_once(ing.clean, f"{out}/clean", batch_id, "reading_date")
+        clean = ing.clean
+        if _is_dir(batch.sparkSession, f"{out}/clean"):
+            dates = [r.reading_date for r in clean.select("reading_date").distinct().collect()]
+            written = batch.sparkSession.read.parquet(f"{out}/clean").where(F.col("reading_date").isin(dates))
+            clean = clean.join(written.select("reading_id", "reading_date"), ["reading_id", "reading_date"], "left_anti")
+        _append_once(clean.select(*ing.clean.columns), f"{out}/clean", batch_id, "reading_date")
         _append_once(ing.quarantine, f"{out}/quarantine", batch_id)
 
-    return dedup.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start()
+    return readings.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).start()
 
 
 def ingested_readings(spark: SparkSession, out: str) -> DataFrame:

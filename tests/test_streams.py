@@ -47,6 +47,18 @@ def test_lifecycle_stream_survives_restart(spark):
     assert a["collection_count"] == 2 and a["assigned_truck"] == "T2"
 
 
+def test_ingest_stream_keeps_readings_of_a_file_days_late(spark):
+    base = tempfile.mkdtemp(prefix="stream-late-")
+    src = _files_folder(base, "telemetry")
+    row = lambda rid, m: (rid, "A", at(m), 10.0, None, 60.0, None, None, 0, 0, 1.0, at(m))
+    _write_parts(spark, [[row(5, 0)], [row(6, 9000)], [row(1, -5000), row(5, 0)]], TELEMETRY, src, 0)
+    bins = spark.createDataFrame([("A",) + (None,) * 14 + (1,)], BINS)
+    out = os.path.join(base, "out")
+    stream = jobs.read_stream(spark, base, "telemetry", TELEMETRY, 1)
+    jobs.run_to_end(jobs.start_ingest_telemetry(stream, bins, out, os.path.join(base, "ckpt")))
+    assert sorted(r.reading_id for r in spark.read.parquet(f"{out}/clean").collect()) == [1, 5, 6]
+
+
 def test_ingest_stream_drops_copies_across_batches(spark):
     base = tempfile.mkdtemp(prefix="stream-ingest-")
     src = _files_folder(base, "telemetry")
