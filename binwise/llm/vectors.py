@@ -25,7 +25,9 @@ BLOCK_SIZE, GRID = 8, 2
 #: Width of a grid cell in radii of a block's budget.
 CELL_RADII = 4
 #: Vectors compared in one tile; a fuller cell is dealt out as pairs of tiles.
-TILE = 1024
+TILE = 8192
+#: Vectors of a tile whose distances to all others are held at once.
+STRIP = 256
 #: Pairs compared in full at once.
 PAIRS_AT_ONCE = 20_000
 
@@ -52,11 +54,16 @@ def _compare(ids: np.ndarray, copies: np.ndarray, home: np.ndarray, tile: np.nda
     blocks = _blocks(vectors.shape[1], budget)
     own, share = blocks[block]
     x = points[:, own]
-    near = ((x * x).sum(1)[:, None] + (x * x).sum(1)[None, :] - 2 * x @ x.T) <= share + 1e-6
-    near &= home[:, None] & (ids[:, None] < ids[None, :])
-    if tile.min() != tile.max():
-        near &= tile[:, None] != tile[None, :]
-    first, second = np.nonzero(near)
+    length, found = (x * x).sum(1), []
+    for k in range(0, len(x), STRIP):
+        rows = slice(k, k + STRIP)
+        near = length[rows, None] + length[None, :] - 2 * x[rows] @ x.T <= share + 1e-6
+        near &= home[rows, None] & (ids[rows, None] < ids[None, :])
+        if tile.min() != tile.max():
+            near &= tile[rows, None] != tile[None, :]
+        a, b = np.nonzero(near)
+        found.append((a + k, b))
+    first, second = (np.concatenate(part) for part in zip(*found))
     norms = np.linalg.norm(vectors, axis=1)
     for k in range(0, len(first), PAIRS_AT_ONCE):
         a, b = first[k:k + PAIRS_AT_ONCE], second[k:k + PAIRS_AT_ONCE]
@@ -150,7 +157,10 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list]]:
     """Columns of each (cell, tile), whose rows arrive one after the other."""
     key, group = None, {}
     for batch in batches:
-        columns = {c: batch.column(c).to_pylist() for c in batch.schema.names}
+        columns = {c: batch.column(c).to_pylist() for c in batch.schema.names if c != "v"}
+        v = batch.column("v")
+        numbers, ends = v.flatten().to_numpy(), np.cumsum(v.value_lengths().to_numpy())
+        columns["v"] = np.split(numbers, ends[:-1]) if len(ends) else []
         keys = list(zip(columns["cell"], columns["tile"]))
         start = 0
         for k in range(1, len(keys) + 1):
