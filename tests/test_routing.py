@@ -134,7 +134,7 @@ def test_corridor_cells_find_every_box_match(spark, sf001):
             lon_ok = min(leg.a_lon, leg.b_lon) - 0.003 <= c.longitude <= max(leg.a_lon, leg.b_lon) + 0.003
             if not (lat_ok and lon_ok):
                 continue
-            d = lambda a, b, c2, d2: float(greedy.haversine_np(a, b, c2, d2))
+            d = lambda a, b, c2, d2: float(greedy.haversine_np(a, b, c2, d2))
             dab, dac, dcb = d(leg.a_lat, leg.a_lon, leg.b_lat, leg.b_lon), d(leg.a_lat, leg.a_lon, c.latitude, c.longitude), \
                 d(c.latitude, c.longitude, leg.b_lat, leg.b_lon)
             if dac < 1e-6:

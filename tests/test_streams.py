@@ -62,7 +62,7 @@ def test_ingest_stream_keeps_readings_of_a_file_days_late(spark):
 def test_ingest_stream_drops_copies_across_batches(spark):
     base = tempfile.mkdtemp(prefix="stream-ingest-")
     src = _files_folder(base, "telemetry")
-    row = lambda rid, b, m, fill: (rid, b, at(m), fill, None, 60.0, None, None, 0, 0, 1.0, at(m + 5))
+    row = lambda rid, b, m, fill: (rid, b, at(m), fill, None, 60.0, None, None, 0, 0, 1.0, at(m + 5))
     late = (9, "A", at(-3000), 55.0, 30.0, None, None, 1, 0, 0, None, at(10))  # measured two days earlier
     parts = [[row(1, "A", 0, 10.0), row(2, "A", 1, 11.0)],
              [row(2, "A", 1, 11.0), row(3, "GHOST", 2, 12.0), late],
