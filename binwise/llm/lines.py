@@ -10,12 +10,12 @@ from binwise.llm.tables import keep, texts_of
 
 #: A shingle is so many characters from the start of a word on, across spaces.
 SHINGLE = 12
-#: Lines are near-duplicates from this Jaccard similarity of their shingles.
-LEAST_SIMILARITY = 0.75
+#: Lines are near-duplicates when 100 * shared shingles >= PERCENT * all their shingles.
+PERCENT = 75
 #: Lines meet when both hashes of a band agree; a pair at the least similarity is missed about once in 750.
 BANDS, HASHES_PER_BAND = 8, 2
-#: All pairs of so many lines in a band are compared; each line of a fuller band is compared with its first line.
-PAIRED = 16
+#: Lines compared in one block; a larger group is dealt out as pairs of blocks.
+BLOCK = 128
 
 
 def shingles(line: Column) -> Column:
@@ -40,42 +40,71 @@ def lines_of(docs: DataFrame) -> DataFrame:
         F.col("line").rlike(r"\S"))
 
 
+def _united(members: Column, blocks: Column) -> Column:
+    """Array of (id, root): lines of a tile (id, block, s) with one root are linked through each other.
+
+    Lines are taken one by one; each is compared with all before it and unites
+    the roots of those similar to it.  Lines of one block meet only if the group has
+    no other.
+    """
+    def similar(x: Column, y: Column) -> Column:
+        common, both = F.size(F.array_intersect(x["s"], y["s"])), F.size(x["s"]) + F.size(y["s"])
+        return (((blocks == 1) | (x["block"] != y["block"])) & (100 * F.size(x["s"]) >= PERCENT * F.size(y["s"]))
+                & (100 * F.size(y["s"]) >= PERCENT * F.size(x["s"])) & (100 * common >= PERCENT * (both - common)))
+
+    def add(before: Column, x: Column) -> Column:
+        roots = F.transform(F.filter(before, lambda y: similar(x, y)), lambda y: y["root"])
+        # A one-element array holds the roots, so that they are found once.
+        return F.transform(F.array(roots), lambda met: F.concat(
+            F.transform(before, lambda y: F.when(F.array_contains(met, y["root"]), _member(
+                y, F.least(x["id"], F.array_min(met)))).otherwise(y)),
+            F.array(_member(x, F.least(x["id"], F.array_min(met))))))[0]
+
+    none = F.array().cast("array<struct<id:bigint,block:int,s:array<bigint>,root:bigint>>")
+    return F.aggregate(members, none, add, lambda done: F.transform(done, lambda y: F.struct(y["id"].alias("id"), y["root"].alias("root"))))
+
+
+def _member(line: Column, root: Column) -> Column:
+    return F.struct(line["id"].alias("id"), line["block"].alias("block"), line["s"].alias("s"), root.alias("root"))
+
+
 def similar_lines(docs: DataFrame) -> DataFrame:
     """One row per line with a word: doc_id, line_no, component_id, kept.
 
     Equal lines, and lines whose shingles are similar enough, share a component;
     its first line in order of doc_id and line_no is kept.  Rows without doc_id
-    are left out; of repeated rows the lines are kept once.
+    are left out; of repeated rows each line gets a row of its own.
     """
     rows = lines_of(docs).select("doc_id", "line_no", F.xxhash64("line").alias("id"), shingles(F.col("line")).alias("s"))
     rows = keep(rows.select("doc_id", "line_no", "id", _bands(F.col("s")).alias("bands")), "lines")
-    own = keep(rows.groupBy("id").agg(F.min(F.struct("doc_id", "line_no")).alias("at"), F.any_value("bands").alias("bands")), "own_lines")
-
-    meeting = own.select("id", F.explode("bands").alias("band"))
-    sizes = meeting.groupBy("band").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    meeting = keep(meeting.join(sizes, "band"), "meeting_lines")
-    small = meeting.where(F.col("n") <= PAIRED).groupBy("band").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-    pairs = small.select(F.posexplode("ids").alias("k", "a"), "ids").select(
-        "a", F.explode(F.expr("slice(ids, k + 2, size(ids))")).alias("b"))
-    pairs = keep(pairs.union(meeting.where((F.col("n") > PAIRED) & (F.col("id") != F.col("hub"))).select("hub", "id")).distinct(), "line_pairs")
-
-    # Only lines in a candidate pair are read again.
-    needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct().join(own, "id").select("id", "at.*")
+    own = keep(rows.groupBy("id").agg(F.min(F.struct("doc_id", "line_no")).alias("at")), "own_lines")
+
+    # All that meet in a band are compared in the group of its least line, so groups that several bands find merge.
+    meeting = rows.select("id", F.explode("bands").alias("band"))
+    hubs = keep(meeting.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where(
+        "hub <> last").select("band", "hub"), "line_hubs")
+    groups = keep(meeting.join(hubs, "band").select("hub", "id").distinct(), "line_groups")
+    sizes = groups.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    tiles = groups.join(sizes, "hub").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).select(
+        "*", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
+
+    # Only lines in a group are read again.
+    needed = groups.select("id").distinct().join(own, "id").select("id", "at.*")
     whole = docs.join(needed.select("doc_id").distinct(), "doc_id", "left_semi")
     sets = keep(lines_of(whole).join(needed, ["doc_id", "line_no"]).dropDuplicates(["id"]).select(
         "id", shingles(F.col("line")).alias("s")), "line_sets")
-    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("s").alias("x")), "a").join(
-        sets.select(F.col("id").alias("b"), F.col("s").alias("y")), "b")
-    common = F.size(F.array_intersect("x", "y"))
-    links = both.where(common >= LEAST_SIMILARITY * (F.size("x") + F.size("y") - common)).select("a", "b")
-
-    joined = connected_components(links)
-    named = own.join(joined, F.col("id") == F.col("node"), "left").select(
-        "id", "at", F.coalesce("component", "id").alias("component_id"))
-    firsts = named.groupBy("component_id").agg(F.min("at").alias("first"))
-    named = named.join(firsts, "component_id").select("id", "component_id", "first")
-    return rows.join(named, "id").select("doc_id", "line_no", "component_id", (
-        F.struct("doc_id", "line_no") == F.col("first")).alias("kept"))
+    compared = tiles.join(sets, "id").groupBy(
+        "hub", "blocks", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).agg(
+        F.collect_list(F.struct("id", "block", "s")).alias("members"))
+    links = compared.select(F.explode(_united(F.col("members"), F.col("blocks"))).alias("m")).select(
+        F.col("m.id").alias("a"), F.col("m.root").alias("b"))
+
+    linked = connected_components(links).join(own, F.col("node") == F.col("id")).select("id", "component", "at")
+    firsts = linked.groupBy("component").agg(F.min("at").alias("first"))
+    linked = keep(linked.join(firsts, "component").select("id", "component", "first"), "linked_lines")
+    return rows.join(own, "id").join(linked, "id", "left").select(
+        "doc_id", "line_no", F.coalesce("component", "id").alias("component_id"),
+        (F.struct("doc_id", "line_no") == F.coalesce("first", "at")).alias("kept"))
 
 
 def drop_similar_lines(docs: DataFrame) -> DataFrame:
