@@ -88,11 +88,11 @@ def similar_lines(docs: DataFrame) -> DataFrame:
     tiles = groups.join(sizes, "hub").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).select(
         "*", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
 
-    # Only lines in a group are read again.
-    needed = groups.select("id").distinct().join(own, "id").select("id", "at.*")
-    whole = docs.join(needed.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = keep(lines_of(whole).join(needed, ["doc_id", "line_no"]).dropDuplicates(["id"]).select(
-        "id", shingles(F.col("line")).alias("s")), "line_sets")
+    # Only the first of equal lines in a group is measured; each text moves once.
+    needed = groups.select("id").distinct().join(own, "id").select("at.*", "id")
+    place = ["doc_id", "line_no", "id"]
+    found = lines_of(docs).withColumn("id", F.xxhash64("line")).join(needed, place).dropDuplicates(place)
+    sets = keep(found.select("id", shingles(F.col("line")).alias("s")), "line_sets")
     compared = tiles.join(sets, "id").groupBy(
         "hub", "blocks", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).agg(
         F.collect_list(F.struct("id", "block", "s")).alias("members"))
