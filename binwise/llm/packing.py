@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +28,9 @@ from binwise.session import ship_package
 LARGE_SHARE = 4
 GROUPS = 16
 #: Distinct words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED = 250_000
+REMEMBERED = 100_000
+#: Bytes of text tokenized at once (a longer document is taken alone).
+TEXT_BYTES = 1 << 20
 
 _tokenizers: dict[str, tuple] = {}
 
@@ -66,8 +69,13 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id
         encode, end = _word_ids(tokenizer_file), np.array([end_id], dtype="<u4").tobytes()
         task, ranks = TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype=np.int64)
         for batch in batches:
-            for first in range(0, batch.num_rows, 200):
-                part = batch.slice(first, 200)
+            ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False).astype(np.int64))
+            first = 0
+            while first < batch.num_rows:
+                done = ends[first - 1] if first else 0
+                n = max(1, int(np.searchsorted(ends, done + TEXT_BYTES, side="right")) - first)
+                part = batch.slice(first, n)
+                first += n
                 rows = []
                 for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode(part.column("text").to_pylist())):
                     ids += end
