@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from binwise.operators import operations as op
 from binwise.operators.standin import DEFAULT_AS_OF, as_of_literal, plan_bins
 from binwise.plans.routes import fleet_plan
-from binwise.session import run_folder
+from binwise.session import folder_exists, run_folder
 from binwise.sources.tables import Tables
 
 
@@ -60,35 +60,45 @@ def route_progress(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Dat
                     "collection_status").join(per_truck, ["depot_id", "truck_id"])
 
 
+def _append_new(rows: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Append the rows whose keys the table at ``path`` lacks; returns the whole table."""
+    spark = rows.sparkSession
+    if folder_exists(spark, path):
+        rows = rows.join(spark.read.parquet(path).select(*keys), keys, "left_anti").select(*rows.columns)
+    rows.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
 def record_pickups(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Pickup rows for accepted completes; appends log rows, zero readings and reset fills.
 
-    Writes, below ``output``: ``collections`` (pickup log rows appended),
-    ``telemetry`` (a 0% reading at 28.5 C and 75% humidity per pickup),
-    ``bin_fills`` (fill 0 and the pickup time per collected bin) and
-    ``truck_totals`` (kg per truck).  Returns the pickup rows.
+    Appends to the tables below ``output``: ``pickups``, ``collections`` (pickup log
+    rows), ``telemetry`` (a 0% reading at 28.5 C and 75% humidity per pickup),
+    ``bin_fills`` (fill 0 and the pickup time per collected bin; the latest row
+    of a bin counts) and ``truck_totals`` (kg per truck; the row with the most pickups
+    counts).  Zero readings have negative ids made from the event, so they never meet
+    those of sensors.  What an earlier run has recorded there is not added again.
+    Returns all pickup rows.
     """
     t = Tables(spark, folder)
-    rows = op.pickup_rows(op.accepted_completes(t.driver_events), t.telemetry, t.bins)
     out = output or run_folder(spark, "pickups")
-    rows.write.mode("errorifexists").parquet(f"{out}/pickups")
-    rows = spark.read.parquet(f"{out}/pickups")
+    rows = _append_new(op.pickup_rows(op.accepted_completes(t.driver_events), t.telemetry, t.bins),
+                       f"{out}/pickups", ["event_id"])
     log = rows.select(F.concat(F.lit("evt-"), F.col("event_id").cast("string")).alias("id"), "bin_id",
                       F.lit(None).cast("string").alias("driver_id"), "collected_at", "fill_level_before_pct",
                       F.lit(0.0).alias("fill_level_after_pct"), "collected_weight_kg",
                       F.lit(None).cast("int").alias("route_stop_number"), F.lit(None).cast("string").alias("notes"),
                       F.col("collected_at").alias("created_at"))
-    log.write.mode("append").parquet(f"{out}/collections")
-    zero = rows.select(F.lit(None).cast("long").alias("reading_id"), "bin_id", F.col("collected_at").alias("timestamp"),
+    _append_new(log, f"{out}/collections", ["id"])
+    zero = rows.select((-1 - F.col("event_id")).alias("reading_id"), "bin_id", F.col("collected_at").alias("timestamp"),
                        *[F.lit(v).alias(k) for k, v in op.PICKUP_READING.items()],
                        F.lit(0.0).alias("rainfall_mm"), F.lit(0).alias("is_holiday"), F.lit(0).alias("local_event"),
                        F.lit(0).alias("sensor_anomaly"), F.lit(None).cast("double").alias("inflow_pct"),
                        F.col("collected_at").alias("received_at"), F.col("event_id").alias("source_event_id"))
-    zero.write.mode("append").parquet(f"{out}/telemetry")
+    _append_new(zero, f"{out}/telemetry", ["reading_id"])
     fills = rows.groupBy("bin_id").agg(F.max("collected_at").alias("last_collected_at")).withColumn(
         "current_fill_level_pct", F.lit(0.0))
-    fills.write.mode("errorifexists").parquet(f"{out}/bin_fills")
-    rows.groupBy("truck_id").agg(F.sum("collected_weight_kg").alias("total_kg"),
-                                 F.count(F.lit(1)).alias("pickups")).write.mode("errorifexists").parquet(
-        f"{out}/truck_totals")
+    _append_new(fills, f"{out}/bin_fills", ["bin_id", "last_collected_at"])
+    totals = rows.groupBy("truck_id").agg(F.sum("collected_weight_kg").alias("total_kg"), F.count(F.lit(1)).alias("pickups"))
+    _append_new(totals, f"{out}/truck_totals", ["truck_id", "pickups"])
     return rows

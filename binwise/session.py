@@ -74,6 +74,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder of whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 _SHIPPED: set[str] = set()
 
 

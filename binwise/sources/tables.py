@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from binwise.sources.schemas import TABLES
 
-#: CSV layout of exported and scanned tables: a header row and microsecond timestamps.
-CSV_OPTIONS = {"header": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+#: CSV layout of exported and scanned tables: a header row, microsecond timestamps, text
+#: kept as it is (outer spaces, quotes, line breaks) and nulls as \N, apart from empty text.
+CSV_OPTIONS = {"header": "true", "multiLine": "true", "lineSep": "\n", "quote": '"', "escape": '"', "nullValue": "\\N",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
                "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 

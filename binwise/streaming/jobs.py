@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from binwise.functions.numeric import clip
 from binwise.operators import operations as op
+from binwise.session import folder_exists
 from binwise.sources import ingest
 from binwise.sources.schemas import DRIVER_EVENTS, TELEMETRY
 
@@ -23,7 +24,7 @@ LOG_SCHEMA = T.StructType([*DRIVER_EVENTS.fields, T.StructField("batch_id", T.Lo
 
 
 def _written(spark: SparkSession, path: str, batch_id: int) -> bool:
-    if not _is_dir(spark, path):
+    if not folder_exists(spark, path):
         return False
     try:
         return not spark.read.parquet(path).filter(F.col("batch_id") == batch_id).limit(1).isEmpty()
@@ -41,12 +42,6 @@ def _append_once(df: DataFrame, path: str, batch_id: int, partition: str | None
     w.parquet(path)
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
-
 
 def read_stream(spark: SparkSession, folder: str, name: str, schema, max_files: int | None = None) -> DataFrame:
     """Stream table ``name``: a folder ``<folder>/<name>.parquet`` of part files, or that single file."""
@@ -54,7 +49,7 @@ def read_stream(spark: SparkSession, folder: str, name: str, schema, max_files:
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    if _is_dir(spark, path):
+    if folder_exists(spark, path):
         return r.option("recursiveFileLookup", "true").parquet(path)
     return r.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
@@ -79,7 +74,7 @@ def start_ingest_telemetry(readings: DataFrame, bins: DataFrame, out: str, check
     def write(batch: DataFrame, batch_id: int) -> None:
         ing = ingest.clean_telemetry(batch, bins)
         clean = ing.clean
-        if _is_dir(batch.sparkSession, f"{out}/clean"):
+        if folder_exists(batch.sparkSession, f"{out}/clean"):
             dates = [r.reading_date for r in clean.select("reading_date").distinct().collect()]
             written = batch.sparkSession.read.parquet(f"{out}/clean").where(F.col("reading_date").isin(dates))
             clean = clean.join(written.select("reading_id", "reading_date"), ["reading_id", "reading_date"], "left_anti")

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from binwise.operators import operations as op
+from binwise.plans.operations import record_pickups
 from binwise.sources.schemas import BINS, DRIVER_EVENTS, TELEMETRY
 
 T0 = dt.datetime(2025, 3, 10, 8, 0)
@@ -76,3 +77,12 @@ def test_pickup_rows_use_fill_at_or_before_the_pickup(spark):
     rows = {r["event_id"]: r for r in op.pickup_rows(op.accepted_completes(ev), tel, bins, ).collect()}
     assert rows[3]["fill_level_before_pct"] == 100.0 and rows[3]["collected_weight_kg"] == 550.0
     assert rows[4]["fill_level_before_pct"] == 30.0 and rows[4]["collected_weight_kg"] == 165.0
+
+
+def test_recording_pickups_again_adds_nothing(spark, data_root, tmp_path):
+    folder, out = f"{data_root}/sf0.001", str(tmp_path / "log")
+    first = record_pickups(spark, folder, out).count()
+    assert first > 0 and record_pickups(spark, folder, out).count() == first
+    for name in ("collections", "telemetry", "pickups"):
+        assert spark.read.parquet(f"{out}/{name}").count() == first
+    assert spark.read.parquet(f"{out}/telemetry").dropDuplicates(["reading_id"]).count() == first

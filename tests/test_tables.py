@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from binwise.plans.tables import export_csv
 from binwise.sources import ingest, maintenance
 from binwise.sources.schemas import BIN_UPDATES, BINS, COLLECTIONS, DRIVER_EVENTS, PROFILES, TELEMETRY
 
@@ -80,3 +81,10 @@ def test_collections_ingest_and_constraints(spark):
     assert v == {("telemetry", "duplicate_key", "1"): 2, ("collections", "duplicate_key", "c1"): 2,
                  ("collections", "unknown_bin", "c3"): 1, ("collections", "unknown_driver", "c2"): 1,
                  ("profiles", "bad_role", "p2"): 1, ("profiles", "duplicate_email", "a@x.org"): 2}
+
+
+def test_exported_text_reads_back_equal(spark, tmp_path):
+    texts = [" outer spaces ", "two\nlines", 'a "quoted", word', "back\\slash", 'ends in \\"', "", None, "\ttab", "ünï"]
+    df = spark.createDataFrame([(k, t, t) for k, t in enumerate(texts)], "k int, a string, b string")
+    report = export_csv({"texts": df}, str(tmp_path)).first()
+    assert (report.rows_written, report.rows_read, report.read_back_equal) == (len(texts), len(texts), True)
