@@ -1,32 +1,28 @@
 """Model jobs: training table, preprocessing, the two forests, scoring and reports.
 
-Models are trained once per session and table folder and saved below the
-checkpoint root; every scoring job loads them back from storage, the way a
-later job would.
+Training jobs always train.  Scoring jobs load saved models from the folder they
+are given; without one they first train and save models of their own.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
-import time
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from binwise.functions.numeric import clip, round_half_up
-from binwise.functions.scoring import (batch_action, hours_to_full, priority_score, risk_tier, TIERS)
+from binwise.functions.scoring import (batch_action, hours_to_full, live_action, NEVER_HOURS, priority_score, risk_tier,
+                                       TIERS)
 from binwise.operators import evaluation as ev
 from binwise.operators import ml
 from binwise.operators.features import split_column
 from binwise.operators.standin import DEFAULT_AS_OF, as_of_literal
 from binwise.operators.training import (CATEGORICAL_FEATURES, IDS, NUMERIC_FEATURES, TARGETS,
                                         training_table)
-from binwise.session import checkpoint_root, run_folder
+from binwise.operators.ranking import global_rank
+from binwise.session import run_folder
 from binwise.sources.tables import Tables
 
 FILL_LABEL = "target_fill_level_6h_pct"
@@ -44,29 +40,10 @@ def build_training_table(spark: SparkSession, folder: str, output: str | None =
 
 def model_inputs(spark: SparkSession, folder: str, label: str = FILL_LABEL) -> DataFrame:
     """Ordered model features and one label; ids and the other targets stay out."""
-    tt = _table(spark, folder)
+    tt = build_training_table(spark, folder)
     return tt.select(*NUMERIC_FEATURES, *CATEGORICAL_FEATURES, F.col(label).alias("label"))
 
 
-# ---------------------------------------------------------------- cached training table
-
-_TABLES: dict[tuple, str] = {}
-_MODELS: dict[tuple, "TrainedModels"] = {}
-
-
-def _key(spark, folder):
-    return (id(spark.sparkContext), folder)
-
-
-def _table(spark: SparkSession, folder: str) -> DataFrame:
-    k = _key(spark, folder)
-    if k not in _TABLES:
-        path = run_folder(spark, "training_table")
-        build_training_table(spark, folder, path)
-        _TABLES[k] = path
-    return spark.read.parquet(_TABLES[k])
-
-
 # ---------------------------------------------------------------- preprocessing jobs
 
 WEATHER = ["temperature_c", "humidity_pct", "rainfall_mm"]
@@ -116,7 +93,7 @@ def one_hot_encoding(spark: SparkSession, folder: str) -> DataFrame:
 
 def preprocess_fit(spark: SparkSession, folder: str) -> DataFrame:
     """Fit preprocessing on the training split and apply it to all splits."""
-    tt = _table(spark, folder)
+    tt = build_training_table(spark, folder)
     train = ml.cast_numeric(tt.filter(F.col("split") == "train"))
     prep = ml.preprocessing(train).fit(train)
     x = prep.transform(ml.cast_numeric(tt))
@@ -127,195 +104,164 @@ def preprocess_fit(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- training
 
 
+#: Forests of the jobs that score readings, on all training rows; the two training jobs fit the full-size ones.
+EVERYDAY_FOREST = {"numTrees": 20, "maxDepth": 8}
+
+
 @dataclass
-class TrainedModels:
+class Training:
+    """One training run: its folder, table, preprocessing and labelled rows as model inputs."""
+
     folder: str
-    threshold: float
-    fill_metrics: DataFrame
-    overflow_metrics: DataFrame
-    seconds: float
+    table: DataFrame
+    preprocessing: PipelineModel
+    inputs: DataFrame
 
+    def split(self, name: str) -> DataFrame:
+        return self.inputs.where(F.col("split") == name)
 
-def _weighted(train: DataFrame) -> DataFrame:
-    return ml.with_balanced_weights(train, OVERFLOW_LABEL)
 
+@dataclass
+class Models:
+    """Fitted preprocessing, both forests and the overflow threshold."""
 
-def _fs(spark, path):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    preprocessing: PipelineModel
+    fill: PipelineModel
+    overflow: PipelineModel
+    threshold: float
 
+    def score(self, rows: DataFrame) -> DataFrame:
+        return ml.score(self.preprocessing, self.fill, self.overflow, rows, self.threshold)
 
-def _fingerprint(spark, folder: str, fill_params, overflow_params) -> str:
-    """Identify a training run by its input files (path, size, modification time) and settings."""
-    parts = [folder, json.dumps(fill_params or {}, sort_keys=True), json.dumps(overflow_params or {}, sort_keys=True)]
-    for name in ("telemetry", "bins", "collections", "calendar"):
-        path, fs = _fs(spark, f"{folder.rstrip('/')}/{name}.parquet")
-        st = fs.getContentSummary(path)
-        parts.append(f"{name}:{st.getLength()}:{st.getFileCount()}:{fs.getFileStatus(path).getModificationTime()}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.preprocessing.write().save(f"{folder}/preprocessing")
+        self.fill.write().save(f"{folder}/fill_model")
+        self.overflow.write().save(f"{folder}/overflow_model")
+        ml.save_threshold(spark, f"{folder}/threshold", self.threshold)
 
 
-def _finished_run(spark, base: str) -> str | None:
-    path, fs = _fs(spark, f"{base}/run-*/complete/_SUCCESS")
-    found = fs.globStatus(path)
-    if not found:
-        return None
-    return sorted(str(s.getPath().getParent().getParent()) for s in found)[0]
+def load_models(spark: SparkSession, folder: str) -> Models:
+    """The models saved in ``folder``."""
+    return Models(PipelineModel.load(f"{folder}/preprocessing"), PipelineModel.load(f"{folder}/fill_model"),
+                  PipelineModel.load(f"{folder}/overflow_model"), ml.load_threshold(spark, f"{folder}/threshold"))
 
 
-def _reuse(spark, model_dir: str) -> TrainedModels:
-    return TrainedModels(model_dir, ml.load_threshold(spark, f"{model_dir}/threshold"),
-                         spark.read.parquet(f"{model_dir}/fill_metrics"),
-                         spark.read.parquet(f"{model_dir}/overflow_metrics"), 0.0)
+def start_training(spark: SparkSession, folder: str) -> Training:
+    """Build the training table, fit preprocessing on its training split and save both in a fresh folder."""
+    out = run_folder(spark, "models")
+    table = build_training_table(spark, folder, f"{out}/training_table")
+    labelled = ml.cast_numeric(table.where(F.col(FILL_LABEL).isNotNull()))
+    train = labelled.where(F.col("split") == "train")
+    prep = ml.preprocessing(train).fit(train)
+    prep.write().save(f"{out}/preprocessing")
+    prep.transform(labelled).select(*IDS, "split", "features", *TARGETS, "sensor_fill_level_pct").write.parquet(
+        f"{out}/inputs")
+    return Training(out, table, prep, spark.read.parquet(f"{out}/inputs"))
 
 
-#: Forests of the jobs that score readings: minutes instead of a quarter of an hour to fit,
-#: on all training rows.  The two training jobs fit the full-size forests.
-EVERYDAY_FOREST = {"numTrees": 20, "maxDepth": 8}
+def fit_fill_model(run: Training, **settings) -> PipelineModel:
+    """Fit the fill forecaster and save it with the run."""
+    model = ml.fit_forest(ml.fill_forest(**settings), run.split("train").select("features", FILL_LABEL))
+    model.write().save(f"{run.folder}/fill_model")
+    return model
 
 
-def train_models(spark: SparkSession, folder: str, fill_params: dict | None = None,
-                 overflow_params: dict | None = None) -> TrainedModels:
-    """Fit preprocessing and both forests on the training split, pick the threshold on
-    validation, save everything and report quality on every split.
+def fit_overflow_model(run: Training, **settings) -> tuple[PipelineModel, DataFrame]:
+    """Fit the overflow classifier, pick its threshold on validation and save both with the run.
 
-    A finished run for the same input files and settings (below the checkpoint
-    root) is reused, so later jobs load the saved models instead of refitting.
+    The second result is the threshold's row: threshold, precision, recall and f1 on validation.
     """
-    k = (_key(spark, folder), tuple(sorted((fill_params or {}).items())), tuple(sorted((overflow_params or {}).items())))
-    if k in _MODELS:
-        return _MODELS[k]
-    base = f"{checkpoint_root(spark)}/models/{_fingerprint(spark, folder, fill_params, overflow_params)}"
-    done = _finished_run(spark, base)
-    if done:
-        _MODELS[k] = _reuse(spark, done)
-        return _MODELS[k]
-    started = time.time()
-    tt = _table(spark, folder)
-    labelled = ml.cast_numeric(tt.filter(F.col(FILL_LABEL).isNotNull()))
-    train = labelled.filter(F.col("split") == "train")
-    prep = ml.preprocessing(train).fit(train)
-    x = prep.transform(labelled).select(*IDS, "split", "features", *TARGETS, "sensor_fill_level_pct")
-    # Forests parallelise over input partitions, but every partition sends one statistics
-    # block per tree node it touches: one partition per core keeps that traffic lowest.
-    slots = spark.sparkContext.defaultParallelism
-    x_train = x.filter(F.col("split") == "train").repartition(slots)
-    fill = ml.fill_forest(**(fill_params or {})).fit(x_train)
-    over = ml.overflow_forest(**(overflow_params or {})).fit(_weighted(x_train).repartition(slots))
-    out = f"{base}/run-{int(time.time() * 1000)}"
-    prep.write().save(f"{out}/preprocessing")
-    fill.write().save(f"{out}/fill_model")
-    over.write().save(f"{out}/overflow_model")
-
-    scored = over.transform(fill.transform(x)).withColumn(
-        "p", ml.vector_to_array("class_probability")[1])
-    fill_metrics = ev.regression_metrics(scored, FILL_LABEL, "raw_forecast", by="split")
-    val = scored.filter(F.col("split") == "validation").select(F.col(OVERFLOW_LABEL).alias("label"), "p")
-    chosen = ev.select_threshold(ev.threshold_sweep(val)).first()
-    threshold = float(chosen["threshold"]) if chosen else ml.FALLBACK_THRESHOLD
-    ml.save_threshold(spark, f"{out}/threshold", threshold)
-    test = scored.filter(F.col("split") == "test").select(F.col(OVERFLOW_LABEL).alias("label"), "p")
-    conf = ev.confusion(test, "label", ev.flag_at("p", threshold))
-    auc = ev.roc_auc(test, "label", "p")
-    c, a = conf.first(), auc.first()
-    overflow_metrics = spark.createDataFrame(
-        [(threshold, float(chosen["precision"]), float(chosen["recall"]), float(chosen["f1"]),
-          float(c["precision"]), float(c["recall"]), float(c["f1"]),
-          None if a["roc_auc"] is None else float(a["roc_auc"]))],
-        "threshold double, val_precision double, val_recall double, val_f1 double, test_precision double, "
-        "test_recall double, test_f1 double, test_roc_auc double")
-    scored.filter(F.col("split") == "test").select(
-        *IDS, "sensor_fill_level_pct", F.col(FILL_LABEL), F.col(OVERFLOW_LABEL), F.col("p").alias("overflow_probability"),
-        (ev.flag_at("p", threshold)).cast("int").alias("predicted_overflow")).write.mode("errorifexists") \
-        .parquet(f"{out}/test_predictions")
-    fill_metrics.write.mode("errorifexists").parquet(f"{out}/fill_metrics")
-    overflow_metrics.write.mode("errorifexists").parquet(f"{out}/overflow_metrics")
-    spark.createDataFrame([(folder, time.time() - started)], "folder string, seconds double") \
-        .write.mode("errorifexists").json(f"{out}/complete")
-    res = _reuse(spark, out)
-    res.seconds = time.time() - started
-    _MODELS[k] = res
-    return res
-
-
-_LOADED: dict[tuple, tuple] = {}
-
-
-def load_models(spark: SparkSession, model_dir: str):
-    """Load the saved preprocessing, both forests and the threshold (once per session)."""
-    k = (id(spark.sparkContext), model_dir)
-    if k not in _LOADED:
-        prep = PipelineModel.load(f"{model_dir}/preprocessing")
-        fill = RandomForestRegressionModel.load(f"{model_dir}/fill_model")
-        over = RandomForestClassificationModel.load(f"{model_dir}/overflow_model")
-        _LOADED[k] = (prep, fill, over, ml.load_threshold(spark, f"{model_dir}/threshold"))
-    return _LOADED[k]
-
-
-def train_fill_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Fill forecaster quality per split (rows, MAE, RMSE, R²)."""
-    return train_models(spark, folder).fill_metrics
-
-
-def train_overflow_model(spark: SparkSession, folder: str) -> DataFrame:
-    return train_models(spark, folder).overflow_metrics
-
-
-def score_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Score the test split with the saved models (loaded back from storage)."""
-    m = train_models(spark, folder, EVERYDAY_FOREST, EVERYDAY_FOREST)
-    prep, fill, over, threshold = load_models(spark, m.folder)
-    rows = _table(spark, folder).filter(F.col("split") == "test")
-    s = ml.score(prep, fill, over, rows, threshold)
-    return s.select("reading_id", "bin_id", "timestamp", "predicted_fill_6h_pct", "overflow_probability",
-                    "predicted_overflow")
-
-
-def model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Save, reload and re-score: one row per output with the largest difference (0 when equal)."""
-    m = train_models(spark, folder, EVERYDAY_FOREST, EVERYDAY_FOREST)
-    prep, fill, over, threshold = load_models(spark, m.folder)
-    again = run_folder(spark, "models_copy")
-    prep.write().save(f"{again}/preprocessing")
-    fill.write().save(f"{again}/fill_model")
-    over.write().save(f"{again}/overflow_model")
-    ml.save_threshold(spark, f"{again}/threshold", threshold)
-    prep2, fill2, over2, threshold2 = load_models(spark, again)
-    rows = _table(spark, folder).filter(F.col("split") == "test")
-    a = ml.score(prep, fill, over, rows, threshold).select("reading_id", "predicted_fill_6h_pct",
-                                                           "overflow_probability", "predicted_overflow")
-    b = ml.score(prep2, fill2, over2, rows, threshold2).select(
-        "reading_id", *[F.col(c).alias(f"{c}_2") for c in ("predicted_fill_6h_pct", "overflow_probability",
-                                                             "predicted_overflow")])
-    j = a.join(b, "reading_id")
-    return j.agg(F.count(F.lit(1)).alias("rows"),
-                 F.max(F.abs(F.col("predicted_fill_6h_pct") - F.col("predicted_fill_6h_pct_2"))).alias("max_forecast_diff"),
-                 F.max(F.abs(F.col("overflow_probability") - F.col("overflow_probability_2"))).alias("max_probability_diff"),
-                 F.count_if(F.col("predicted_overflow") != F.col("predicted_overflow_2")).alias("flag_mismatches"),
-                 F.lit(threshold).alias("threshold"), F.lit(threshold2).alias("reloaded_threshold"))
-
-
-def feature_importance(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
-    """The fill model's top ``k`` named impurity importances."""
-    m = train_models(spark, folder, EVERYDAY_FOREST, EVERYDAY_FOREST)
-    prep, fill, _, _ = load_models(spark, m.folder)
-    names = ml.feature_names(prep)
-    imp = fill.featureImportances.toArray().tolist()
-    rows = [(n, float(v)) for n, v in zip(names, imp)]
-    df = spark.createDataFrame(rows, "feature string, importance double")
-    w = Window.orderBy(F.desc("importance"), F.asc("feature"))
-    return df.orderBy(F.desc("importance"), F.asc("feature")).limit(k).select(
-        F.row_number().over(w).alias("rank"), "feature", "importance")
-
-
-def batch_priority_scores(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    train = run.split("train").select("features", OVERFLOW_LABEL)
+    model = ml.fit_forest(ml.overflow_forest(**settings), ml.with_balanced_weights(train, OVERFLOW_LABEL))
+    model.write().save(f"{run.folder}/overflow_model")
+    validation = ml.with_probability(model, run.split("validation")).select(F.col(OVERFLOW_LABEL).alias("label"), "p")
+    chosen = ev.select_threshold(ev.threshold_sweep(validation)).first()
+    ml.save_threshold(run.table.sparkSession, f"{run.folder}/threshold", chosen["threshold"])
+    return model, chosen
+
+
+def train_fill_model(spark: SparkSession, folder: str, **settings) -> DataFrame:
+    """Train the fill forecaster; rows, MAE, RMSE and R² per split."""
+    run = start_training(spark, folder)
+    return ev.regression_metrics(ml.with_forecast(fit_fill_model(run, **settings), run.inputs),
+                                 FILL_LABEL, "raw_forecast", by="split")
+
+
+def train_overflow_model(spark: SparkSession, folder: str, **settings) -> DataFrame:
+    """Train the overflow classifier and write its test predictions; threshold, validation and test quality."""
+    run = start_training(spark, folder)
+    model, chosen = fit_overflow_model(run, **settings)
+    ml.with_probability(model, run.split("test")).select(
+        *IDS, "sensor_fill_level_pct", OVERFLOW_LABEL, "p",
+        ev.flag_at("p", chosen["threshold"]).cast("int").alias("predicted_overflow")).write.parquet(
+        f"{run.folder}/test_predictions")
+    test = spark.read.parquet(f"{run.folder}/test_predictions")
+    quality = ev.confusion(test, OVERFLOW_LABEL, F.col("predicted_overflow") == 1)
+    auc = ev.roc_auc(test, OVERFLOW_LABEL, "p").first()["roc_auc"]
+    return quality.select(
+        *[F.lit(chosen[c]).alias(name) for c, name in (("threshold", "threshold"), ("precision", "val_precision"),
+                                                       ("recall", "val_recall"), ("f1", "val_f1"))],
+        F.col("precision").alias("test_precision"), F.col("recall").alias("test_recall"),
+        F.col("f1").alias("test_f1"), F.lit(auc).cast("double").alias("test_roc_auc"))
+
+
+def _models_and_table(spark: SparkSession, folder: str, model_folder: str | None) -> tuple[Models, DataFrame]:
+    """Models loaded from ``model_folder``, or trained now, and the table of features of all readings."""
+    if model_folder:
+        return load_models(spark, model_folder), build_training_table(spark, folder)
+    run = start_training(spark, folder)
+    fit_fill_model(run, **EVERYDAY_FOREST)
+    fit_overflow_model(run, **EVERYDAY_FOREST)
+    return load_models(spark, run.folder), run.table
+
+
+SCORES = ["predicted_fill_6h_pct", "overflow_probability", "predicted_overflow"]
+
+
+def score_readings(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
+    """Forecast, overflow probability and flag of every test reading."""
+    models, table = _models_and_table(spark, folder, model_folder)
+    return models.score(table.where(F.col("split") == "test")).select("reading_id", "bin_id", "timestamp", *SCORES)
+
+
+def model_round_trip(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
+    """Save, reload and score again: number of test readings and largest differences (0 when equal)."""
+    models, table = _models_and_table(spark, folder, model_folder)
+    copy = run_folder(spark, "models_copy")
+    models.save(spark, copy)
+    reloaded = load_models(spark, copy)
+    rows = table.where(F.col("split") == "test")
+    again = reloaded.score(rows).select("reading_id", *[F.col(c).alias(f"{c}_2") for c in SCORES])
+    both = models.score(rows).select("reading_id", *SCORES).join(again, "reading_id")
+    return both.agg(
+        F.count("*").alias("rows"),
+        F.max(F.abs(F.col("predicted_fill_6h_pct") - F.col("predicted_fill_6h_pct_2"))).alias("max_forecast_diff"),
+        F.max(F.abs(F.col("overflow_probability") - F.col("overflow_probability_2"))).alias("max_probability_diff"),
+        F.count_if(F.col("predicted_overflow") != F.col("predicted_overflow_2")).alias("flag_mismatches"),
+        F.lit(models.threshold).alias("threshold"), F.lit(reloaded.threshold).alias("reloaded_threshold"))
+
+
+def named_importances(spark: SparkSession, preprocessing: PipelineModel, fill: PipelineModel, k: int = 20) -> DataFrame:
+    """Rank, name and importance of the ``k`` inputs that matter most; ties by name."""
+    named = zip(ml.feature_names(preprocessing), ml.importances(fill))
+    top = sorted(named, key=lambda x: (-x[1], x[0]))[:k]
+    return spark.createDataFrame([(i, *x) for i, x in enumerate(top, 1)], "rank int, feature string, importance double")
+
+
+def feature_importance(spark: SparkSession, folder: str, k: int = 20, **settings) -> DataFrame:
+    """The fill forecaster's top ``k`` named impurity importances; ``settings`` are those of its forest."""
+    run = start_training(spark, folder)
+    return named_importances(spark, run.preprocessing, fit_fill_model(run, **(settings or EVERYDAY_FOREST)), k)
+
+
+def batch_priority_scores(spark: SparkSession, folder: str, output: str | None = None,
+                          model_folder: str | None = None) -> DataFrame:
     """Score test readings with both models, add growth, hours to full, score, tier, action, rank; write."""
-    s = score_readings(spark, folder)
-    tt = _table(spark, folder).filter(F.col("split") == "test").select(
-        "reading_id", "latitude", "longitude", "locality", "collection_zone", "area_type", "bin_capacity_liters",
-        "sensor_fill_level_pct", "hours_since_collection")
-    x = s.join(tt, "reading_id").withColumn("cur", clip("sensor_fill_level_pct", 0.0, 100.0))
+    models, table = _models_and_table(spark, folder, model_folder)
+    x = models.score(table.where(F.col("split") == "test")).select(
+        "reading_id", "bin_id", "timestamp", *SCORES, "latitude", "longitude", "locality", "collection_zone",
+        "area_type", "bin_capacity_liters", "sensor_fill_level_pct", "hours_since_collection",
+        clip("sensor_fill_level_pct", 0.0, 100.0).alias("cur"))
     pred, prob = F.col("predicted_fill_6h_pct"), F.col("overflow_probability")
     x = x.withColumns({
         "predicted_fill_growth_6h_pct": pred - F.col("cur"),
@@ -324,63 +270,72 @@ def batch_priority_scores(spark: SparkSession, folder: str, output: str | None =
         "priority_score": priority_score(pred, prob, "cur"),
         "risk_level": risk_tier("cur", pred, prob),
     }).withColumn("recommended_action", batch_action("risk_level", "estimated_hours_to_full"))
-    from binwise.operators.ranking import global_rank
-
     ranked = global_rank(x.drop("cur"), [F.desc("priority_score"), F.asc("reading_id")], name="priority_rank")
     out = output or run_folder(spark, "priority_table")
     ranked.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
-def live_predictions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Per bin at ``as_of``: features of its latest reading, both models, tier and rank, plus
-    per-depot tier counts and at-risk bins on every row."""
-    m = train_models(spark, folder, EVERYDAY_FOREST, EVERYDAY_FOREST)
-    prep, fill, over, threshold = load_models(spark, m.folder)
-    tt = _table(spark, folder).filter(F.col("timestamp") <= as_of_literal(as_of))
-    latest = tt.groupBy("bin_id").agg(F.max_by("reading_id", F.struct("timestamp", "reading_id")).alias("reading_id"))
-    rows = tt.join(latest, ["bin_id", "reading_id"])
-    tb = Tables(spark, folder)
-    s = ml.score(prep, fill, over, rows, threshold).join(tb.bins.select("bin_id", "depot_id"), "bin_id")
-    s = s.withColumn("cur", round_half_up(clip("sensor_fill_level_pct", 0.0, 100.0), 1))
-    pred = F.least(F.col("predicted_fill_6h_pct"), F.lit(100.0))
-    prob = round_half_up(F.col("overflow_probability"), 1)
-    s = s.withColumns({"live_forecast": round_half_up(pred, 1), "live_probability": prob})
-    s = s.withColumns({
-        "priority_score": priority_score("live_forecast", "live_probability", "cur", "live"),
-        "urgency_tier": risk_tier("cur", "live_forecast", "live_probability", critical_prob=100.0 * threshold),
-    })
-    w = Window.partitionBy("depot_id").orderBy(F.desc("priority_score"), F.asc("bin_id"))
-    s = s.withColumn("priority_rank", F.row_number().over(w))
-    at_risk = F.col("urgency_tier").isin("EMERGENCY", "CRITICAL", "HIGH")
+#: Forecasts from here on count as overflow whatever the classifier says.
+LIVE_OVERFLOW_FORECAST = 95.0
+#: Slowest fill rate, in points per hour, that gives an estimate of the hours to full.
+LEAST_FILL_RATE = 0.01
+
+
+def live_decisions(scored: DataFrame, threshold: float) -> DataFrame:
+    """Displayed values, score, tier, action and hours to full of scored readings; rounded last."""
+    x = scored.withColumns({"cur": clip("sensor_fill_level_pct", 0.0, 100.0),
+                            "pred": clip("predicted_fill_6h_pct", 0.0, 100.0), "prob": F.col("overflow_probability")})
+    rate = F.col("fill_rate_6h_pct_per_hour")
+    hours = F.when(F.col("cur") >= 100, 0.0).when(
+        rate > LEAST_FILL_RATE, round_half_up(F.least((100.0 - F.col("cur")) / rate, F.lit(NEVER_HOURS)), 1)).otherwise(
+        NEVER_HOURS)
+    return x.select(
+        "depot_id", "bin_id", round_half_up("cur", 1).alias("current_fill_level_pct"),
+        round_half_up("pred", 1).alias("predicted_fill_6h_pct"),
+        round_half_up("prob", 1).alias("overflow_probability_pct"),
+        ((F.col("predicted_overflow") == 1) | (F.col("pred") >= LIVE_OVERFLOW_FORECAST)).alias("predicted_overflow"),
+        priority_score("pred", "prob", "cur", "live").alias("priority_score"),
+        risk_tier("cur", "pred", "prob", critical_prob=100.0 * threshold).alias("urgency_tier"),
+        hours.alias("estimated_hours_to_full")).withColumn("recommended_action", live_action("urgency_tier"))
+
+
+def live_predictions(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
+                     model_folder: str | None = None) -> DataFrame:
+    """Forecast, tier, action and rank of every active bin from its latest reading at ``as_of``.
+
+    Every row also holds its depot's number of bins at risk and in each tier.
+    """
+    models, table = _models_and_table(spark, folder, model_folder)
+    bins = Tables(spark, folder).bins.where("active").select("bin_id", "depot_id")
+    past = table.where(F.col("timestamp") <= as_of_literal(as_of)).join(bins, "bin_id")
+    latest = past.groupBy("bin_id").agg(F.max_by("reading_id", F.struct("timestamp", "reading_id")).alias("reading_id"))
+    s = live_decisions(models.score(past.join(latest, ["bin_id", "reading_id"])), models.threshold)
     depot = Window.partitionBy("depot_id")
-    s = s.withColumn("at_risk_bins", F.count_if(at_risk).over(depot))
-    for tier in TIERS:
-        s = s.withColumn(f"{tier.lower()}_bins", F.count_if(F.col("urgency_tier") == tier).over(depot))
-    return s.select("depot_id", "bin_id", F.col("cur").alias("current_fill_level_pct"),
-                    F.col("live_forecast").alias("predicted_fill_6h_pct"),
-                    F.col("live_probability").alias("overflow_probability_pct"), "predicted_overflow",
-                    "priority_score", "urgency_tier", "priority_rank", "at_risk_bins",
-                    *[f"{t.lower()}_bins" for t in TIERS])
+    at_risk = F.col("urgency_tier").isin("EMERGENCY", "CRITICAL", "HIGH")
+    return s.select(
+        "*", F.row_number().over(depot.orderBy(F.desc("priority_score"), F.asc("bin_id"))).alias("priority_rank"),
+        F.count_if(at_risk).over(depot).alias("at_risk_bins"),
+        *[F.count_if(F.col("urgency_tier") == t).over(depot).alias(f"{t.lower()}_bins") for t in TIERS])
 
 
-def model_evaluation_report(spark: SparkSession, folder: str) -> DataFrame:
+def model_evaluation_report(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
     """Long table of model quality on the test split: section, item, metric, value."""
-    m = train_models(spark, folder, EVERYDAY_FOREST, EVERYDAY_FOREST)
-    preds = spark.read.parquet(f"{m.folder}/test_predictions")
-    s = score_readings(spark, folder).join(preds.select("reading_id", FILL_LABEL, OVERFLOW_LABEL), "reading_id")
-    s = s.withColumn("absolute_error", F.abs(F.col(FILL_LABEL) - F.col("predicted_fill_6h_pct")))
-    tt = _table(spark, folder).select("reading_id", "area_type")
-    s = s.join(tt, "reading_id", "left")
+    models, table = _models_and_table(spark, folder, model_folder)
+    out = run_folder(spark, "test_scores")
+    models.score(table.where((F.col("split") == "test") & F.col(FILL_LABEL).isNotNull())).select(
+        "reading_id", "split", "area_type", FILL_LABEL, OVERFLOW_LABEL, *SCORES,
+        F.abs(F.col(FILL_LABEL) - F.col("predicted_fill_6h_pct")).alias("absolute_error")).write.parquet(out)
+    s = spark.read.parquet(out)
 
     def long(df, section, item_col, metrics):
         return df.select(F.lit(section).alias("section"), F.col(item_col).cast("string").alias("item"),
                          F.explode(F.array(*[F.struct(F.lit(x).alias("metric"), F.col(x).cast("double").alias("value"))
                                              for x in metrics])).alias("m")).select("section", "item", "m.metric", "m.value")
 
-    reg = long(m.fill_metrics, "regression", "split", ["rows", "mae", "rmse", "r2"])
+    reg = long(ev.regression_metrics(s, FILL_LABEL, "predicted_fill_6h_pct", by="split"), "regression", "split", ["rows", "mae", "rmse", "r2"])
     lab = s.select(F.col(OVERFLOW_LABEL).alias("label"), (F.col("overflow_probability") / 100.0).alias("p"))
-    cls = long(ev.confusion(lab, "label", ev.flag_at("p", m.threshold)).withColumn("item", F.lit("test")),
+    cls = long(ev.confusion(lab, "label", ev.flag_at("p", models.threshold)).withColumn("item", F.lit("test")),
                "classification", "item", ["tp", "fp", "tn", "fn", "accuracy", "precision", "recall", "f1"])
     tol = s.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("absolute_error") <= 5).alias("within")) \
         .withColumn("pct_within", 100.0 * F.col("within") / F.col("rows")).withColumn("item", F.lit("test"))
@@ -391,7 +346,7 @@ def model_evaluation_report(spark: SparkSession, folder: str) -> DataFrame:
     area = long(area, "error_by_area", "area_type", ["mean_error", "median_error", "max_error", "rows"])
     worst = s.orderBy(F.desc("absolute_error"), "reading_id").limit(20)
     worst = long(worst, "worst_predictions", "reading_id", ["absolute_error", "predicted_fill_6h_pct", FILL_LABEL])
-    imp = long(feature_importance(spark, folder), "feature_importance", "feature", ["importance"])
+    imp = long(named_importances(spark, models.preprocessing, models.fill), "feature_importance", "feature", ["importance"])
     out = reg
     for part in (cls, tol, area, worst, imp):
         out = out.unionByName(part)
