@@ -40,16 +40,16 @@ def lines_of(docs: DataFrame) -> DataFrame:
         F.col("line").rlike(r"\S"))
 
 
-def _united(members: Column, blocks: Column) -> Column:
+def _united(members: Column, one_block: Column) -> Column:
     """Array of (id, root): lines of a tile (id, block, s) with one root are linked through each other.
 
     Lines are taken one by one; each is compared with all before it and unites
-    the roots of those similar to it.  Lines of one block meet only if the group has
-    no other.
+    the roots of those similar to it.  A tile of ``one_block`` compares all its lines, any
+    other only those of different blocks.
     """
     def similar(x: Column, y: Column) -> Column:
         common, both = F.size(F.array_intersect(x["s"], y["s"])), F.size(x["s"]) + F.size(y["s"])
-        return (((blocks == 1) | (x["block"] != y["block"])) & (100 * F.size(x["s"]) >= PERCENT * F.size(y["s"]))
+        return ((one_block | (x["block"] != y["block"])) & (100 * F.size(x["s"]) >= PERCENT * F.size(y["s"]))
                 & (100 * F.size(y["s"]) >= PERCENT * F.size(x["s"])) & (100 * common >= PERCENT * (both - common)))
 
     def add(before: Column, x: Column) -> Column:
@@ -94,9 +94,9 @@ def similar_lines(docs: DataFrame) -> DataFrame:
     found = lines_of(docs).withColumn("id", F.xxhash64("line")).join(needed, place).dropDuplicates(place)
     sets = keep(found.select("id", shingles(F.col("line")).alias("s")), "line_sets")
     compared = tiles.join(sets, "id").groupBy(
-        "hub", "blocks", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).agg(
+        "hub", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).agg(
         F.collect_list(F.struct("id", "block", "s")).alias("members"))
-    links = compared.select(F.explode(_united(F.col("members"), F.col("blocks"))).alias("m")).select(
+    links = compared.select(F.explode(_united(F.col("members"), F.col("low") == F.col("high"))).alias("m")).select(
         F.col("m.id").alias("a"), F.col("m.root").alias("b"))
 
     linked = connected_components(links).join(own, F.col("node") == F.col("id")).select("id", "component", "at")
