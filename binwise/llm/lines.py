@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from binwise.llm.components import connected_components
 from binwise.llm.tables import keep, texts_of
 
-#: A shingle is so many characters from the start of a word on, across spaces.
+#: A shingle is so many characters from the start of a word on, across spaces; words longer than
+#: that have one from every character on until their end is read.
 SHINGLE = 12
 #: Lines are near-duplicates when 100 * shared shingles >= PERCENT * all their shingles.
 PERCENT = 75
@@ -19,9 +20,9 @@ BLOCK = 128
 
 
 def shingles(line: Column) -> Column:
-    """Distinct hashes of the characters that follow each word start."""
-    return F.array_distinct(F.transform(
-        F.regexp_extract_all(F.lower(line), F.lit(rf"(?=(.{{1,{SHINGLE}}}))\S+"), F.lit(1)), lambda s: F.xxhash64(s)))
+    """Distinct hashes of the shingles of a line, which hold each of its words in full."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(
+        F.lower(line), F.lit(rf"(?s)(?=(.{{1,{SHINGLE}}}))(?:\S(?=\S{{{SHINGLE}}})|\S+)"), F.lit(1)), lambda s: F.xxhash64(s)))
 
 
 def _bands(hashes: Column) -> Column:
