@@ -26,10 +26,9 @@ def shingles(line: Column) -> Column:
 
 
 def _bands(hashes: Column) -> Column:
-    """Band keys: the least hash after flipping fixed random bits stands for one random order of the shingles."""
+    """Band keys: the least of the shingles hashed anew with a seed stands for one random order of them."""
     def least(seed: int) -> Column:
-        mask = (seed + 1) * 0x9E3779B97F4A7C15 % (1 << 63)
-        return F.array_min(F.transform(hashes, lambda h: h.bitwiseXOR(F.lit(mask))))
+        return F.array_min(F.transform(hashes, lambda h: F.xxhash64(F.lit(seed), h)))
 
     return F.array(*[F.xxhash64(F.lit(b), *[least(b * HASHES_PER_BAND + k) for k in range(HASHES_PER_BAND)])
                      for b in range(BANDS)])
