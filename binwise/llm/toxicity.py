@@ -24,6 +24,10 @@ LEAST_COUNT, LEAST_Z = 5, 5.0
 PRIOR_WORDS = 10_000.0
 #: What every other word costs a segment.
 GAP_COST = 0.25
+#: A segment counts when a clean text of the same length holds one as good with at most this probability.
+SIGNIFICANCE = 0.05
+#: Share of the best segments of clean training texts that may come from wrong labels.
+DOUBTFUL_SHARE = 0.05
 
 
 def _forms(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -153,13 +157,39 @@ def toxic_passages(texts: DataFrame, evidence: dict[int, float]) -> DataFrame:
     return texts.mapInArrow(found, "doc_id long, words long, passages array<struct<first:bigint,end:bigint,score:double>>")
 
 
+def chance_segments(clean: DataFrame) -> tuple[float, float]:
+    """(rate, decay): n words of clean text hold about rate * n * exp(-decay * s) segments that score s or more.
+
+    ``clean`` (words, passages) are clean texts.  Scores beyond the least one fall off
+    exponentially; those of doubtful texts only count as high.  One further
+    segment with a decay of 1, that of exact log-odds, stands in where few are known.
+    """
+    scores = clean.select(F.explode("passages.score").alias("s"))
+    words = clean.agg(F.sum("words")).first()[0] or 1
+    n, least, high = scores.agg(F.count("*"), F.min("s"), F.percentile("s", F.lit(1 - DOUBTFUL_SHARE))).first()
+    if not n:
+        return 1 / words, 1.0
+    below, excess = scores.agg(F.count_if(F.col("s") < high), F.sum(F.least("s", F.lit(high)) - least)).first()
+    decay = (below + 1) / (excess + 1)
+    return (n + 1) / words * math.exp(decay * least), decay
+
+
+def significant_passages(passages: DataFrame, rate: float, decay: float) -> DataFrame:
+    """``passages`` without those that chance explains, and ``beyond``, how far the others exceed it in all."""
+    by_chance = F.log(F.lit(rate) * F.greatest("words", F.lit(1)))
+    most = math.log(-math.log1p(-SIGNIFICANCE))
+    return passages.withColumn("passages", F.filter("passages", lambda p: by_chance - decay * p["score"] <= most)).withColumn(
+        "beyond", F.aggregate("passages", F.lit(0.0), lambda a, p: a + decay * p["score"] - by_chance))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per document: doc_id, held_out, score (0 to 1, higher is more toxic), predicted, passages.
 
     Learns from ``labels`` (doc_id, toxic) outside the held-out fifth.  The best
-    score that chance brings about grows with the logarithm of a text's length,
-    as extreme values do; what the passages score beyond it is turned into a
-    probability on the training texts.  An empty or null text has no passages.
+    segment that chance brings about scores more the longer a text is, as extreme
+    values do; only passages that are significant for the text's length count.
+    What they score beyond chance is turned into a probability on the training
+    texts.  An empty or null text has no passages.
     Without both kinds of labels every score is 0.  Rows without doc_id are left
     out; repeated rows each get a score.
     """
@@ -168,12 +198,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     training = keep(training_labels(labels, "toxic"), "toxic_labels")
     evidence = word_evidence(texts, training)
     passages = keep(toxic_passages(texts, evidence), "passages")
-    beyond = F.aggregate("passages", F.lit(0.0), lambda a, p: a + p["score"]) - F.log(F.col("words") + 1.0)
     if evidence:
         # Bounded by training_labels.
-        sample = passages.join(F.broadcast(training), "doc_id").select(beyond.alias("x"), "label").toPandas()
-        slope, intercept = fit_logistic(sample["x"].to_numpy(), sample["label"].to_numpy())
-        score = 1 / (1 + F.exp(-(beyond * slope + intercept)))
+        labelled = passages.join(F.broadcast(training), "doc_id")
+        chance = chance_segments(labelled.where("label = 0"))
+        passages = significant_passages(passages, *chance)
+        sample = significant_passages(labelled, *chance).select("beyond", "label").toPandas()
+        slope, intercept = fit_logistic(sample["beyond"].to_numpy(), sample["label"].to_numpy())
+        score = 1 / (1 + F.exp(-(F.col("beyond") * slope + intercept)))
     else:
         score = F.lit(0.0)
     return passages.select("doc_id", held_out().alias("held_out"), score.alias("score"),
