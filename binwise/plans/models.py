@@ -104,7 +104,8 @@ def preprocess_fit(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- training
 
 
-#: Forests of the jobs that score readings, on all training rows; the two training jobs fit the full-size ones.
+#: Forests of the jobs that only build on scores, on all training rows; training jobs, score_readings and
+#: feature_importance fit the full-size ones.
 EVERYDAY_FOREST = {"numTrees": 20, "maxDepth": 8}
 
 
@@ -205,13 +206,15 @@ def train_overflow_model(spark: SparkSession, folder: str, **settings) -> DataFr
         F.col("f1").alias("test_f1"), F.lit(auc).cast("double").alias("test_roc_auc"))
 
 
-def _models_and_table(spark: SparkSession, folder: str, model_folder: str | None) -> tuple[Models, DataFrame]:
+def _models_and_table(spark: SparkSession, folder: str, model_folder: str | None,
+                      full_size: bool = False) -> tuple[Models, DataFrame]:
     """Models loaded from ``model_folder``, or trained now, and the table of features of all readings."""
     if model_folder:
         return load_models(spark, model_folder), build_training_table(spark, folder)
     run = start_training(spark, folder)
-    fit_fill_model(run, **EVERYDAY_FOREST)
-    fit_overflow_model(run, **EVERYDAY_FOREST)
+    settings = {} if full_size else EVERYDAY_FOREST
+    fit_fill_model(run, **settings)
+    fit_overflow_model(run, **settings)
     return load_models(spark, run.folder), run.table
 
 
@@ -220,7 +223,7 @@ SCORES = ["predicted_fill_6h_pct", "overflow_probability", "predicted_overflow"]
 
 def score_readings(spark: SparkSession, folder: str, model_folder: str | None = None) -> DataFrame:
     """Forecast, overflow probability and flag of every test reading."""
-    models, table = _models_and_table(spark, folder, model_folder)
+    models, table = _models_and_table(spark, folder, model_folder, full_size=True)
     return models.score(table.where(F.col("split") == "test")).select("reading_id", "bin_id", "timestamp", *SCORES)
 
 
@@ -251,7 +254,7 @@ def named_importances(spark: SparkSession, preprocessing: PipelineModel, fill: P
 def feature_importance(spark: SparkSession, folder: str, k: int = 20, **settings) -> DataFrame:
     """The fill forecaster's top ``k`` named impurity importances; ``settings`` are those of its forest."""
     run = start_training(spark, folder)
-    return named_importances(spark, run.preprocessing, fit_fill_model(run, **(settings or EVERYDAY_FOREST)), k)
+    return named_importances(spark, run.preprocessing, fit_fill_model(run, **settings), k)
 
 
 def batch_priority_scores(spark: SparkSession, folder: str, output: str | None = None,

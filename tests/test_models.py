@@ -110,6 +110,20 @@ def test_importances_are_named_and_sum_to_one(spark, run):
     assert any("=" in n for n in names) and names[:45] == NUMERIC_FEATURES
 
 
+def test_scores_and_importances_come_from_full_size_forests(spark, folder, monkeypatch):
+    """The wanted sizes are noted; small forests are fitted in their place to save time."""
+    wanted, fit = [], ml.fit_forest
+
+    def noted(forest, train):
+        wanted.append((forest.getNumTrees(), forest.getMaxDepth()))
+        return fit(forest.copy({forest.numTrees: 2, forest.maxDepth: 2}), train)
+
+    monkeypatch.setattr(ml, "fit_forest", noted)
+    assert models.feature_importance(spark, folder).count() == 20
+    assert models.score_readings(spark, folder).count() > 0
+    assert wanted == [(100, 20), (100, 20), (300, 18)]
+
+
 def test_preprocessing_fits_on_train_only(run):
     table = ml.cast_numeric(run.table)
     median = ml.exact_medians(table.where(F.col("split") == "train"), ["temperature_c"])["temperature_c"]
