@@ -29,6 +29,14 @@ def content_sorted(docs: DataFrame) -> DataFrame:
         {"__place": F.row_number().over(neighbours), "__sha": F.sha2("__text", 256)})
 
 
+def sorted_runs(docs: DataFrame) -> DataFrame:
+    """doc_id, __sha, __place and __size, the number of equal neighbours, of every document."""
+    run = Window.partitionBy("__start", "__run", "__text").orderBy("doc_id").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    return content_sorted(docs.select("doc_id", "text")).withColumn("__size", F.count("*").over(run)).select(
+        "doc_id", "__sha", "__place", "__size")
+
+
 def exact_copies(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, keep_id, group_size, kept, text_sha256.
 
@@ -36,8 +44,9 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     space; null counts as empty.  The smallest doc_id of equal texts stays, once
     if its row is repeated.  Rows without doc_id are left out.
     """
-    rows = keep(content_sorted(docs.select("doc_id", "text")).select("doc_id", "__sha", "__place"), "sorted")
-    groups = rows.groupBy("__sha").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    rows = keep(sorted_runs(docs), "sorted")
+    # The first of equal neighbours has their smallest doc_id and stands for all of them.
+    groups = rows.where("__place = 1").groupBy("__sha").agg(F.min("doc_id").alias("keep_id"), F.sum("__size").alias("group_size"))
     return rows.join(groups, "__sha").select(
         "doc_id", "keep_id", "group_size",
         ((F.col("doc_id") == F.col("keep_id")) & (F.col("__place") == 1)).alias("kept"),
