@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from binwise.llm import bpe, credentials, exact, jaccard, lines, packing, quality, sharding, toxicity, vectors
+from binwise.llm import bpe, credentials, exact, jaccard, lines, packing, periodic, quality, sharding, toxicity, vectors
 from binwise.llm.tables import read_table
 
 
@@ -59,3 +59,15 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with equal labels and a cosine of 0.98 or more."""
     return vectors.similar_vectors(read_table(spark, folder, "embeddings"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs of a repeated word sequence, its strongest run, and digests of all runs and of the collapsed text."""
+    best = F.col("best")
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    found = periodic.periodic_runs(docs).withColumn("best", periodic.strongest_run())
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), best["start"].alias("start"), best["length"].alias("length"),
+        best["period"].alias("period"), F.floor(1000 * best["length"] / best["period"]).alias("exponent_milli"),
+        F.sha2(F.concat_ws("", F.transform(listed, lambda r: F.concat(r, F.lit("\n")))), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))

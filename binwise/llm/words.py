@@ -67,9 +67,9 @@ def text_chunks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nd
         row = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, ends_word: np.ndarray = SPACE, stem: int | None = None
-                ) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every lower-cased (A-Z only) word, and each row's first word in that array.
+def word_hashes(data: np.ndarray, offsets: np.ndarray, ends_word: np.ndarray = SPACE, stem: int | None = None,
+                lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word, lower-cased (A-Z only) or as it is, and each row's first word in that array.
 
     With ``stem`` it is the hash of a word's first bytes, told apart from that of a whole word.
     """
@@ -88,7 +88,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, ends_word: np.ndarray = S
         ends = np.minimum(ends, starts + stem)
     power, inverse = _power_tables(n + 1)
     sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[_LOWER[data]] * power[:n], out=sums[1:])
+    np.cumsum(_BYTE_VALUES[_LOWER[data] if lower else data] * power[:n], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts] + np.uint64(stem or 0)), np.searchsorted(starts, offsets)
 
 
