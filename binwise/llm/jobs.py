@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from binwise.llm import bpe, credentials, exact, jaccard, lines, packing, periodic, quality, sharding, toxicity, vectors
+from binwise.llm import bpe, credentials, exact, jaccard, lines, packing, periodic, phrases, quality, sharding, toxicity, vectors
 from binwise.llm.tables import read_table
 
 
@@ -71,3 +71,8 @@ def run_digests(docs: DataFrame) -> DataFrame:
         best["period"].alias("period"), F.floor(1000 * best["length"] / best["period"]).alias("exponent_milli"),
         F.sha2(F.concat_ws("", F.transform(listed, lambda r: F.concat(r, F.lit("\n")))), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words occur together more than apart."""
+    return phrases.collocations(read_table(spark, folder, "documents"))

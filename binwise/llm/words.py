@@ -67,29 +67,38 @@ def text_chunks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nd
         row = end
 
 
+def word_bounds(data: np.ndarray, offsets: np.ndarray, ends_word: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of the rows begins and ends."""
+    inside = ~ends_word[data]
+    border = np.zeros(len(data) + 1, dtype=bool)
+    border[offsets] = True
+    starts = inside.copy()
+    starts[1:] &= ~inside[:-1] | border[1:-1]
+    ends = inside.copy()
+    ends[:-1] &= ~inside[1:] | border[1:-1]
+    return np.flatnonzero(starts), np.flatnonzero(ends) + 1
+
+
+def slice_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = True, salt: int = 0) -> np.ndarray:
+    """Hash of each slice of ``data``, lower-cased (A-Z only) or as it is."""
+    power, inverse = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[_LOWER[data] if lower else data] * power[:len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[starts] + np.uint64(salt))
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray, ends_word: np.ndarray = SPACE, stem: int | None = None,
                 lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, lower-cased (A-Z only) or as it is, and each row's first word in that array.
 
     With ``stem`` it is the hash of a word's first bytes, told apart from that of a whole word.
     """
-    n = len(data)
-    if n == 0:
+    if len(data) == 0:
         return np.empty(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
-    inside = ~ends_word[data]
-    border = np.zeros(n + 1, dtype=bool)
-    border[offsets] = True
-    starts = inside.copy()
-    starts[1:] &= ~inside[:-1] | border[1:-1]
-    ends = inside.copy()
-    ends[:-1] &= ~inside[1:] | border[1:-1]
-    starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
+    starts, ends = word_bounds(data, offsets, ends_word)
     if stem:
         ends = np.minimum(ends, starts + stem)
-    power, inverse = _power_tables(n + 1)
-    sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[_LOWER[data] if lower else data] * power[:n], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts] + np.uint64(stem or 0)), np.searchsorted(starts, offsets)
+    return slice_hashes(data, starts, ends, lower, stem or 0), np.searchsorted(starts, offsets)
 
 
 def shingle_sets(column: pa.Array, words: int = 5) -> Iterator[np.ndarray]:
