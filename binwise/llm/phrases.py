@@ -26,12 +26,12 @@ from binwise.session import ship_package
 LONGEST = 4
 FREQUENT = 30
 #: One document in so many belongs to the sample, which proposes phrases that occur there so often.
-SAMPLE_SHARE = 16
+SAMPLE_SHARE = 64
 SAMPLE_FREQUENT = 2
 #: Bits of the field of proposed phrases, as a power of two (16 MB).
 FIELD_BITS = 27
 #: Word sequences a worker gathers before it adds up equal ones and sends them on.
-GATHERED = 1 << 20
+GATHERED = 1 << 18
 #: A phrase goes if a longer one holds it in at least this percentage of its occurrences.
 HELD_PERCENT = 80
 
@@ -40,7 +40,7 @@ PIECE_ENDS = np.isin(np.arange(256), [*b".,;:!?\n\x0b\x0c\r"])
 WORD_ENDS = PIECE_ENDS | np.isin(np.arange(256), [*b" \t"])
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_COUNTS = pa.schema([("lang", pa.string()), ("head", pa.int64()), ("tail", pa.int64()), ("word", pa.string()), ("n", pa.int64())])
+_COUNTS = pa.schema([("head", pa.int64()), ("tail", pa.int64()), ("lang", pa.string()), ("word", pa.string()), ("n", pa.int64())])
 
 
 def _joined(head: np.ndarray, tail: np.ndarray) -> np.ndarray:
@@ -57,8 +57,8 @@ def _has(field: np.ndarray | None, phrases: np.ndarray) -> np.ndarray:
 
 
 def _sequences(words: np.ndarray, left: np.ndarray, known: np.ndarray | None, counted: np.ndarray | None
-               ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(places, heads, tails) of the phrases of 2, 3, ... words whose parts are known, without those counted before.
+               ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(heads, tails) of the phrases of 2, 3, ... words whose parts are known, without those counted before.
 
     ``left`` is how many words follow in the same piece, the word itself included.
     """
@@ -67,7 +67,7 @@ def _sequences(words: np.ndarray, left: np.ndarray, known: np.ndarray | None, co
     for size in range(2, LONGEST + 1):
         at = np.flatnonzero(inside[:-1] & inside[1:] & (left[:-1] >= size))
         head, tail, old = hashes[at], hashes[at + 1], before[at] & before[at + 1]
-        yield at[~old], head[~old], tail[~old]
+        yield head[~old], tail[~old]
         if size < LONGEST:
             own = _joined(head, tail)
             hashes, inside, before = np.zeros_like(words), np.zeros(len(words), dtype=bool), np.zeros(len(words), dtype=bool)
@@ -76,76 +76,79 @@ def _sequences(words: np.ndarray, left: np.ndarray, known: np.ndarray | None, co
                 before[at] = old & _has(counted, own)
 
 
-class _Tally:
-    """Gathered word sequences of one task, added up by language and sequence."""
-
-    def __init__(self) -> None:
-        self.langs: dict[str, int] = {}
-        self.parts: list[tuple] = []
-        self.size = 0
-
-    def add(self, lang: np.ndarray, head: np.ndarray, tail: np.ndarray, n: np.ndarray | None = None, words: np.ndarray | None = None) -> None:
-        n = np.ones(len(head), dtype=np.int64) if n is None else n
-        words = np.full(len(head), None, dtype=object) if words is None else words
-        self.parts.append((lang, head, tail, n, words))
-        self.size += len(head)
-
-    def batch(self) -> pa.RecordBatch:
-        lang, head, tail, n, words = (np.concatenate(c) for c in zip(*self.parts))
-        self.parts, self.size = [], 0
-        keys = _joined(head, tail)
-        order = np.argsort(keys, kind="stable")
-        first = np.flatnonzero(np.concatenate(([True], keys[order][1:] != keys[order][:-1])))
-        own = order[first]
-        names = pa.array(list(self.langs), pa.string()).take(pa.array(lang[own]))
-        return pa.RecordBatch.from_arrays(
-            [names, pa.array(head[own].view(np.int64)), pa.array(tail[own].view(np.int64)),
-             pa.array(words[own], pa.string()), pa.array(np.add.reduceat(n[order], first))], schema=_COUNTS)
+def _added_up(heads: list[np.ndarray], tails: list[np.ndarray]) -> pa.RecordBatch:
+    """One row for each phrase among the gathered ones."""
+    head, tail = np.concatenate(heads), np.concatenate(tails)
+    heads.clear()
+    tails.clear()
+    _, own, n = np.unique(_joined(head, tail), return_index=True, return_counts=True)
+    none = pa.nulls(len(own), pa.string())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(head[own].view(np.int64)), pa.array(tail[own].view(np.int64)), none, none, pa.array(n)], schema=_COUNTS)
 
 
 def count_phrases(docs: DataFrame, known: np.ndarray | None, counted: np.ndarray | None = None) -> DataFrame:
-    """(lang, head, tail, word, n): occurrences of phrases both of whose parts are in ``known``.
+    """(head, tail, lang, word, n): occurrences of phrases both of whose parts are in ``known``.
 
-    A word has itself as head and no tail (0); one row a language with neither counts all
-    words.  Phrases whose parts are in ``counted`` too were counted by an earlier pass.
+    A word has itself as head, no tail (0), and its language and spelling; a row of a
+    language without word counts all its words (head 0).  Phrases whose parts are in
+    ``counted`` too, and all words then, were counted by an earlier pass.
     """
     ship_package(docs.sparkSession)
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = _Tally()
+        names: dict[str, int] = {}
+        heads: list[np.ndarray] = []
+        tails: list[np.ndarray] = []
+        spelled: dict[tuple[int, int], list] = {}
+
+        def words_so_far() -> pa.RecordBatch:
+            columns = zip(*[(head, tail, *row) for (head, tail), row in spelled.items()])
+            batch = pa.RecordBatch.from_arrays(
+                [pa.array(np.array(c, dtype=np.uint64).view(np.int64)) if k < 2 else pa.array(c, _COUNTS.types[k])
+                 for k, c in enumerate(columns)], schema=_COUNTS)
+            spelled.clear()
+            return batch
+
         for batch in batches:
-            langs = np.array([tally.langs.setdefault(x, len(tally.langs)) for x in batch.column("lang").to_pylist()], dtype=np.int32)
+            langs = np.array([names.setdefault(x, len(names)) for x in batch.column("lang").to_pylist()], dtype=np.int32)
+            known_names, salts = list(names), slice_hashes(*_name_slices(list(names)))
             for row, data, offsets in text_chunks(batch.column("text")):
                 pieces = np.union1d(offsets, np.flatnonzero(PIECE_ENDS[data]))
                 starts, ends = word_bounds(data, pieces, WORD_ENDS)
                 if not len(starts):
                     continue
                 lang = langs[row + np.searchsorted(offsets, starts, side="right") - 1]
-                salts = slice_hashes(*_salts(list(tally.langs)))
                 words = mix(slice_hashes(data, starts, ends) ^ salts[lang])
                 last = np.searchsorted(starts, pieces)
                 left = np.repeat(last[1:], np.diff(last)) - np.arange(len(words))
                 if counted is None:
-                    _, at, n = np.unique(words, return_index=True, return_counts=True)
                     text = data.tobytes()
-                    spelled = np.array([text[a:b].lower().decode() for a, b in zip(starts[at].tolist(), ends[at].tolist())], dtype=object)
-                    tally.add(lang[at], words[at], np.zeros(len(at), dtype=np.uint64), n, spelled)
-                    used, n = np.unique(lang, return_counts=True)
-                    # The total of a language has the place of a phrase without words.
-                    tally.add(used, np.zeros(len(used), dtype=np.uint64), salts[used], n)
-                for at, head, tail in _sequences(words, left, known, counted):
-                    tally.add(lang[at], head, tail)
-                if tally.size >= GATHERED:
-                    yield tally.batch()
-        if tally.size:
-            yield tally.batch()
+                    for key, at, n in zip(*(x.tolist() for x in np.unique(words, return_index=True, return_counts=True))):
+                        if (key, 0) in spelled:
+                            spelled[key, 0][2] += n
+                        else:
+                            spelled[key, 0] = [known_names[lang[at]], text[starts[at]:ends[at]].lower().decode(), n]
+                    for k, n in zip(*(x.tolist() for x in np.unique(lang, return_counts=True))):
+                        spelled.setdefault((0, int(salts[k])), [known_names[k], None, 0])[2] += n
+                    if len(spelled) > GATHERED // 4:
+                        yield words_so_far()
+                for head, tail in _sequences(words, left, known, counted):
+                    heads.append(head)
+                    tails.append(tail)
+                if sum(map(len, heads)) >= GATHERED:
+                    yield _added_up(heads, tails)
+        if heads:
+            yield _added_up(heads, tails)
+        if spelled:
+            yield words_so_far()
 
     rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
-    parts = rows.mapInArrow(counts, "lang string, head long, tail long, word string, n long")
-    return parts.groupBy("lang", "head", "tail", "word").agg(F.sum("n").alias("n"))
+    parts = rows.mapInArrow(counts, "head long, tail long, lang string, word string, n long")
+    return parts.groupBy("head", "tail", "lang", "word").agg(F.sum("n").alias("n"))
 
 
-def _salts(langs: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _name_slices(langs: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The names of languages as bytes and where each begins and ends."""
     encoded = [x.encode() + b"\0" for x in langs]
     ends = np.cumsum([len(x) for x in encoded])
@@ -160,7 +163,7 @@ def _with_phrase(counts: DataFrame) -> DataFrame:
             phrase = np.where(tail == 0, head, _joined(head, tail))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(phrase.view(np.int64))], names=[*batch.schema.names, "phrase"])
 
-    return counts.mapInArrow(named, "lang string, head long, tail long, word string, n long, phrase long")
+    return counts.mapInArrow(named, "head long, tail long, lang string, word string, n long, phrase long")
 
 
 def _field(counts: DataFrame) -> np.ndarray:
@@ -176,7 +179,7 @@ def _field(counts: DataFrame) -> np.ndarray:
 
 
 def frequent_phrases(docs: DataFrame, least: int = FREQUENT) -> DataFrame:
-    """(lang, head, tail, word, n, phrase) of all phrases of up to LONGEST words that occur ``least`` times in their language.
+    """(head, tail, lang, word, n, phrase) of all phrases of up to LONGEST words that occur ``least`` times in their language.
 
     Includes the row of each language that counts all its words (head 0).
     """
@@ -214,10 +217,10 @@ def with_parts(counts: DataFrame) -> DataFrame:
     plain = counts.where("head != 0")
     parts = plain.where("tail = 0").select("lang", "phrase", F.lit(1).alias("size"), F.col("word").alias("text"), F.col("word").alias("last"),
                                            F.col("n").alias("a"), F.array("n").alias("firsts"), F.array("n").alias("lasts"))
-    rest = plain.where("tail != 0").select("lang", "phrase", "head", "tail", F.col("n").alias("a"))
+    rest = plain.where("tail != 0").select("phrase", "head", "tail", F.col("n").alias("a"))
     levels = []
     for size in range(2, LONGEST + 1):
-        own = _look_up(rest, "head", "tail", parts.withColumnRenamed("text", "begin"), "begin", "firsts")
+        own = _look_up(rest, "head", "tail", parts.withColumnRenamed("text", "begin"), "lang", "begin", "firsts")
         own = _look_up(own, "tail", "head", parts, "last", "lasts")
         parts = keep(own.select(
             "lang", "phrase", "head", "tail", F.lit(size).alias("size"), F.concat_ws(" ", "begin", "last").alias("text"), "last", "a",
