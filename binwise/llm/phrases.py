@@ -28,8 +28,8 @@ FREQUENT = 30
 #: One document in so many belongs to the sample, which proposes phrases that occur there so often.
 SAMPLE_SHARE = 64
 SAMPLE_FREQUENT = 2
-#: Bits of the field of proposed phrases, as a power of two (16 MB).
-FIELD_BITS = 27
+#: Bits of the field of proposed phrases, as a power of two (8 MB).
+FIELD_BITS = 26
 #: Word sequences a worker gathers before it adds up equal ones and sends them on.
 GATHERED = 1 << 18
 #: A phrase goes if a longer one holds it in at least this percentage of its occurrences.
@@ -143,7 +143,7 @@ def count_phrases(docs: DataFrame, known: np.ndarray | None, counted: np.ndarray
         if spelled:
             yield words_so_far()
 
-    rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
+    rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     parts = rows.mapInArrow(counts, "head long, tail long, lang string, word string, n long")
     return parts.groupBy("head", "tail", "lang", "word").agg(F.sum("n").alias("n"))
 
