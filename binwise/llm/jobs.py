@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from binwise.llm import bpe, credentials, exact, jaccard, lines, packing, periodic, phrases, quality, sharding, toxicity, vectors
+from binwise.llm import bpe, credentials, exact, jaccard, lines, packing, periodic, personal, phrases, quality, sharding, toxicity, vectors
 from binwise.llm.tables import read_table
 
 
@@ -76,3 +76,17 @@ def run_digests(docs: DataFrame) -> DataFrame:
 def top_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2000 phrases of each language whose words occur together more than apart."""
     return phrases.collocations(read_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data: counts by kind, a digest of the spans with a form of their own, and all spans."""
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return personal.personal_spans(read_table(spark, folder, "documents")).select(
+        "doc_id", *[of_kind(kind) for kind in personal.KINDS],
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != personal.BY_CONTEXT)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"), of_kind(personal.BY_CONTEXT))

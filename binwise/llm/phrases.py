@@ -5,8 +5,8 @@ these and their border: phrases not proposed whose parts all were.  Every freque
 phrase that was missed has a part on that border, so while frequent phrases turn up
 there, another pass counts what extends them; without any, the counts are complete.
 
-The proposed phrases travel to the workers as a bit field of fixed size.  Two phrases
-may share a bit, which makes a pass count more than it has to, never less.
+The proposed phrases travel to the workers as a bit field of fixed size, which can make
+a pass count more than it has to, never less.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from binwise.llm.bitfield import bit_field, in_field
 from binwise.llm.tables import keep
 from binwise.llm.words import mix, slice_hashes, text_chunks, word_bounds
 from binwise.session import ship_package
@@ -28,8 +29,6 @@ FREQUENT = 30
 #: One document in so many belongs to the sample, which proposes phrases that occur there so often.
 SAMPLE_SHARE = 64
 SAMPLE_FREQUENT = 2
-#: Bits of the field of proposed phrases, as a power of two (8 MB).
-FIELD_BITS = 26
 #: Word sequences a worker gathers before it adds up equal ones and sends them on.
 GATHERED = 1 << 18
 #: A phrase goes if a longer one holds it in at least this percentage of its occurrences.
@@ -49,11 +48,8 @@ def _joined(head: np.ndarray, tail: np.ndarray) -> np.ndarray:
 
 
 def _has(field: np.ndarray | None, phrases: np.ndarray) -> np.ndarray:
-    """Whether the bit of each phrase is set; without a field all are."""
-    if field is None:
-        return np.ones(len(phrases), dtype=bool)
-    slots = phrases >> np.uint64(64 - FIELD_BITS)
-    return (field[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    """Whether each phrase is in the field; without a field all are."""
+    return np.ones(len(phrases), dtype=bool) if field is None else in_field(field, phrases)
 
 
 def _sequences(words: np.ndarray, left: np.ndarray, known: np.ndarray | None, counted: np.ndarray | None
@@ -167,15 +163,8 @@ def _with_phrase(counts: DataFrame) -> DataFrame:
 
 
 def _field(counts: DataFrame) -> np.ndarray:
-    """The bit field of all phrases in ``counts``; its size does not depend on how many there are."""
-    slot = F.shiftrightunsigned("phrase", 64 - FIELD_BITS) + 1
-    parts = counts.where("head != 0").groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    field = np.zeros(1 << (FIELD_BITS - 3), dtype=np.uint8)
-    for part, bits in parts.toLocalIterator():
-        start = (part - 1) * len(bits)
-        field[start:start + len(bits)] = np.frombuffer(bits, dtype=np.uint8)
-    return field
+    """The bit field of all phrases in ``counts``."""
+    return bit_field(counts.where("head != 0"), "phrase")
 
 
 def frequent_phrases(docs: DataFrame, least: int = FREQUENT) -> DataFrame:

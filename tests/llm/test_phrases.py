@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from binwise.llm import phrases
+from binwise.llm import bitfield, phrases
 
 DOCS = "doc_id long, lang string, text string, phrase string, n long"
 
@@ -74,6 +74,6 @@ def test_scores_of_huge_counts_are_exact(spark):
 
 def test_bit_field_holds_what_was_put_in(spark):
     values = np.random.default_rng(1).integers(-2**63, 2**63, 500)
-    table = spark.createDataFrame([(int(v), 1) for v in values], "phrase long, head long")
-    field = phrases._field(table)
-    assert phrases._has(field, values.view(np.uint64)).all() and np.unpackbits(field).sum() == len(set(v >> (64 - phrases.FIELD_BITS) for v in values.tolist()))
+    field = bitfield.bit_field(spark.createDataFrame([(int(v),) for v in values], "v long"), "v")
+    assert bitfield.in_field(field, values.view(np.uint64)).all()
+    assert np.unpackbits(field).sum() == len({v >> (64 - bitfield.FIELD_BITS) for v in values.tolist()})
