@@ -109,8 +109,12 @@ def plan_bins(telemetry: DataFrame, bins: DataFrame, as_of=DEFAULT_AS_OF) -> Dat
     cur = clip("sensor_fill_level_pct", 0.0, 100.0)
     out = out.withColumn("cur", cur).withColumn(
         "pred", F.least(F.lit(FORECAST_CAP), F.col("cur") + F.col("recent_inflow")))
-    return (out.withColumn("prob", overflow_probability_pct("pred"))
-            .withColumn("priority_score", priority_score("pred", "prob", "cur", floor_forecast=False))
+    return with_plan_scores(out.withColumn("prob", overflow_probability_pct("pred")), as_of)
+
+
+def with_plan_scores(bins: DataFrame, as_of) -> DataFrame:
+    """``bins`` with the scores and tier that follow from ``cur``, ``pred`` and ``prob``, and the planning time."""
+    return (bins.withColumn("priority_score", priority_score("pred", "prob", "cur", floor_forecast=False))
             .withColumn("risk_level", risk_tier("cur", "pred", "prob"))
             .withColumn("selection_score", selection_score("priority_score", "prob", "cur", "pred"))
             .withColumn("as_of", as_of_literal(as_of)))

@@ -131,10 +131,15 @@ def fleet_plan(telemetry: DataFrame, bins: DataFrame, trucks: DataFrame, as_ofs=
     plan = plans[0]
     for p in plans[1:]:
         plan = plan.unionByName(p)
+    return plan_fleet(plan, trucks)
+
+
+def plan_fleet(plan: DataFrame, trucks: DataFrame) -> FleetPlan:
+    """All fleet-plan tables for bins scored at one or more planning times."""
     dispatch = selection.dispatch_list(plan)
     # The capped candidate lists, assignments and routes are small and feed several
     # outputs: pin them with a reliable checkpoint instead of recomputing them.
-    checkpoint_root(telemetry.sparkSession)
+    checkpoint_root(plan.sparkSession)
     cands = ro.with_routing_scores(dispatch).checkpoint(eager=True)
     assignments = ro.fleet_assignment(cands, trucks).checkpoint(eager=True)
     routes = ro.emergency_routes(assignments, cands, trucks).checkpoint(eager=True)
@@ -222,6 +227,15 @@ def leg_measures(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataF
                                                     "cross_km", "detour_km")
 
 
+def write_fleet_plan(plan: FleetPlan, folder: str) -> None:
+    """Write assignments, routes, costs, baseline comparison and summary partitioned by planning time."""
+    tables = {"assignments": plan.assignments, "routes": plan.totals, "route_costs": plan.costs,
+              "comparison": plan.comparison, "summary": plan.summary}
+    for name, df in tables.items():
+        df.withColumn("plan_time", F.date_format("as_of", "yyyyMMdd'T'HHmmss")).write.mode("errorifexists").partitionBy(
+            "plan_time").parquet(f"{folder}/{name}")
+
+
 def plan_fleet_routes(spark: SparkSession, folder: str, as_ofs=(DEFAULT_AS_OF,),
                       output: str | None = None) -> DataFrame:
     """Plan every depot at every planning time in one job and write all plan tables.
@@ -231,14 +245,8 @@ def plan_fleet_routes(spark: SparkSession, folder: str, as_ofs=(DEFAULT_AS_OF,),
     written routes are returned.
     """
     t = Tables(spark, folder)
-    fp = fleet_plan(t.telemetry, t.bins, t.trucks, tuple(as_ofs))
     out = output or run_folder(spark, "fleet_plan")
-    stamp = F.date_format("as_of", "yyyyMMdd'T'HHmmss")
-    tables = {"assignments": fp.assignments, "routes": fp.totals, "route_costs": fp.costs,
-              "comparison": fp.comparison, "summary": fp.summary}
-    for name, df in tables.items():
-        df.withColumn("plan_time", stamp).write.mode("errorifexists").partitionBy("plan_time").parquet(
-            f"{out}/{name}")
+    write_fleet_plan(fleet_plan(t.telemetry, t.bins, t.trucks, tuple(as_ofs)), out)
     routes = spark.read.parquet(f"{out}/routes")
     return routes.select("as_of", "depot_id", "truck_id", "stop_sequence", "bin_id", "route_decision",
                          "travel_distance_to_stop_km", "route_distance_km", "route_fuel_liters",
