@@ -45,7 +45,7 @@ def _spans(text: Column, kind: str, order: int) -> Column:
 
 
 def secret_spans(docs: DataFrame, owner: str = "source", repository: str = "doc_id") -> DataFrame:
-    """(row, doc_id, spans) for every document; each span has start, place, end, kind, owners, repositories, live.
+    """(row, doc_id, text_hash, spans) for every document; each span has start, place, end, kind, owners, repositories, live.
 
     Candidates are counted over the corpus by value: one found under fewer than
     COPIED_OWNERS owners is live, one that more owners hold is a copied example.
@@ -54,7 +54,7 @@ def secret_spans(docs: DataFrame, owner: str = "source", repository: str = "doc_
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     found = docs.where(F.col("doc_id").isNotNull()).select(
-        "doc_id", F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
+        "doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
         F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("repository"),
         F.concat(*[_spans(text, kind, k) for k, kind in enumerate(PATTERNS)]).alias("spans"))
     found = keep(found.withColumn("row", F.monotonically_increasing_id()), "candidates")
@@ -66,7 +66,7 @@ def secret_spans(docs: DataFrame, owner: str = "source", repository: str = "doc_
     judged = judged.where(F.col("kind").isin(*ALWAYS) | F.col("live"))
     spans = judged.groupBy("row").agg(F.sort_array(F.collect_list(
         F.struct("start", "place", "end", "kind", "owners", "repositories", "live"))).alias("spans"))
-    return found.select("row", "doc_id").join(spans, "row", "left")
+    return found.select("row", "doc_id", "text_hash").join(spans, "row", "left")
 
 
 def scan_secrets(docs: DataFrame) -> DataFrame:
@@ -96,8 +96,11 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     Rows without doc_id are left out.
     """
     live = secret_spans(docs).where("exists(spans, s -> s.live)").select(
-        F.col("doc_id").alias("__id"), F.expr("filter(spans, s -> s.live)").alias("__spans")).dropDuplicates(["__id"])
+        F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash"), F.expr("filter(spans, s -> s.live)").alias("__spans")).dropDuplicates(
+        ["__id", "__hash"])
     masked = F.aggregate("__spans", F.col("text"), lambda text, s: F.overlay(
         text, F.repeat(F.lit("*"), (s["end"] - s["start"]).cast("int")), (s["start"] + 1).cast("int"), F.lit(-1)))
-    return docs.where(F.col("doc_id").isNotNull()).join(live, F.col("doc_id") == F.col("__id"), "left").withColumn(
+    return docs.where(F.col("doc_id").isNotNull()).join(
+        # One doc_id may stand on several texts; equal texts have equal spans.
+        live, (F.col("doc_id") == F.col("__id")) & (F.xxhash64("text") == F.col("__hash")), "left").withColumn(
         "text", F.when(F.col("__spans").isNotNull(), masked).otherwise(F.col("text"))).select(*docs.columns)

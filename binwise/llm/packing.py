@@ -16,49 +16,70 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from binwise.llm.tables import keep, texts_of
+from binwise.llm.words import slice_hashes, text_chunks, word_bounds
 from binwise.session import ship_package
 
 #: Pieces longer than a quarter of a sequence are large; they are rounded up within so many groups of equal count.
 LARGE_SHARE = 4
 GROUPS = 16
-#: Distinct words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED = 100_000
-#: Bytes of text tokenized at once (a longer document is taken alone).
-TEXT_BYTES = 1 << 20
+#: Distinct words whose ids a Python worker remembers before it starts afresh; about 30 bytes each.
+REMEMBERED = 1_000_000
+#: Only spaces cut a text into the words that are tokenized on their own.
+SPACES = np.arange(256) == 32
 
-_tokenizers: dict[str, tuple] = {}
 
+class WordIds:
+    """Token ids of texts, each different word tokenized once.
 
-def _word_ids(path: str):
-    """Function from texts to the little-endian ids of each (four bytes an id)."""
-    if path not in _tokenizers:
+    The ids of all words lie one after another; a word is found by its hash in a sorted array.
+    """
+
+    def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
-        _tokenizers[path] = tokenizer, {}
-    tokenizer, seen = _tokenizers[path]
-
-    def ids(texts: list[str]) -> list[bytes]:
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.starts = np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
+        self.sizes, self.ids = np.empty(0, dtype=np.int32), np.empty(0, dtype=np.int32)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        found = [e.ids for k in range(0, len(words), 2000) for e in self.tokenizer.encode_batch_fast(words[k:k + 2000], add_special_tokens=False)]
+        sizes = np.array([len(ids) for ids in found], dtype=np.int32)
+        starts = len(self.ids) + np.cumsum(sizes, dtype=np.int64) - sizes
+        self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(found), dtype=np.int32, count=int(sizes.sum()))])
+        place = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.starts, self.sizes = (np.insert(old, place, new) for old, new in (
+            (self.hashes, hashes), (self.starts, starts), (self.sizes, sizes)))
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in ``data`` and where those of each text begin."""
         # The tokenizer drops white space, so words between spaces have ids of their own.
-        words = [text.split(" ") for text in texts]
-        if len(seen) > REMEMBERED:
-            seen.clear()
-        new = list(set().union(*words) - seen.keys())
-        for first in range(0, len(new), 2000):
-            part = new[first:first + 2000]
-            for word, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                seen[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return [b"".join([seen[w] for w in row]) for row in words]
+        starts, ends = word_bounds(data, offsets, SPACES)
+        hashes = slice_hashes(data, starts, ends, lower=False)
+        if len(self.hashes) > REMEMBERED:
+            self._forget()
+        different, first = np.unique(hashes, return_index=True)
+        new = ~np.isin(different, self.hashes, assume_unique=True)
+        if new.any():
+            text = data.tobytes()
+            self._learn(different[new], [text[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+        place = np.searchsorted(self.hashes, hashes)
+        sizes = self.sizes[place].astype(np.int64)
+        before = np.concatenate(([0], np.cumsum(sizes)))
+        ids = self.ids[np.repeat(self.starts[place] - before[:-1], sizes) + np.arange(before[-1])]
+        return ids, before[np.searchsorted(starts, offsets)]
+
 
-    return ids
+_tokenizers: dict[str, WordIds] = {}
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, with_ids: bool) -> DataFrame:
@@ -66,24 +87,19 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id
     ship_package(docs.sparkSession)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = _word_ids(tokenizer_file), np.array([end_id], dtype="<u4").tobytes()
-        task, ranks = TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype=np.int64)
+        tokenizer = _tokenizers.get(tokenizer_file) or _tokenizers.setdefault(tokenizer_file, WordIds(tokenizer_file))
+        task, ranks, end = TaskContext.get().partitionId(), np.zeros(capacity + 1, dtype=np.int64), np.array([end_id], dtype=np.int32)
         for batch in batches:
-            ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False).astype(np.int64))
-            first = 0
-            while first < batch.num_rows:
-                done = ends[first - 1] if first else 0
-                n = max(1, int(np.searchsorted(ends, done + TEXT_BYTES, side="right")) - first)
-                part = batch.slice(first, n)
-                first += n
+            for row, data, offsets in text_chunks(batch.column("text")):
+                every, first = tokenizer.encode(data, offsets)
                 rows = []
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode(part.column("text").to_pylist())):
-                    ids += end
-                    for k, start in enumerate(range(0, len(ids) // 4, capacity)):
-                        own = ids[4 * start:4 * (start + capacity)]
-                        length = len(own) // 4
-                        rows.append((doc_id, k, start, length, zlib.crc32(own), task, int(ranks[length]),
-                                     np.frombuffer(own, dtype="<i4") if with_ids else None))
+                for k, doc_id in enumerate(batch.column("doc_id").slice(row, len(offsets) - 1).to_pylist()):
+                    ids = np.concatenate([every[first[k]:first[k + 1]], end])
+                    for piece, start in enumerate(range(0, len(ids), capacity)):
+                        own = ids[start:start + capacity]
+                        length = len(own)
+                        rows.append((doc_id, piece, start, length, zlib.crc32(own.astype("<u4").tobytes()), task, int(ranks[length]),
+                                     own if with_ids else None))
                         ranks[length] += 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(values, kind) for values, kind in zip(zip(*rows), _PIECE.types)], schema=_PIECE)
