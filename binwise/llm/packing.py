@@ -29,8 +29,9 @@ LARGE_SHARE = 4
 GROUPS = 16
 #: Distinct words whose ids a Python worker remembers before it starts afresh; about 30 bytes each.
 REMEMBERED = 1_000_000
-#: Only spaces cut a text into the words that are tokenized on their own.
-SPACES = np.arange(256) == 32
+#: The tokenizer drops white space and parts letters from punctuation, so what lies between has ids of its own.
+LETTERS = np.array([c < 128 and chr(c).isalpha() for c in range(256)])
+MARKS = np.array([32 < c < 127 and not chr(c).isalnum() for c in range(256)])
 
 
 class WordIds:
@@ -62,13 +63,15 @@ class WordIds:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in ``data`` and where those of each text begin."""
-        # The tokenizer drops white space, so words between spaces have ids of their own.
-        starts, ends = word_bounds(data, offsets, SPACES)
+        cuts = np.flatnonzero(LETTERS[data[:-1]] & MARKS[data[1:]]) + 1
+        starts, ends = word_bounds(data, np.union1d(offsets, cuts))
         hashes = slice_hashes(data, starts, ends, lower=False)
         if len(self.hashes) > REMEMBERED:
             self._forget()
         different, first = np.unique(hashes, return_index=True)
-        new = ~np.isin(different, self.hashes, assume_unique=True)
+        place = np.searchsorted(self.hashes, different)
+        new = place == len(self.hashes)
+        new[~new] = self.hashes[place[~new]] != different[~new]
         if new.any():
             text = data.tobytes()
             self._learn(different[new], [text[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
