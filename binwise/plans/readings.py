@@ -177,4 +177,4 @@ def overflow_share(spark: SparkSession, folder: str, threshold: float = DEFAULT_
     s = _scores(spark, folder)
     flag = ((F.col("prob") / 100.0).cast("decimal(20,12)") >= F.lit(threshold).cast("decimal(20,12)"))
     return s.agg(F.count(F.lit(1)).alias("readings"), F.count_if(flag).alias("flagged")).withColumn(
-        "flagged_pct", F.lit(100.0) * F.col("flagged") / F.col("readings"))
+        "flagged_pct", F.try_divide(F.lit(100.0) * F.col("flagged"), "readings"))
