@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from binwise.operators.ranking import exact_quantiles
+
 #: Numeric reading columns summarised by ``describe``.
 READING_NUMERIC = ["sensor_fill_level_pct", "temperature_c", "humidity_pct", "rainfall_mm", "inflow_pct"]
 #: Buckets of the fill histogram.
@@ -42,16 +44,15 @@ def describe(df: DataFrame, columns=READING_NUMERIC) -> DataFrame:
     for i, c in enumerate(columns):
         x = F.col(c)
         aggs += [F.count(x).alias(f"c{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
-                 F.max(x).alias(f"hi{i}")]
+                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
     a = df.agg(*aggs)
     rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").alias("count"),
                               F.col(f"m{i}").alias("mean"),
                               F.when(F.col(f"c{i}") >= 2, F.col(f"s{i}")).alias("std"),
-                              F.col(f"lo{i}").alias("min"), F.col(f"q{i}")[0].alias("p25"),
-                              F.col(f"q{i}")[1].alias("p50"), F.col(f"q{i}")[2].alias("p75"),
-                              F.col(f"hi{i}").alias("max")) for i, c in enumerate(columns)])
-    return a.select(F.explode(rows).alias("r")).select("r.*")
+                              F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max")) for i, c in enumerate(columns)])
+    summary = a.select(F.explode(rows).alias("r")).select("r.*")
+    return summary.join(exact_quantiles(df, columns, (0.25, 0.5, 0.75)), "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min", *[F.col("quantiles")[k].alias(name) for k, name in enumerate(("p25", "p50", "p75"))], "max")
 
 
 def histogram(df: DataFrame, column: str, buckets: int = HISTOGRAM_BUCKETS) -> DataFrame:

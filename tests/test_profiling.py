@@ -46,3 +46,19 @@ def test_approximate_quantiles_and_distinct_counts(spark, sf001):
     exact = raw.groupby("reading_date")["bin_id"].nunique()
     for day, n in exact.items():
         assert abs(d.loc[day, "reporting_bins"] - n) <= max(1, 0.02 * n)
+
+
+def test_exact_quantiles_equal_numpy(spark):
+    import random
+
+    import numpy as np
+
+    from binwise.operators.ranking import exact_quantiles
+
+    rng = random.Random(4)
+    rows = [(rng.choice([None, 1.5, 2.0, 7.25]), rng.gauss(0, 9), None) for _ in range(500)]
+    got = {r.column_name: r.quantiles for r in exact_quantiles(
+        spark.createDataFrame(rows, "a double, b double, c double"), ["a", "b", "c"], (0.0, 0.25, 0.5, 0.9, 1.0)).collect()}
+    assert set(got) == {"a", "b"}
+    for k, name in enumerate("ab"):
+        assert np.allclose(got[name], np.quantile([r[k] for r in rows if r[k] is not None], (0.0, 0.25, 0.5, 0.9, 1.0)))
