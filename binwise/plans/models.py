@@ -104,8 +104,8 @@ def preprocess_fit(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- training
 
 
-#: Forests of the jobs that only build on scores, on all training rows; training jobs and feature_importance
-#: fit the full-size ones.
+#: Forests of the jobs that only build on scores, on all training rows; training jobs, score_readings and
+#: feature_importance fit the full-size ones.
 EVERYDAY_FOREST = {"numTrees": 20, "maxDepth": 8}
 
 
@@ -221,10 +221,10 @@ def _models_and_table(spark: SparkSession, folder: str, model_folder: str | None
 SCORES = ["predicted_fill_6h_pct", "overflow_probability", "predicted_overflow"]
 
 
-def score_readings(spark: SparkSession, folder: str, model_folder: str | None = None, full_size: bool = False) -> DataFrame:
+def score_readings(spark: SparkSession, folder: str, model_folder: str | None = None, full_size: bool = True) -> DataFrame:
     """Forecast, overflow probability and flag of every test reading, by the models saved in ``model_folder``.
 
-    Without a folder it trains models first: EVERYDAY_FOREST, or with ``full_size`` the large forests of the training jobs.
+    Without a folder it trains models first: the large forests of the training jobs, or EVERYDAY_FOREST unless ``full_size``.
     """
     models, table = _models_and_table(spark, folder, model_folder, full_size)
     return models.score(table.where(F.col("split") == "test")).select("reading_id", "bin_id", "timestamp", *SCORES)
