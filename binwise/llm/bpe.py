@@ -17,6 +17,15 @@ from binwise.session import ship_package
 #: Splits a text into the pieces that are encoded on their own.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Letters and numbers that Unicode has had since version 17 only (hexadecimal code points); they count as neither here.
+LATER = """
+558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8
+16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128
+1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+
 #: Distinct cuttings a Python worker remembers before it starts afresh.
 REMEMBERED = 500_000
 #: Documents whose new words are encoded by one query.
@@ -39,12 +48,13 @@ WITH RECURSIVE step(word, symbols) AS (
 SELECT word, arg_min(symbols, length(symbols)) AS symbols FROM step GROUP BY word
 """
 
-#: Ordered aggregation puts the bytes of each word's tokens together again.
+#: Ordered aggregation puts the bytes of all tokens together again, with a space before each word.
 DECODE = """
-SELECT word, any_value(symbols) AS symbols, string_agg(bytes, '' ORDER BY pos) AS decoded
+SELECT string_agg(if(pos = 1, ' ', '') || bytes, '' ORDER BY word, pos)
 FROM (SELECT word, symbols, unnest(range(1, length(symbols) + 1)) AS pos FROM encoded)
 JOIN vocabulary ON symbol = substring(symbols, pos, 1)
-GROUP BY word
+GROUP BY word // 64
+ORDER BY word // 64
 """
 
 
@@ -54,6 +64,12 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def later_characters() -> str:
+    """All characters of ``LATER``."""
+    runs = [[int(c, 16) for c in run.split("-")] for run in LATER.split()]
+    return "".join([chr(c) for run in runs for c in range(run[0], run[-1] + 1)])
+
+
 def _solid(word: str) -> bool:
     """Whether a word is not empty and has no white space at its ends."""
     return bool(word) and not word[0].isspace() and not word[-1].isspace()
@@ -66,7 +82,12 @@ class Encoder:
         self.con = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         symbol = {token: chr(rank + FIRST_CHARACTER) for token, rank in ranks.items()}
         self.bytes = {c: symbol[bytes([c])] for c in range(256)}
-        self.split = regex.compile(SPLIT)
+        self.split, self.later = regex.compile(SPLIT), frozenset(later_characters())
+        later = "".join([rf"\U{c:0>8}" if c != "-" else c for run in LATER.split() for c in regex.split("(-)", run)])
+        pattern = SPLIT.replace(r"[^\s\p{L}\p{N}]", rf"[[^\s\p{{L}}\p{{N}}][{later}]]")
+        for kind in r" ?\p{L}", r" ?\p{N}":
+            pattern = pattern.replace(kind, f" ?[{kind[2:]}--[{later}]]")
+        self.split_later = regex.compile(pattern, regex.V1)
         pairs = [(symbol[t[:k]] + symbol[t[k:]], rank) for t, rank in ranks.items()
                  for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks]
         merges = pa.table({"pair": pa.array([p for p, _ in pairs], pa.string()),
@@ -84,11 +105,15 @@ class Encoder:
         self.con.register("words", pa.table({"word": pa.array(range(len(pieces)), pa.int32()),
                                              "symbols": pa.array(symbols, pa.string())}))
         self.con.execute(f"CREATE OR REPLACE TEMP TABLE encoded AS {CONTRACT}", {"first": FIRST_CHARACTER})
-        return {pieces[w]: ("".join([self.ids[c] for c in tokens]), bytes.fromhex(text))
-                for w, tokens, text in self.con.execute(DECODE).fetchall()}
+        tokens = self.con.execute("SELECT symbols FROM encoded ORDER BY word").fetchall()
+        decoded = "".join([text for text, in self.con.execute(DECODE).fetchall()]).split()
+        return {piece: ("".join([self.ids[c] for c in own]), bytes.fromhex(text))
+                for piece, (own,), text in zip(pieces, tokens, decoded, strict=True)}
 
     def _learn(self, words: dict[str | tuple[str], str]) -> None:
-        split = {key: self.split.findall(text) for key, text in words.items()}
+        # The slower pattern is for the rare texts with characters that the plain one takes for letters.
+        pattern = self.split if self.later.isdisjoint("".join(words.values())) else self.split_later
+        split = {key: pattern.findall(text) for key, text in words.items()}
         found = self._pieces(set().union(*split.values())) if split else {}
         for key, pieces in split.items():
             self.seen[key] = "".join([found[p][0] for p in pieces]), b"".join([found[p][1] for p in pieces])

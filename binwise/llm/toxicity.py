@@ -18,8 +18,8 @@ from binwise.session import ship_package
 #: A word is known by itself or, if rare, by its first bytes: inflected forms share a stem.
 STEMS = (None, 7, 6, 5, 4)
 #: Least number of toxic training texts that hold a word or stem, and the least standard score of its
-#: log-odds, for it to count.
-LEAST_COUNT, LEAST_Z = 5, 5.0
+#: log-odds, for it to count, given so many toxic training texts or more.
+LEAST_COUNT, LEAST_Z, ENOUGH_TEXTS = 5, 5.0, 100
 #: Occurrences that the corpus-wide frequencies weigh as, against those in the labelled texts.
 PRIOR_WORDS = 10_000.0
 #: What every other word costs a segment.
@@ -59,6 +59,12 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array([totals[0], *zeros.tolist()], pa.int64())], names=["form", "ones", "zeros"])
 
 
+def least_evidence(toxic_texts: int) -> tuple[int, float]:
+    """Least count and standard score of a word: both fall with the root of the number of texts, as a score does."""
+    share = min(1.0, math.sqrt(toxic_texts / ENOUGH_TEXTS))
+    return max(3, math.ceil(LEAST_COUNT * share)), LEAST_Z * share
+
+
 def word_evidence(texts: DataFrame, labels: DataFrame) -> dict[int, float]:
     """Log-odds of the words and stems that mark toxic texts.
 
@@ -72,7 +78,8 @@ def word_evidence(texts: DataFrame, labels: DataFrame) -> dict[int, float]:
     total = counts.where("form IS NULL").first()
     if not total or not total.ones or not total.zeros:
         return {}
-    marked = counts.where(F.col("form").isNotNull() & (F.col("ones") >= LEAST_COUNT)
+    least_count, least_z = least_evidence(labelled.where("label = 1").count())
+    marked = counts.where(F.col("form").isNotNull() & (F.col("ones") >= least_count)
                           & (F.col("ones") * total.zeros > 3.0 * F.col("zeros") * total.ones)).collect()
     table = np.sort(np.array([r.form for r in marked], dtype=np.int64).view(np.uint64))
 
@@ -95,7 +102,7 @@ def word_evidence(texts: DataFrame, labels: DataFrame) -> dict[int, float]:
         prior = PRIOR_WORDS * max(corpus[r.form], 1) / max(corpus[None], 1)
         ones, zeros = r.ones + prior, r.zeros + prior
         odds = math.log(ones / (total.ones + PRIOR_WORDS - ones)) - math.log(zeros / (total.zeros + PRIOR_WORDS - zeros))
-        if odds / math.sqrt(1 / ones + 1 / zeros) >= LEAST_Z:
+        if odds / math.sqrt(1 / ones + 1 / zeros) >= least_z:
             evidence[r.form] = odds
     return evidence
 
