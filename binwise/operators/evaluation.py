@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from binwise.operators.ranking import global_prefix_sums
+from binwise.operators.ranking import global_prefix_sums, quantiles_of_counts
 
 #: Threshold grid of the sweep: i / 100 for i = 5..95.
 SWEEP_RANGE = (5, 95)
@@ -138,3 +138,14 @@ def class_weights(df: DataFrame, label: str) -> DataFrame:
     g = df.groupBy(F.col(label).alias("label")).agg(F.count(F.lit(1)).alias("row_count"))
     n = F.sum("row_count").over(Window.partitionBy())
     return g.withColumn("weight", n / (2 * F.col("row_count")))
+
+
+def error_by(scored: DataFrame, group: str) -> DataFrame:
+    """Mean, exact median and largest ``absolute_error`` and row count per value of ``group`` (nulls are one value).
+
+    Everything comes from the number of rows per error, so a group with most of
+    the rows is spread over many tasks.  Rows without an error are left out.
+    """
+    counts = scored.where("absolute_error IS NOT NULL").groupBy(group, F.col("absolute_error").alias("value")).agg(F.count("*").alias("n"))
+    return quantiles_of_counts(counts, [group], [0.5]).select(
+        group, F.col("mean").alias("mean_error"), F.col("quantiles")[0].alias("median_error"), F.col("max").alias("max_error"), "rows")

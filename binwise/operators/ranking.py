@@ -66,27 +66,36 @@ def global_prefix_sums(df: DataFrame, order: Sequence[Column], cols: Sequence[st
     return out.drop("_gp_pid", *[f"_gp_l_{c}" for c in cols], *[f"_gp_o_{c}" for c in cols])
 
 
-def exact_quantiles(df: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> DataFrame:
-    """(column_name, quantiles): exact quantiles of numeric columns, linear between two values, nulls left out.
+def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], shares: Sequence[float]) -> DataFrame:
+    """``keys``, rows, mean, max and exact ``quantiles`` (linear between two values) of each group.
 
-    Rows are first counted by value, so no task holds all values of a column.
-    A column without values has no row.
+    ``counts`` (keys, value, n) holds every value of a group once, with its number
+    of rows and no null value, so no task needs all rows of a group.  Null keys
+    form groups of their own.
     """
-    each = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns]))
-    counts = df.select(each.alias("c")).select("c.*").where("value is not null").groupBy("column_name", "value").agg(F.count("*").alias("n"))
-    upto = global_prefix_sums(counts, [F.col("column_name"), F.col("value")], ["n"])
-    # One row a column: where its values begin and how many there are.
-    spans = F.broadcast(upto.groupBy("column_name").agg(F.min(F.col("n_upto") - F.col("n")).alias("begin"), F.sum("n").alias("rows")))
-    places = upto.join(spans, "column_name").withColumn("upto", F.col("n_upto") - F.col("begin"))
-    bounds = []
+    # Structs with the same nulls are equal, unlike the nulls themselves.
+    keyed = counts.select(F.struct(*keys).alias("key"), "value", "n")
+    upto = global_prefix_sums(keyed, [F.col("key"), F.col("value")], ["n"])
+    # Where the values of each group begin and how many there are.
+    spans = upto.groupBy("key").agg(F.min(F.col("n_upto") - F.col("n")).alias("begin"), F.sum("n").alias("rows"))
+    places = upto.join(spans, "key").withColumn("upto", F.col("n_upto") - F.col("begin"))
+    bounds, between = [], []
     for k, share in enumerate(shares):
         place = F.lit(share) * (F.col("rows") - 1)
         for name, own in ((f"low{k}", F.floor(place)), (f"high{k}", F.ceil(place))):
             bounds.append(F.min(F.when(F.col("upto") > own, F.col("value"))).alias(name))
-    found = places.groupBy("column_name", "rows").agg(*bounds)
-    between = []
-    for k, share in enumerate(shares):
-        place = F.lit(share) * (F.col("rows") - 1)
         part = place - F.floor(place)
         between.append(F.when(part == 0, F.col(f"low{k}")).otherwise((1 - part) * F.col(f"low{k}") + part * F.col(f"high{k}")))
-    return found.select("column_name", F.array(*between).alias("quantiles"))
+    found = places.groupBy("key", "rows").agg(
+        F.sum(F.col("value") * F.col("n")).alias("total"), F.max("value").alias("max"), *bounds)
+    return found.select("key.*", "rows", (F.col("total") / F.col("rows")).alias("mean"), "max", F.array(*between).alias("quantiles"))
+
+
+def exact_quantiles(df: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> DataFrame:
+    """(column_name, quantiles): exact quantiles of numeric columns, linear between two values, nulls left out.
+
+    A column without values has no row.
+    """
+    each = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns]))
+    counts = df.select(each.alias("c")).select("c.*").where("value is not null").groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    return quantiles_of_counts(counts, ["column_name"], shares).select("column_name", "quantiles")

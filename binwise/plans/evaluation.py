@@ -105,6 +105,4 @@ def error_by_area(spark: SparkSession, folder: str) -> DataFrame:
     """Mean, exact median, max and count of forecast error per area type on the test split."""
     t = Tables(spark, folder)
     s = _split(spark, folder, "test").join(t.bins.select("bin_id", "area_type"), "bin_id", "left")
-    return s.groupBy("area_type").agg(
-        F.avg("absolute_error").alias("mean_error"), F.median("absolute_error").alias("median_error"),
-        F.max("absolute_error").alias("max_error"), F.count(F.lit(1)).alias("rows"))
+    return ev.error_by(s, "area_type")

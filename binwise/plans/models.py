@@ -346,10 +346,7 @@ def model_evaluation_report(spark: SparkSession, folder: str, model_folder: str
     tol = s.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("absolute_error") <= 5).alias("within")) \
         .withColumn("pct_within", 100.0 * F.col("within") / F.col("rows")).withColumn("item", F.lit("test"))
     tol = long(tol, "tolerance", "item", ["rows", "within", "pct_within"])
-    area = s.groupBy("area_type").agg(F.avg("absolute_error").alias("mean_error"),
-                                      F.median("absolute_error").alias("median_error"),
-                                      F.max("absolute_error").alias("max_error"), F.count(F.lit(1)).alias("rows"))
-    area = long(area, "error_by_area", "area_type", ["mean_error", "median_error", "max_error", "rows"])
+    area = long(ev.error_by(s, "area_type"), "error_by_area", "area_type", ["mean_error", "median_error", "max_error", "rows"])
     worst = s.orderBy(F.desc("absolute_error"), "reading_id").limit(20)
     worst = long(worst, "worst_predictions", "reading_id", ["absolute_error", "predicted_fill_6h_pct", FILL_LABEL])
     imp = long(named_importances(spark, models.preprocessing, models.fill), "feature_importance", "feature", ["importance"])

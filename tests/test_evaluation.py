@@ -59,3 +59,10 @@ def test_class_report_and_weights(scored):
     assert rep["weighted avg"]["support"] == len(ROWS)
     w = {r["label"]: r["weight"] for r in ev.class_weights(scored, "label").collect()}
     assert w[1] == pytest.approx(len(ROWS) / (2 * 4)) and w[0] == pytest.approx(len(ROWS) / (2 * 5))
+
+
+def test_error_by_keeps_null_groups_and_ties(spark):
+    rows = [("a", 1.0), ("a", 1.0), ("a", 4.0), ("a", 9.5), (None, 2.0), (None, 3.0), ("b", 0.0), ("b", None)]
+    got = {r.area: tuple(r)[1:] for r in ev.error_by(spark.createDataFrame(rows, "area string, absolute_error double"), "area").collect()}
+    assert got == {"a": (3.875, 2.5, 9.5, 4), None: (2.5, 2.5, 3.0, 2), "b": (0.0, 0.0, 0.0, 1)}
+    assert ev.error_by(spark.createDataFrame([], "area string, absolute_error double"), "area").count() == 0
