@@ -19,19 +19,25 @@ BANDS, HASHES_PER_BAND = 8, 2
 BLOCK = 128
 
 
+def _shingle_texts(line: Column) -> Column:
+    """Shingles of a line, repeated ones too, which hold each of its words in full."""
+    return F.regexp_extract_all(F.lower(line), F.lit(rf"(?s)(?=(.{{1,{SHINGLE}}}))(?:\S(?=\S{{{SHINGLE}}})|\S+)"), F.lit(1))
+
+
 def shingles(line: Column) -> Column:
-    """Distinct hashes of the shingles of a line, which hold each of its words in full."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(
-        F.lower(line), F.lit(rf"(?s)(?=(.{{1,{SHINGLE}}}))(?:\S(?=\S{{{SHINGLE}}})|\S+)"), F.lit(1)), lambda s: F.xxhash64(s)))
+    """Distinct hashes of the shingles of a line."""
+    return F.array_distinct(F.transform(_shingle_texts(line), lambda s: F.xxhash64(s)))
 
 
-def _bands(hashes: Column) -> Column:
-    """Band keys: the least of the shingles hashed anew with a seed stands for one random order of them."""
-    def least(seed: int) -> Column:
-        return F.array_min(F.transform(hashes, lambda h: F.xxhash64(F.lit(seed), h)))
+def band_keys(hashes: DataFrame) -> DataFrame:
+    """(id, bands) of every line whose shingle hashes are the rows ``hashes`` (id, h).
 
-    return F.array(*[F.xxhash64(F.lit(b), *[least(b * HASHES_PER_BAND + k) for k in range(HASHES_PER_BAND)])
-                     for b in range(BANDS)])
+    The least of the shingles hashed anew with a seed stands for one random order
+    of them.  Shingles are rows, so that plain aggregates find all minima.
+    """
+    least = hashes.groupBy("id").agg(*[F.min(F.xxhash64(F.lit(k), "h")).alias(f"least{k}") for k in range(BANDS * HASHES_PER_BAND)])
+    return least.select("id", F.array(*[F.xxhash64(F.lit(b), *[f"least{b * HASHES_PER_BAND + k}" for k in range(HASHES_PER_BAND)])
+                                        for b in range(BANDS)]).alias("bands"))
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -75,12 +81,13 @@ def similar_lines(docs: DataFrame) -> DataFrame:
     its first line in order of doc_id and line_no is kept.  Rows without doc_id
     are left out; of repeated rows each line gets a row of its own.
     """
-    rows = lines_of(docs).select("doc_id", "line_no", F.xxhash64("line").alias("id"), shingles(F.col("line")).alias("s"))
-    rows = keep(rows.select("doc_id", "line_no", "id", _bands(F.col("s")).alias("bands")), "lines")
+    rows = keep(lines_of(docs).select("doc_id", "line_no", F.xxhash64("line").alias("id")), "lines")
     own = keep(rows.groupBy("id").agg(F.min(F.struct("doc_id", "line_no")).alias("at")), "own_lines")
 
     # All that meet in a band are compared in the group of its least line, so groups that several bands find merge.
-    meeting = rows.select("id", F.explode("bands").alias("band"))
+    hashes = lines_of(docs).select(F.xxhash64("line").alias("id"), F.explode(_shingle_texts(F.col("line"))).alias("s"))
+    bands = keep(band_keys(hashes.select("id", F.xxhash64("s").alias("h"))), "line_bands")
+    meeting = bands.select("id", F.explode("bands").alias("band"))
     hubs = keep(meeting.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where(
         "hub <> last").select("band", "hub"), "line_hubs")
     groups = keep(meeting.join(hubs, "band").select("hub", "id").distinct(), "line_groups")
