@@ -165,25 +165,26 @@ def toxic_passages(texts: DataFrame, evidence: dict[int, float]) -> DataFrame:
 
 
 def chance_segments(clean: DataFrame) -> tuple[float, float]:
-    """(rate, decay): n words of clean text hold about rate * n * exp(-decay * s) segments that score s or more.
+    """(log_rate, decay): n words of clean text hold about n * exp(log_rate - decay * s) segments that score s or more.
 
     ``clean`` (words, passages) are clean texts.  Scores beyond the least one fall off
     exponentially; those of doubtful texts only count as high.  One further
     segment with a decay of 1, that of exact log-odds, stands in where few are known.
+    Nearly equal scores fall off so fast that only the logarithm of the rate can be held.
     """
     scores = clean.select(F.explode("passages.score").alias("s"))
     words = clean.agg(F.sum("words")).first()[0] or 1
     n, least, high = scores.agg(F.count("*"), F.min("s"), F.percentile("s", F.lit(1 - DOUBTFUL_SHARE))).first()
     if not n:
-        return 1 / words, 1.0
+        return -math.log(words), 1.0
     below, excess = scores.agg(F.count_if(F.col("s") < high), F.sum(F.least("s", F.lit(high)) - least)).first()
     decay = (below + 1) / (excess + 1)
-    return (n + 1) / words * math.exp(decay * least), decay
+    return math.log((n + 1) / words) + decay * least, decay
 
 
-def significant_passages(passages: DataFrame, rate: float, decay: float) -> DataFrame:
+def significant_passages(passages: DataFrame, log_rate: float, decay: float) -> DataFrame:
     """``passages`` without those that chance explains, and ``beyond``, how far the others exceed it in all."""
-    by_chance = F.log(F.lit(rate) * F.greatest("words", F.lit(1)))
+    by_chance = F.log(F.greatest("words", F.lit(1))) + log_rate
     most = math.log(-math.log1p(-SIGNIFICANCE))
     return passages.withColumn("passages", F.filter("passages", lambda p: by_chance - decay * p["score"] <= most)).withColumn(
         "beyond", F.aggregate("passages", F.lit(0.0), lambda a, p: a + decay * p["score"] - by_chance))
