@@ -52,6 +52,15 @@ def test_parts_make_one_forest_of_the_wanted_size(run, spark):
         assert abs(r["raw_forecast"] - sum(trees) / len(trees)) < 1e-9
 
 
+def test_large_training_sets_are_not_copied_for_every_part(run, monkeypatch):
+    train = run.split("train").select("features", models.FILL_LABEL)
+    rows = train.count()
+    for partitions, parts in ((3, 2), (8, 1)):
+        monkeypatch.setattr(ml, "ROWS_PER_PARTITION", -(-rows // partitions))
+        model = ml.fit_forest(ml.fill_forest(numTrees=4, maxDepth=2), train)
+        assert [part.getNumTrees for part in model.stages] == [4 // parts] * parts
+
+
 def test_scores_do_not_depend_on_partitioning(spark, run):
     saved = models.load_models(spark, run.folder)
     rows = run.table.where(F.col("split") == "test")
