@@ -89,6 +89,11 @@ def test_lags_and_history_match_brute_force(telemetry):
         assert roll[rid]["avg_fill_24h_pct"] == pytest.approx(w["avg24"], abs=0.005 + 1e-9)
 
 
+def test_means_over_many_readings_are_not_added_up_anew(telemetry, capsys):
+    features.rolling_features(telemetry).explain()
+    assert "RowFrame, -167" not in capsys.readouterr().out
+
+
 def test_pickup_timeline_counts_and_last_pickup(spark):
     from binwise.sources.schemas import BINS, COLLECTIONS
 
