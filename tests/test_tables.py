@@ -2,8 +2,9 @@
 
 import datetime as dt
 
-from binwise.plans.tables import export_csv
+from binwise.plans.tables import export_csv, scan_csv
 from binwise.sources import ingest, maintenance
+from binwise.sources import tables as sources
 from binwise.sources.schemas import BIN_UPDATES, BINS, COLLECTIONS, DRIVER_EVENTS, PROFILES, TELEMETRY
 
 T0 = dt.datetime(2025, 3, 1, 6, 0)
@@ -88,3 +89,11 @@ def test_exported_text_reads_back_equal(spark, tmp_path):
     df = spark.createDataFrame([(k, t, t) for k, t in enumerate(texts)], "k int, a string, b string")
     report = export_csv({"texts": df}, str(tmp_path)).first()
     assert (report.rows_written, report.rows_read, report.read_back_equal) == (len(texts), len(texts), True)
+
+
+def test_scanned_files_hold_a_bounded_number_of_rows(spark, data_root, monkeypatch):
+    assert int(sources.CSV_OPTIONS["maxRecordsPerFile"]) <= 1_000_000
+    monkeypatch.setitem(sources.CSV_OPTIONS, "maxRecordsPerFile", "1000")
+    readings = scan_csv(spark, f"{data_root}/sf0.001")
+    rows = readings.groupBy(F.input_file_name()).count().agg(F.max("count"), F.sum("count")).first()
+    assert rows[0] <= 1000 and rows[1] == spark.read.parquet(f"{data_root}/sf0.001/telemetry.parquet").count()
