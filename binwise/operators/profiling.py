@@ -20,9 +20,11 @@ HISTOGRAM_BUCKETS = 50
 def table_profile(name: str, df: DataFrame) -> DataFrame:
     """Rows for the columns of ``df`` that hold nulls, with row count and distinct first-column keys."""
     first = df.columns[0]
-    aggs = [F.count(F.lit(1)).alias("_rows"), F.count_distinct(first).alias("_keys")]
+    aggs = [F.count(F.lit(1)).alias("_rows")]
     aggs += [F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(df.columns)]
-    a = df.agg(*aggs)
+    # Apart from the counts, which would otherwise be kept for every single key.
+    keys = df.select(F.col(first).alias("_key")).distinct().agg(F.count("_key").alias("_keys"))
+    a = df.agg(*aggs).crossJoin(keys)
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("null_count"))
                       for i, c in enumerate(df.columns)])
     out = a.select(F.lit(name).alias("table_name"), F.explode(pairs).alias("p"),

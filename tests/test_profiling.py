@@ -62,3 +62,11 @@ def test_exact_quantiles_equal_numpy(spark):
     assert set(got) == {"a", "b"}
     for k, name in enumerate("ab"):
         assert np.allclose(got[name], np.quantile([r[k] for r in rows if r[k] is not None], (0.0, 0.25, 0.5, 0.9, 1.0)))
+
+
+def test_profile_keeps_nothing_but_the_key_for_each_key(spark, capsys):
+    rows = spark.createDataFrame([(1, None), (1, "a"), (2, "b"), (None, None)], "id long, word string")
+    profile = pr.table_profile("words", rows)
+    assert sorted(map(tuple, profile.collect())) == [("words", "id", 1, 4, 2), ("words", "word", 2, 4, 2)]
+    profile.explain()
+    assert "(distinct" not in capsys.readouterr().out
