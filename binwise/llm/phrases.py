@@ -193,9 +193,13 @@ SPREAD = 16
 
 
 def _look_up(rows: DataFrame, part: str, other: str, parts: DataFrame, *columns: str) -> DataFrame:
-    """``rows`` with ``columns`` of the phrase that ``part`` names; frequent parts are dealt by ``other``."""
+    """``rows`` with ``columns`` of the phrase that ``part`` names; frequent parts are dealt by ``other``.
+
+    Both sides are sorted and merged: the copies hold far more than the file they come from, so a broadcast
+    chosen by the size of that file would not fit the driver.
+    """
     copies = parts.select(F.col("phrase").alias(part), *columns, F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("__deal"))
-    return rows.withColumn("__deal", F.pmod(other, F.lit(SPREAD)).cast("int")).join(copies, [part, "__deal"]).drop("__deal")
+    return rows.withColumn("__deal", F.pmod(other, F.lit(SPREAD)).cast("int")).join(copies.hint("merge"), [part, "__deal"]).drop("__deal")
 
 
 def with_parts(counts: DataFrame) -> DataFrame:
@@ -243,7 +247,7 @@ def collocations(docs: DataFrame, top: int = 2000, least: int = FREQUENT) -> Dat
     # A longer phrase is never more frequent than the one a word shorter within it, so those decide.
     held = phrases.where("size > 2").select(F.explode(F.array("head", "tail")).alias("phrase"), "a").groupBy("phrase").agg(
         F.max("a").alias("held"))
-    free = phrases.join(held, "phrase", "left").where(
+    free = phrases.join(held.hint("merge"), "phrase", "left").where(
         F.col("held").isNull() | (F.col("held").cast("decimal(20,0)") * 100 < F.col("a").cast("decimal(20,0)") * HELD_PERCENT))
     cuts = F.transform(F.sequence(F.lit(1), F.col("size") - 1), lambda k: F.struct(
         F.get("firsts", k - 1).alias("l"), F.get("lasts", F.col("size") - k - 1).alias("r"), k.alias("k")))

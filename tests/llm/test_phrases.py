@@ -72,6 +72,15 @@ def test_scores_of_huge_counts_are_exact(spark):
     assert row[0] == 2000000 * a // (2 * a + 3)
 
 
+def test_parts_are_looked_up_without_a_broadcast(spark, capsys):
+    rows = spark.createDataFrame([(1, 2), (1, 3)], "head long, tail long")
+    parts = spark.createDataFrame([(1, "a"), (4, "b")], "phrase long, word string")
+    found = phrases._look_up(rows, "head", "tail", parts, "word")
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert sorted(map(tuple, found.select("head", "tail", "word").collect())) == [(1, 2, "a"), (1, 3, "a")]
+
+
 def test_bit_field_holds_what_was_put_in(spark):
     values = np.random.default_rng(1).integers(-2**63, 2**63, 500)
     field = bitfield.bit_field(spark.createDataFrame([(int(v),) for v in values], "v long"), "v")
