@@ -55,6 +55,17 @@ def reconcile_pickups(collections: DataFrame, events: DataFrame, minutes: int =
         "bin_id", "status", "event_id", "truck_id", "event_time", "pickup_id", "driver_id", "collected_at", "collected_weight_kg")
 
 
+#: Readings that one task sorts at most, as far as they are dealt evenly.
+READINGS_PER_TASK = 1_000_000
+
+
+def _dealt(df: DataFrame, readings: int, *keys: str) -> DataFrame:
+    """``df`` dealt by ``keys`` to the usual number of tasks, or to more if ``readings`` are too many for these."""
+    tasks = -(-readings // READINGS_PER_TASK)
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, *keys) if tasks > usual else df.repartition(*keys)
+
+
 def hourly_series(telemetry: DataFrame, collections: DataFrame) -> DataFrame:
     """One row per bin and hour from its first to its last reading: counts, fill at the hour's end, inflow.
 
@@ -63,8 +74,9 @@ def hourly_series(telemetry: DataFrame, collections: DataFrame) -> DataFrame:
     """
     hour = F.date_trunc("hour", F.col("timestamp"))
     # Dealt by bin and hour once; every grouping below then finds its rows in one place.
-    dealt = telemetry.select("bin_id", "reading_id", "timestamp", "sensor_fill_level_pct", "inflow_pct", hour.alias("hour_start")).repartition(
-        "bin_id", "hour_start")
+    total = telemetry.count()
+    dealt = _dealt(telemetry.select("bin_id", "reading_id", "timestamp", "sensor_fill_level_pct", "inflow_pct", hour.alias("hour_start")),
+                   total, "bin_id", "hour_start")
     readings = dealt.dropDuplicates(["bin_id", "hour_start", "timestamp", "reading_id"])
     moments = readings.groupBy("bin_id", "hour_start", "timestamp").agg(
         F.count("*").alias("readings"), F.max_by(F.struct("sensor_fill_level_pct", "inflow_pct"), "reading_id").alias("r"))
@@ -77,7 +89,7 @@ def hourly_series(telemetry: DataFrame, collections: DataFrame) -> DataFrame:
         F.max_by("fill_level_after_pct", F.struct("collected_at", "id")).alias("left"))
     by_bin = Window.partitionBy("bin_id")
     ends = read.groupBy("bin_id").agg(F.min("hour_start").alias("first_hour"), F.max("hour_start").alias("last_hour"))
-    hours = read.join(picked, ["bin_id", "hour_start"], "full").join(ends, "bin_id").where("hour_start between first_hour and last_hour")
+    hours = _dealt(read.join(picked, ["bin_id", "hour_start"], "full"), total, "bin_id").join(ends, "bin_id").where("hour_start between first_hour and last_hour")
     emptied = F.col("at").isNull() | (F.col("picked_at") >= F.col("at"))
     hours = hours.select("bin_id", "hour_start", F.coalesce("readings", F.lit(0)).alias("readings"), F.coalesce("pickups", F.lit(0)).alias("pickups"),
                          clip(F.when(emptied, F.col("left")).otherwise(F.col("fill")), 0.0, 100.0).alias("fill_level_pct"),

@@ -6,6 +6,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
+from binwise.operators import timelines as operators
 from binwise.plans import streams, timelines
 from binwise.sources.schemas import BINS, COLLECTIONS, DRIVER_EVENTS, TELEMETRY
 from binwise.sources.tables import read_table
@@ -74,3 +75,9 @@ def test_alerts_do_not_depend_on_batches_or_restarts(spark, crowded, tmp_path):
             jobs.run_to_end(alerts.start_fill_alerts(stream, bins, str(tmp_path / "out"), str(tmp_path / "progress")))
     job, sql, columns = CASES[3]
     assert_same_rows(rows_of_spark(alerts.read_alerts(spark, str(tmp_path / "out")), columns), rows_of_duck(duck(crowded), sql, columns), 1)
+
+
+def test_many_readings_are_dealt_to_more_tasks(spark, crowded, monkeypatch):
+    monkeypatch.setattr(operators, "READINGS_PER_TASK", 50)
+    series = timelines.hourly_bin_series(spark, crowded)
+    assert series.rdd.getNumPartitions() == -(-960 // 50)
