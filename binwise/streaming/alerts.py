@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from binwise.session import ship_package
 #: Fill from which a reading is critical (1) and an emergency (2), and below which the alarm is over.
 CRITICAL_PCT, EMERGENCY_PCT, CALM_PCT = 90.0, 100.0, 50.0
 LEVEL_NAMES = {1: "CRITICAL", 2: "EMERGENCY"}
+#: Readings turned into Python values at once; a faulty sensor sends millions in one batch.
+TAKEN_AT_ONCE = 1 << 16
 
 ALERTS = ("reading_id long, depot_id long, bin_id string, timestamp timestamp, received_at timestamp, "
           "sensor_fill_level_pct double, alert_level string")
@@ -30,18 +33,20 @@ def take_readings(readings: pd.DataFrame, state: tuple[int, int, int] | None) ->
     """
     taken, alarm = ((state[0], state[1]), state[2]) if state else ((-2**63, -2**63), 0)
     alerts = []
-    order = readings.sort_values(["arrived", "reading_id"], kind="stable")
-    for row, at, reading, fill in zip(order.index.tolist(), order["measured"].tolist(), order["reading_id"].tolist(),
-                                      order["sensor_fill_level_pct"].tolist()):
-        if (at, reading) <= taken:
-            continue
-        taken = at, reading
-        if fill < CALM_PCT:
-            alarm = 0
-        level = 2 if fill >= EMERGENCY_PCT else 1 if fill >= CRITICAL_PCT else 0
-        if level > alarm:
-            alarm = level
-            alerts.append((row, level))
+    order = np.lexsort((readings["reading_id"], readings["arrived"]))
+    for start in range(0, len(order), TAKEN_AT_ONCE):
+        part = readings.iloc[order[start:start + TAKEN_AT_ONCE]]
+        for row, at, reading, fill in zip(part.index.tolist(), part["measured"].tolist(), part["reading_id"].tolist(),
+                                          part["sensor_fill_level_pct"].tolist()):
+            if (at, reading) <= taken:
+                continue
+            taken = at, reading
+            if fill < CALM_PCT:
+                alarm = 0
+            level = 2 if fill >= EMERGENCY_PCT else 1 if fill >= CRITICAL_PCT else 0
+            if level > alarm:
+                alarm = level
+                alerts.append((row, level))
     return alerts, (*taken, alarm)
 
 
@@ -50,11 +55,12 @@ def fill_alerts(readings: DataFrame, bins: DataFrame) -> DataFrame:
     ship_package(readings.sparkSession)
 
     def update(key, parts: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(parts), ignore_index=True)
+        rows = pd.concat([part.drop(columns="bin_id") for part in parts], ignore_index=True)
         alerts, new = take_readings(rows, state.get if state.exists else None)
         state.update(new)
         if alerts:
-            out = rows.loc[[row for row, _ in alerts], ["reading_id", "depot_id", "bin_id", "measured", "arrived", "sensor_fill_level_pct"]]
+            out = rows.loc[[row for row, _ in alerts], ["reading_id", "depot_id", "measured", "arrived", "sensor_fill_level_pct"]]
+            out.insert(2, "bin_id", key[0])
             yield out.assign(alert_level=[LEVEL_NAMES[level] for _, level in alerts])
 
     known = readings.where(F.coalesce("sensor_anomaly", F.lit(0)) != 1).join(bins.select("bin_id", "depot_id"), "bin_id")

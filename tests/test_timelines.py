@@ -2,7 +2,10 @@
 
 import datetime as dt
 import random
+import tracemalloc
 
+import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,6 +13,7 @@ from binwise.operators import timelines as operators
 from binwise.plans import streams, timelines
 from binwise.sources.schemas import BINS, COLLECTIONS, DRIVER_EVENTS, TELEMETRY
 from binwise.sources.tables import read_table
+from binwise.streaming import alerts
 from tests.helpers import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -81,3 +85,15 @@ def test_many_readings_are_dealt_to_more_tasks(spark, crowded, monkeypatch):
     monkeypatch.setattr(operators, "READINGS_PER_TASK", 50)
     series = timelines.hourly_bin_series(spark, crowded)
     assert series.rdd.getNumPartitions() == -(-960 // 50)
+
+
+def test_readings_of_one_bin_are_taken_in_bounded_memory():
+    """Made up for the test: a sensor that sends very often and is always calm."""
+    n = 1_000_000
+    readings = pd.DataFrame({"reading_id": np.arange(n), "measured": np.arange(n), "arrived": np.arange(n), "sensor_fill_level_pct": 10.0})
+    tracemalloc.start()
+    try:
+        assert alerts.take_readings(readings, None) == ([], (n - 1, n - 1, 0))
+        assert tracemalloc.get_traced_memory()[1] < 60 * n
+    finally:
+        tracemalloc.stop()
