@@ -31,7 +31,8 @@ def clean_telemetry(telemetry: DataFrame, bins: DataFrame) -> Ingested:
     t = telemetry.dropDuplicates(["reading_id"])
     known = bins.select("bin_id")
     good = t.join(known, "bin_id", "left_semi")
-    bad = t.join(known, "bin_id", "left_anti").withColumn("reason", F.lit("unknown_bin"))
+    # Copies of a reading name the same bin, so only the few readings of unknown bins are compared here.
+    bad = telemetry.join(known, "bin_id", "left_anti").dropDuplicates(["reading_id"]).withColumn("reason", F.lit("unknown_bin"))
     good = good.select(*[F.coalesce(F.col(c), F.lit(READING_DEFAULTS[c])).cast(t.schema[c].dataType).alias(c)
                          if c in READING_DEFAULTS else F.col(c) for c in telemetry.columns])
     good = good.withColumn("reading_date", F.to_date("timestamp"))
