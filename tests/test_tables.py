@@ -1,9 +1,12 @@
 """Ingest, register merges and constraint reports on hand-made rows with odd values."""
 
 import datetime as dt
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
+from binwise.functions.numeric import round_half_up
+from binwise.plans import models
 from binwise.plans.tables import export_csv, scan_csv
 from binwise.sources import ingest, maintenance
 from binwise.sources import tables as sources
@@ -99,3 +102,19 @@ def test_scanned_files_hold_a_bounded_number_of_rows(spark, data_root, monkeypat
     readings = scan_csv(spark, f"{data_root}/sf0.001")
     rows = readings.groupBy(F.input_file_name()).count().agg(F.max("count"), F.sum("count")).first()
     assert rows[0] <= 1000 and rows[1] == spark.read.parquet(f"{data_root}/sf0.001/telemetry.parquet").count()
+
+
+def test_wide_tables_are_computed_by_compiled_methods(spark, monkeypatch, sf001):
+    """The training table is written while long generated methods are split; the session's own setting comes back."""
+    name, seen = "spark.sql.codegen.hugeMethodLimit", []
+    before = spark.conf.get(name)
+    monkeypatch.setattr(models, "training_table", lambda *tables: seen.append(spark.conf.get(name)) or spark.range(1).withColumn("split", F.lit("train")))
+    assert models.build_training_table(spark, sf001).count() == 1
+    assert (seen, spark.conf.get(name)) == (["8000"], before)
+
+
+def test_rounding_equals_that_of_decimals(spark):
+    values = [0.125, -0.125, 12.924999999999999, 1.005, 2.675, -0.001, 0.0049999999, 99.995, 1e12 + 0.125, None] + [k / 1000 for k in range(-300, 300)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    for value, rounded in df.select("v", round_half_up("v", 2)).collect():
+        assert rounded == (None if value is None else float(Decimal(repr(value)).quantize(Decimal("1.000000000"), ROUND_HALF_UP).quantize(Decimal("1.00"), ROUND_HALF_UP)))
