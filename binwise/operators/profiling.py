@@ -24,7 +24,7 @@ def table_profile(name: str, df: DataFrame) -> DataFrame:
     aggs += [F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(df.columns)]
     # Apart from the counts, which would otherwise be kept for every single key.
     keys = df.select(F.col(first).alias("_key")).distinct().agg(F.count("_key").alias("_keys"))
-    a = df.agg(*aggs).crossJoin(keys)
+    a = df.agg(*aggs).withColumn("_keys", keys.scalar())
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("null_count"))
                       for i, c in enumerate(df.columns)])
     out = a.select(F.lit(name).alias("table_name"), F.explode(pairs).alias("p"),
