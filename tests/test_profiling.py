@@ -2,6 +2,7 @@
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from binwise.operators import profiling as pr
 from binwise.plans import profiling
@@ -64,6 +65,24 @@ def test_exact_quantiles_equal_numpy(spark):
         assert np.allclose(got[name], np.quantile([r[k] for r in rows if r[k] is not None], (0.0, 0.25, 0.5, 0.9, 1.0)))
 
 
+def test_quantiles_of_many_columns_are_counted_a_few_at_a_time(spark, monkeypatch):
+    from binwise.operators import ranking
+
+    names = [f"c{i}" for i in range(2 * ranking.COLUMNS_PER_SCAN + 1)]
+    rows = spark.range(1, 4).select(*[(F.col("id") * i).cast("double").alias(c) for i, c in enumerate(names)])
+    seen = []
+
+    def noted(counts, keys, shares):
+        seen.append(counts._jdf.queryExecution().optimizedPlan().toString().count("Generate explode"))
+        return quantiles(counts, keys, shares)
+
+    quantiles = ranking.quantiles_of_counts
+    monkeypatch.setattr(ranking, "quantiles_of_counts", noted)
+    got = {r.column_name: r.quantiles for r in ranking.exact_quantiles(rows, names, (0.5,)).collect()}
+    assert got == {c: [2.0 * i] for i, c in enumerate(names)}
+    assert seen == [3]
+
+
 def test_profile_keeps_nothing_but_the_key_for_each_key(spark, capsys):
     rows = spark.createDataFrame([(1, None), (1, "a"), (2, "b"), (None, None)], "id long, word string")
     profile = pr.table_profile("words", rows)
