@@ -61,6 +61,23 @@ def test_large_training_sets_are_not_copied_for_every_part(run, monkeypatch):
         assert [part.getNumTrees for part in model.stages] == [4 // parts] * parts
 
 
+def test_shallow_trees_on_many_rows_keep_statistics_small(run, monkeypatch):
+    train = run.split("train").select("features", models.FILL_LABEL)
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    monkeypatch.setattr(ml, "FOREST_TASKS", 1)
+    monkeypatch.setattr(ml, "ROWS_PER_PARTITION", -(-train.count() // (cores + 1)))
+    fitted = []
+
+    class Noted(type(ml.fill_forest())):
+        def fit(self, rows):
+            fitted.append((self.getMaxMemoryInMB(), rows.rdd.getNumPartitions()))
+            return super().fit(rows)
+
+    for depth in (2, ml.SHALLOW_DEPTH + 1):
+        ml.fit_forest(Noted(featuresCol="features", labelCol=models.FILL_LABEL, numTrees=1, maxDepth=depth, maxMemoryInMB=512), train)
+    assert fitted == [(ml.CACHED_STATISTICS_MB, cores), (512, cores)]
+
+
 def test_scores_do_not_depend_on_partitioning(spark, run):
     saved = models.load_models(spark, run.folder)
     rows = run.table.where(F.col("split") == "test")
