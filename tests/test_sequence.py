@@ -2,6 +2,7 @@
 and both equal a brute-force pandas computation on hand-made rows."""
 
 import datetime as dt
+import re
 
 import pandas as pd
 import pytest
@@ -134,3 +135,24 @@ def test_as_of_lookup_blocked_path_equals_plain(spark, telemetry, hot_rows):
     for p in plain[:40]:
         cands = [(r["timestamp"], r["reading_id"]) for r in rows if r["bin_id"] == p["bin_id"] and r["timestamp"] <= p["t"]]
         assert p["latest_tie"] == (max(cands)[1] if cands else None)
+
+
+def _training_table(spark, telemetry, **options):
+    from binwise.operators.training import training_table
+    from binwise.sources.schemas import BINS, CALENDAR, COLLECTIONS
+
+    pickups = [(f"p{i}", "HOT", None, T0 + dt.timedelta(minutes=50 * i), 80.0, 0.0, None, None, None, None) for i in range(1, 6)]
+    bins = [("HOT",) + (None,) * 15, ("FEW",) + (None,) * 15]
+    return training_table(telemetry, spark.createDataFrame(bins, BINS), spark.createDataFrame(pickups, COLLECTIONS),
+                          spark.createDataFrame([], CALENDAR), **options)
+
+
+def test_training_table_shuffles_and_sorts_readings_once(spark, telemetry, capsys):
+    _training_table(spark, telemetry).explain()
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"Sort \[bin_id#\d+ ASC NULLS FIRST, timestamp", plan)) == 1 and "hashpartitioning(reading_id" not in plan
+
+
+def test_training_table_is_the_same_with_hot_bins(spark, telemetry):
+    plain, blocked = (sorted(map(repr, _training_table(spark, telemetry, hot_rows=n).collect())) for n in (None, 25))
+    assert len(plain) == telemetry.select("reading_id").distinct().count() and plain == blocked
